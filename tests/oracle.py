@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import glob
 import os
 
@@ -20,6 +21,10 @@ def duck(sql: str, data_dir: str) -> pd.DataFrame:
 
 
 def _norm(col: pd.Series) -> pd.Series:
+    if col.dtype == object:
+        sample = next((v for v in col if v is not None), None)
+        if isinstance(sample, (datetime.date, datetime.datetime)):
+            col = pd.to_datetime(col, utc=isinstance(sample, datetime.datetime) and sample.tzinfo is not None)
     if pd.api.types.is_datetime64_any_dtype(col):
         if getattr(col.dt, "tz", None) is not None:
             col = col.dt.tz_convert("UTC").dt.tz_localize(None)
