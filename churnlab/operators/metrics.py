@@ -138,14 +138,14 @@ def roc_auc_one_vs_one(df: DataFrame, label_col: str, probs_col: str,
     )).alias("e")).select(*g, "e.a", "e.b", "e.pos", "e.score")
     parts = _auc_parts(expanded, [*g, "a", "b"], F.col("pos"), F.col("score"))
     pair_auc = parts.where((F.col("positives") > 0) & (F.col("negatives") > 0)).select(
-        *g, "a", "b", _auc_value(parts).alias("A"),
+        *g, "a", "b", _auc_value(parts).alias("_pair_auc"),
         (F.col("positives") + F.col("negatives")).alias("w"))
     lo = pair_auc.where(F.col("a") < F.col("b")).alias("x")
     hi = pair_auc.where(F.col("a") > F.col("b")).alias("y")
     pairs = lo.join(hi, [*[F.col(f"x.{c}") == F.col(f"y.{c}") for c in g],
                          F.col("x.a") == F.col("y.b"), F.col("x.b") == F.col("y.a")])
     pairs = pairs.select(*[F.col(f"x.{c}").alias(c) for c in g],
-                         ((F.col("x.A") + F.col("y.A")) / 2).alias("v"), F.col("x.w").alias("w"))
+                         ((F.col("x._pair_auc") + F.col("y._pair_auc")) / 2).alias("v"), F.col("x.w").alias("w"))
     weighted = pairs.groupBy(*g).agg(
         (F.sum(F.col("v") * F.col("w")) / F.sum("w")).alias("auc"))
     present = checked.groupBy(*g).agg(F.count_distinct("_y").cast("int").alias("classes_present"))
