@@ -19,12 +19,13 @@ from churnlab.operators.feature_store import FeatureTable, key_violations
 from churnlab.operators.lookup import asof_matches, training_set as apply_lookups
 from churnlab.operators.prep import as_double
 from churnlab.operators.split import stratified_split
-from churnlab.plans.billing import billing_feature_table
+from churnlab.plans.billing import BILLING_FEATURES_SQL, billing_feature_table
 from churnlab.plans.care import care_feature_table
-from churnlab.plans.profile import profile_feature_table
+from churnlab.plans.profile import PROFILE_FEATURES_SQL, profile_feature_table
 from churnlab.plans.subscriptions import plan_feature_table
 from churnlab.plans.usage import usage_feature_table
 from churnlab.sources.tables import read_table
+from churnlab.workspace import ensure_spark_checkpoint_dir
 
 KEY_COLS = ("customer_id", "as_of_ts")
 LABEL_COL = "churned"
@@ -75,8 +76,14 @@ def training_set(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def split_training_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The training set with its exact stratified split (test share 0.25, seed 42)."""
-    return stratified_split(training_rows(spark, data_dir), KEY_COLS, LABEL_COL, TEST_SIZE, SEED)
+    """The training set with its exact stratified split (test share 0.25, seed 42).
+
+    The assembled set is checkpointed once, so the split's class counts, the
+    fit statistics and the final rows all read it instead of re-running every
+    lookup."""
+    ensure_spark_checkpoint_dir(spark)
+    rows = training_rows(spark, data_dir).checkpoint()
+    return stratified_split(rows, KEY_COLS, LABEL_COL, TEST_SIZE, SEED).checkpoint()
 
 
 def _train(df: DataFrame) -> DataFrame:
@@ -221,3 +228,37 @@ FEATURE_TABLE_KEY_AUDIT_SQL = " UNION ALL ".join(
             - (SELECT count(*) FROM (SELECT DISTINCT {", ".join(keys)} FROM {name}
                WHERE {" AND ".join(f"{k} IS NOT NULL" for k in keys)})) AS BIGINT) AS extra_rows
 FROM {name}""" for name, keys in KEY_CANDIDATES)
+
+
+def feature_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Labels with profile features looked up by customer_id."""
+    from churnlab.operators.lookup import lookup
+
+    labels = read_table(spark, data_dir, "churn_labels").select(*KEY_COLS, LABEL_COL)
+    table = profile_feature_table(spark, data_dir)
+    return lookup(labels, table, ["segment", "payment_method", "paperless_billing", "total_charges"])
+
+
+def feature_lookup_asof(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Labels with the latest billing feature row at or before each snapshot."""
+    from churnlab.operators.lookup import lookup_asof
+
+    labels = read_table(spark, data_dir, "churn_labels").select(*KEY_COLS, LABEL_COL)
+    table = billing_feature_table(spark, data_dir)
+    return lookup_asof(labels, table, "as_of_ts",
+                       ["bills_6m", "late_6m", "amount_due_6m", "unpaid_now"], matched_col="matched_ts")
+
+
+FEATURE_LOOKUP_SQL = f"""
+WITH pf AS ({PROFILE_FEATURES_SQL})
+SELECT l.customer_id, l.as_of_ts, l.churned, pf.segment, pf.payment_method, pf.paperless_billing,
+       pf.total_charges
+FROM churn_labels l LEFT JOIN pf ON pf.customer_id = l.customer_id
+"""
+
+FEATURE_LOOKUP_ASOF_SQL = f"""
+WITH bf AS ({BILLING_FEATURES_SQL})
+SELECT l.customer_id, l.as_of_ts, l.churned, bf.feature_ts AS matched_ts, bf.bills_6m, bf.late_6m,
+       bf.amount_due_6m, bf.unpaid_now
+FROM churn_labels l ASOF LEFT JOIN bf ON bf.customer_id = l.customer_id AND l.as_of_ts >= bf.feature_ts
+"""

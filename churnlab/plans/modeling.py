@@ -54,8 +54,7 @@ def train_churn_model_with_lookups(spark: SparkSession, data_dir: str) -> DataFr
 
 def _fit(spark: SparkSession, data_dir: str, forest=DEFAULT_FOREST):
     """The split training set and the model fitted on its training rows."""
-    ensure_spark_checkpoint_dir(spark)
-    rows = FT.split_training_rows(spark, data_dir).checkpoint()
+    rows = FT.split_training_rows(spark, data_dir)
     train = rows.where(F.col("split") == "train")
     model = fit_churn_model(train, FT.KEY_COLS, FT.LABEL_COL, FT.NUMERIC_FEATURES,
                             FT.CATEGORICAL_FEATURES, forest)
@@ -117,6 +116,7 @@ def train_churn_reason_model(spark: SparkSession, data_dir: str) -> DataFrame:
     ensure_spark_checkpoint_dir(spark)
     rows = FT.training_rows(spark, data_dir, extra_label_cols=["churn_reason"])
     rows = rows.where((F.col("churned") == 1) & F.col("churn_reason").isNotNull()).drop("churned")
+    rows = rows.checkpoint()
     split = stratified_split(rows, FT.KEY_COLS, "churn_reason", 0.25, 42).checkpoint()
     train = split.where(F.col("split") == "train")
     model = fit_churn_model(train, FT.KEY_COLS, "churn_reason", FT.NUMERIC_FEATURES,
@@ -165,12 +165,13 @@ def retrain_on_new_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     latest one, compare them on the latest snapshot's held-out rows, and
     promote the candidate only if its ROC AUC is at least the staged one's."""
     ensure_spark_checkpoint_dir(spark)
-    rows = FT.training_rows(spark, data_dir)
+    rows = FT.training_rows(spark, data_dir).checkpoint()
     latest = rows.agg(F.max("as_of_ts")).first()[0]
     new = rows.where(F.col("as_of_ts") == F.lit(latest))
     old = rows.where(F.col("as_of_ts") < F.lit(latest))
     new_split = stratified_split(new, FT.KEY_COLS, FT.LABEL_COL, 0.25, 42).checkpoint()
     holdout = new_split.where(F.col("split") == "test")
+    old = old.checkpoint()
     staged = fit_churn_model(old, FT.KEY_COLS, FT.LABEL_COL, FT.NUMERIC_FEATURES,
                              FT.CATEGORICAL_FEATURES)
     candidate = fit_churn_model(new_split.where(F.col("split") == "train").drop("split"),

@@ -78,6 +78,7 @@ def run_training(rows: DataFrame, cfg: TrainConfig, model_path: str,
     """Split, fit on training rows, score, evaluate and save."""
     spark = rows.sparkSession
     ensure_spark_checkpoint_dir(spark)
+    rows = rows.checkpoint()
     split = stratified_split(rows, cfg.key_cols, cfg.label_col, cfg.test_size, cfg.seed).checkpoint()
     train = split.where(F.col("split") == "train")
     model = fit_churn_model(train, cfg.key_cols, cfg.label_col, cfg.numeric, cfg.categorical,

@@ -32,6 +32,20 @@ def _norm(col: pd.Series) -> pd.Series:
     return col
 
 
+def _plain(v):
+    """A comparable form of one cell: None for any missing marker, ints for
+    integer-like numbers and booleans, text otherwise."""
+    if v is None or v is pd.NA or v is pd.NaT or (isinstance(v, float) and np.isnan(v)):
+        return None
+    if isinstance(v, (bool, np.bool_)):
+        return int(v)
+    if isinstance(v, (int, np.integer)):
+        return int(v)
+    if isinstance(v, (list, tuple, np.ndarray)):
+        return str([_plain(x) for x in v])
+    return str(v)
+
+
 def assert_frames_match(actual: pd.DataFrame, expected: pd.DataFrame, keys: list[str],
                         rel: float = 1e-9, abs_: float = 1e-9) -> None:
     assert list(actual.columns) == list(expected.columns), (list(actual.columns), list(expected.columns))
@@ -47,11 +61,8 @@ def assert_frames_match(actual: pd.DataFrame, expected: pd.DataFrame, keys: list
             m = ~np.isnan(xv)
             assert np.allclose(xv[m], yv[m], rtol=rel, atol=abs_), (c, xv[m][:5], yv[m][:5])
         else:
-            xs = [None if (v is None or (isinstance(v, float) and np.isnan(v)) or v is pd.NaT) else v for v in x]
-            ys = [None if (v is None or (isinstance(v, float) and np.isnan(v)) or v is pd.NaT) else v for v in y]
-            xs = [str(v) if not isinstance(v, (int, np.integer, bool, np.bool_)) and v is not None else v for v in xs]
-            ys = [str(v) if not isinstance(v, (int, np.integer, bool, np.bool_)) and v is not None else v for v in ys]
-            bad = [(i, p, q) for i, (p, q) in enumerate(zip(xs, ys)) if p != q and not (p is not None and q is not None and int(p) == int(q) if isinstance(p, (int, np.integer, bool, np.bool_)) else False)]
+            xs, ys = [_plain(v) for v in x], [_plain(v) for v in y]
+            bad = [(i, p, q) for i, (p, q) in enumerate(zip(xs, ys)) if p != q]
             assert not bad, (c, bad[:5])
 
 
