@@ -39,21 +39,29 @@ def parse_records(records: DataFrame) -> DataFrame:
     charge, cell, roaming, schema, reason, raw.
     """
     text = F.col("value").cast("string")
-    utf8_ok = F.col("value").isNotNull() & F.is_valid_utf8(text)
-    obj = F.from_json(text, "MAP<STRING, STRING>")
-    j = F.from_json(text, EVENT_JSON_SCHEMA)
+    # Parse once per record.  The one-row ``inline`` is a barrier: without it
+    # the optimizer splits the parsed struct into one ``from_json`` per field
+    # read, parsing each record a dozen times.
+    once = records.select(
+        "topic", "partition", "offset", "timestamp", "headers",
+        F.inline(F.array(F.struct(
+            (F.col("value").isNotNull() & F.is_valid_utf8(text)
+             & F.from_json(text, "MAP<STRING, STRING>").isNotNull()).alias("_object"),
+            F.from_json(text, EVENT_JSON_SCHEMA).alias("_j"),
+            F.make_valid_utf8(text).alias("raw")))))
+    j = F.col("_j")
     iso_time = F.try_to_timestamp(j["event_ts"])
     ms_time = F.when(j["ts"].rlike(r"^-?[0-9]{1,18}$"),
                      F.timestamp_millis(j["ts"].cast("bigint")))
     kind = F.lower(F.trim(j["kind"]))
     units = F.trim(j["units"]).try_cast("double")
-    reason = (F.when(~utf8_ok | obj.isNull(), F.lit("bad_json"))
+    reason = (F.when(~F.col("_object"), F.lit("bad_json"))
               .when(j["event_id"].isNull(), F.lit("no_event_id"))
               .when(iso_time.isNull() & ms_time.isNull(), F.lit("no_event_time"))
               .when(j["customer_id"].isNull(), F.lit("no_customer"))
               .when(kind.isNull() | ~kind.isin(*USAGE_KINDS), F.lit("bad_kind"))
               .when(units.isNull() | F.isnan(units) | (units < 0), F.lit("bad_units")))
-    return records.select(
+    return once.select(
         "topic", "partition", "offset", "timestamp",
         j["event_id"].alias("event_id"),
         j["customer_id"].alias("customer_id"),
@@ -65,7 +73,7 @@ def parse_records(records: DataFrame) -> DataFrame:
         j["roaming"].alias("roaming"),
         header_value("headers", "schema").alias("schema"),
         reason.alias("reason"),
-        F.make_valid_utf8(text).alias("raw"),
+        "raw",
     )
 
 

@@ -25,7 +25,7 @@ from churnlab.plans.profile import PROFILE_FEATURES_SQL, profile_feature_table
 from churnlab.plans.subscriptions import plan_feature_table
 from churnlab.plans.usage import usage_feature_table
 from churnlab.sources.tables import read_table
-from churnlab.workspace import ensure_spark_checkpoint_dir
+from churnlab.workspace import materialize
 
 KEY_COLS = ("customer_id", "as_of_ts")
 LABEL_COL = "churned"
@@ -81,9 +81,8 @@ def split_training_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     The assembled set is checkpointed once, so the split's class counts, the
     fit statistics and the final rows all read it instead of re-running every
     lookup."""
-    ensure_spark_checkpoint_dir(spark)
-    rows = training_rows(spark, data_dir).checkpoint()
-    return stratified_split(rows, KEY_COLS, LABEL_COL, TEST_SIZE, SEED).checkpoint()
+    rows = materialize(training_rows(spark, data_dir), "training_set")
+    return materialize(stratified_split(rows, KEY_COLS, LABEL_COL, TEST_SIZE, SEED), "split")
 
 
 def _train(df: DataFrame) -> DataFrame:

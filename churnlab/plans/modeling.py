@@ -18,7 +18,7 @@ from churnlab.operators.split import stratified_split
 from churnlab.plans import features as FT
 from churnlab.plans.training import TrainConfig, labelled_profiles, run_training
 from churnlab.sources.tables import read_table
-from churnlab.workspace import ensure_spark_checkpoint_dir, run_folder
+from churnlab.workspace import materialize, run_folder
 
 LOOKUP_CONFIG = TrainConfig(numeric=FT.NUMERIC_FEATURES, categorical=FT.CATEGORICAL_FEATURES)
 
@@ -113,11 +113,10 @@ def model_save_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def train_churn_reason_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Multiclass forest for the churn reason of churned customers."""
-    ensure_spark_checkpoint_dir(spark)
     rows = FT.training_rows(spark, data_dir, extra_label_cols=["churn_reason"])
     rows = rows.where((F.col("churned") == 1) & F.col("churn_reason").isNotNull()).drop("churned")
-    rows = rows.checkpoint()
-    split = stratified_split(rows, FT.KEY_COLS, "churn_reason", 0.25, 42).checkpoint()
+    rows = materialize(rows, "training_rows")
+    split = materialize(stratified_split(rows, FT.KEY_COLS, "churn_reason", 0.25, 42), "split")
     train = split.where(F.col("split") == "train")
     model = fit_churn_model(train, FT.KEY_COLS, "churn_reason", FT.NUMERIC_FEATURES,
                             FT.CATEGORICAL_FEATURES, DEFAULT_FOREST)
@@ -164,14 +163,12 @@ def retrain_on_new_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train a staged model on the earlier snapshot and a candidate on the
     latest one, compare them on the latest snapshot's held-out rows, and
     promote the candidate only if its ROC AUC is at least the staged one's."""
-    ensure_spark_checkpoint_dir(spark)
-    rows = FT.training_rows(spark, data_dir).checkpoint()
+    rows = materialize(FT.training_rows(spark, data_dir), "training_set")
     latest = rows.agg(F.max("as_of_ts")).first()[0]
     new = rows.where(F.col("as_of_ts") == F.lit(latest))
     old = rows.where(F.col("as_of_ts") < F.lit(latest))
-    new_split = stratified_split(new, FT.KEY_COLS, FT.LABEL_COL, 0.25, 42).checkpoint()
+    new_split = materialize(stratified_split(new, FT.KEY_COLS, FT.LABEL_COL, 0.25, 42), "split")
     holdout = new_split.where(F.col("split") == "test")
-    old = old.checkpoint()
     staged = fit_churn_model(old, FT.KEY_COLS, FT.LABEL_COL, FT.NUMERIC_FEATURES,
                              FT.CATEGORICAL_FEATURES)
     candidate = fit_churn_model(new_split.where(F.col("split") == "train").drop("split"),
@@ -190,7 +187,8 @@ def retrain_on_new_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     ll = M.log_loss(scored, FT.LABEL_COL, "p", ["model"])
     acc = M.accuracy(scored, FT.LABEL_COL, "pred", ["model"])
     report = (auc.join(ll.select("model", "log_loss"), "model")
-              .join(acc.select("model", "accuracy"), "model").checkpoint())
+              .join(acc.select("model", "accuracy"), "model"))
+    report = materialize(report, "retrain_report")
     by_model = {r["model"]: r["auc"] for r in report.collect()}
     promote = (by_model.get("candidate") or 0.0) >= (by_model.get("staged") or 0.0)
     winner = "candidate" if promote else "staged"

@@ -23,7 +23,7 @@ from churnlab.operators.model import ChurnModel, fit_churn_model
 from churnlab.operators.split import stratified_split
 from churnlab.sources.tables import read_table
 from churnlab.sources.warehouse import load_query
-from churnlab.workspace import ensure_spark_checkpoint_dir, run_folder
+from churnlab.workspace import materialize, run_folder
 
 KEY_COLS = ("customer_id", "as_of_ts")
 LABEL_COL = "churned"
@@ -76,10 +76,9 @@ def _prefix() -> F.Column:
 def run_training(rows: DataFrame, cfg: TrainConfig, model_path: str,
                  lookups: Sequence[Mapping] = ()) -> TrainResult:
     """Split, fit on training rows, score, evaluate and save."""
-    spark = rows.sparkSession
-    ensure_spark_checkpoint_dir(spark)
-    rows = rows.checkpoint()
-    split = stratified_split(rows, cfg.key_cols, cfg.label_col, cfg.test_size, cfg.seed).checkpoint()
+    rows = materialize(rows, "training_rows")
+    split = materialize(stratified_split(rows, cfg.key_cols, cfg.label_col, cfg.test_size, cfg.seed),
+                        "split")
     train = split.where(F.col("split") == "train")
     model = fit_churn_model(train, cfg.key_cols, cfg.label_col, cfg.numeric, cfg.categorical,
                             cfg.forest, cfg.fit_partitions, lookups)
@@ -87,8 +86,8 @@ def run_training(rows: DataFrame, cfg: TrainConfig, model_path: str,
     scored = (model.transform(split)
               .select(*cfg.key_cols, cfg.label_col, "split", "probability",
                       F.element_at("probability", len(model.labels)).alias("p_pos"),
-                      F.col("prediction_label").alias("prediction"))
-              .checkpoint())
+                      F.col("prediction_label").alias("prediction")))
+    scored = materialize(scored, "scores")
     model.save(model_path, rows)
     evaluated = scored.withColumn("prefix", _prefix())
     metric_rows = M.binary_metric_set(evaluated, cfg.label_col, "p_pos", "prediction", "prefix",

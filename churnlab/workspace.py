@@ -31,7 +31,15 @@ def run_folder(spark: SparkSession, purpose: str) -> str:
     return f"{checkpoint_root(spark)}/churnlab/{purpose}/{uuid.uuid4().hex}"
 
 
-def ensure_spark_checkpoint_dir(spark: SparkSession) -> None:
-    """Make ``DataFrame.checkpoint()`` use the configured shared folder."""
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(checkpoint_root(spark))
+def materialize(df, purpose: str):
+    """Write ``df`` once as Parquet below the checkpoint root and read it back.
+
+    This cuts the lineage like ``checkpoint()`` but computes the input only
+    once (an RDD checkpoint recomputes an unpersisted input to write it), and
+    later reads prune columns.  The files live on the shared checkpoint folder,
+    so losing an executor does not lose them.
+    """
+    spark = df.sparkSession
+    path = run_folder(spark, purpose)
+    df.write.parquet(path)
+    return spark.read.parquet(path)

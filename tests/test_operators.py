@@ -81,8 +81,8 @@ def test_stratified_split_is_exact_and_independent_of_partitioning(spark):
                                            ([None, None], None), ([7], 7.0)])
 def test_exact_median(spark, values, median):
     df = spark.createDataFrame([(None if v is None else float(v),) for v in values], "x DOUBLE")
-    row = impute.exact_medians(df, ["x"]).first()
-    assert row.median == median
+    for limit in (impute.DISTINCT_LIMIT, 0):
+        assert impute.exact_medians(df, ["x"], limit).first().median == median
 
 
 def test_exact_median_matches_numpy_on_many_values(spark):
@@ -91,9 +91,10 @@ def test_exact_median_matches_numpy_on_many_values(spark):
     b = rng.normal(size=1000)
     df = spark.createDataFrame([(float(x), float(y) if i < 1000 else None)
                                 for i, (x, y) in enumerate(zip(a, np.resize(b, 2001)))], "a DOUBLE, b DOUBLE")
-    got = {r.column_name: r.median for r in impute.exact_medians(df, ["a", "b"]).collect()}
-    assert got["a"] == float(np.median(a))
-    assert abs(got["b"] - float(np.median(b))) < 1e-12
+    for limit in (impute.DISTINCT_LIMIT, 0):  # the aggregate path and the ranked path
+        got = {r.column_name: r.median for r in impute.exact_medians(df, ["a", "b"], limit).collect()}
+        assert got["a"] == float(np.median(a))
+        assert abs(got["b"] - float(np.median(b))) < 1e-12
 
 
 def test_impute_fills_with_doubles_and_rejects_infinity(spark):
