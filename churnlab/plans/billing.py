@@ -14,14 +14,17 @@ LOOKBACK_DAYS = 183
 MISMATCH_TOLERANCE = 0.005
 
 
-def effective_bills(invoices: DataFrame) -> DataFrame:
+def effective_bills(invoices: DataFrame, with_charges: bool = False) -> DataFrame:
     """One bill per (customer_id, period_start): voided bills dropped, the latest
     re-issue kept (ties to the larger invoice_id).  ``reissued`` marks keys that
     had more than one row.  The pick is a max over a struct, so it is combined
-    map-side."""
+    map-side.  Bill lines ride along only when ``with_charges`` is set, so the
+    other jobs never read the line arrays."""
     void = F.lower(F.trim("status")) == "void"
+    charges = F.col("charges") if with_charges else F.lit(None).cast(
+        "array<struct<code:string,amount:double>>").alias("charges")
     bill = F.struct(F.col("issued_ts"), F.col("invoice_id"), "amount_due", "amount_paid",
-                    "due_ts", "paid_ts", "status", "currency", "charges")
+                    "due_ts", "paid_ts", "status", "currency", charges)
     per_key = invoices.groupBy("customer_id", "period_start").agg(
         F.count("*").alias("_rows"), F.max(F.when(~void, bill)).alias("b"))
     return per_key.where(F.col("b").isNotNull()).select(
@@ -55,7 +58,8 @@ def payment_behaviour(spark: SparkSession, data_dir: str) -> DataFrame:
 def bill_line_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bill lines summed per month and charge code, with the number of bills
     whose line total differs from the billed amount."""
-    bills = effective_bills(read_table(spark, data_dir, "invoices")).where(F.col("charges").isNotNull())
+    bills = effective_bills(read_table(spark, data_dir, "invoices"), with_charges=True).where(
+        F.col("charges").isNotNull())
     line_total = F.aggregate("charges", F.lit(0.0), lambda acc, x: acc + F.coalesce(x["amount"], F.lit(0.0)))
     mismatch = F.abs(line_total - F.col("amount_due").cast("double")) > MISMATCH_TOLERANCE
     lines = bills.select("period_start", "invoice_id", mismatch.alias("mismatch"),

@@ -7,10 +7,14 @@ what its first attempt wrote: nothing is lost and nothing counts twice.
 * raw records -> one per (topic, partition, offset)
 * invalid records -> ``quarantine/batch_id=N`` with the first broken rule
 * valid records -> earliest delivery per event_id, minus events stored by
-  earlier batches -> ``events/batch_id=N``
-* optionally, the new events' daily totals are merged into the rollup table:
-  version N + 1 = version N plus batch N, so a replay recomputes the same
-  version instead of adding twice.
+  earlier batches -> ``events/batch_id=N/month=M``.  A redelivery carries the
+  same JSON, hence the same event month, so the check against stored events
+  reads only the month partitions the batch touches, not the whole table.
+* optionally, the new events' daily totals are merged into the rollup table.
+  The rollup is versioned per day (``rollup/v=N/day=D``): batch N rewrites
+  only the days it touches, from the newest earlier version of each day, so a
+  replay recomputes the same files instead of adding twice.  Readers take the
+  newest version of every day.
 """
 
 from __future__ import annotations
@@ -21,6 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from churnlab.functions.time import utc_day
 from churnlab.functions.usage import distinct_records, earliest_per_event, parse_records
 from churnlab.plans.usage import daily_rollup
 
@@ -55,8 +60,6 @@ class IngestPaths:
     def rollup(self) -> str:
         return f"{self.root}/rollup"
 
-    def rollup_version(self, batch_id: int) -> str:
-        return f"{self.rollup}/v={batch_id + 1:010d}"
 
 
 class UsageIngest:
@@ -66,11 +69,11 @@ class UsageIngest:
         self.paths = paths
         self.with_rollup = with_rollup
 
-    def stored_events(self, spark: SparkSession, before_batch: int) -> DataFrame | None:
-        if not _exists(spark, self.paths.events):
+    def stored_events(self, spark: SparkSession, before_batch: int, months: list) -> DataFrame | None:
+        if not months or not _exists(spark, self.paths.events):
             return None
         stored = spark.read.parquet(self.paths.events)
-        return stored.where(F.col("batch_id") < before_batch)
+        return stored.where((F.col("batch_id") < before_batch) & F.col("month").isin(months))
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -78,31 +81,38 @@ class UsageIngest:
         (parsed.where(F.col("reason").isNotNull())
          .select("topic", "partition", "offset", "reason", "raw", F.col("timestamp").alias("broker_ts"))
          .write.mode("overwrite").parquet(f"{self.paths.quarantine}/batch_id={batch_id}"))
-        new = earliest_per_event(parsed.where(F.col("reason").isNull()))
-        stored = self.stored_events(spark, batch_id)
+        new = earliest_per_event(parsed.where(F.col("reason").isNull())).withColumn(
+            "month", F.trunc(utc_day("event_ts"), "month"))
+        staged = f"{self.paths.root}/_staged/batch_id={batch_id}"
+        new.write.mode("overwrite").parquet(staged)
+        new = spark.read.parquet(staged)
+        months = [r["month"] for r in new.select("month").distinct().collect()]
+        if not months:
+            return
+        stored = self.stored_events(spark, batch_id, months)
         if stored is not None:
-            new = new.join(stored.select("event_id"), "event_id", "left_anti")
+            new = new.join(stored.select("month", "event_id"), ["month", "event_id"], "left_anti")
         target = f"{self.paths.events}/batch_id={batch_id}"
-        new.write.mode("overwrite").parquet(target)
+        new.repartition("month").write.mode("overwrite").partitionBy("month").parquet(target)
         if self.with_rollup:
-            self._merge_rollup(spark, spark.read.parquet(target), batch_id)
+            self._merge_rollup(spark, spark.read.parquet(target).drop("month"), batch_id)
 
     def _merge_rollup(self, spark: SparkSession, new_events: DataFrame, batch_id: int) -> None:
         delta = daily_rollup(new_events)
-        previous = self._rollup_before(spark, batch_id)
-        merged = delta if previous is None else previous.unionByName(delta)
+        days = [r["day"] for r in delta.select("day").distinct().collect()]
+        merged = delta
+        if _exists(spark, self.paths.rollup):
+            stored = spark.read.parquet(self.paths.rollup).where(
+                (F.col("v") < batch_id) & F.col("day").isin(days))
+            newest = stored.groupBy("day").agg(F.max("v").alias("v"))
+            previous = stored.join(newest, ["day", "v"]).drop("v")
+            merged = previous.unionByName(delta)
         merged = merged.groupBy(*ROLLUP_KEY).agg(
             F.sum("events").alias("events"), F.sum("units").alias("units"),
             F.sum("charge").alias("charge"), F.sum("roaming_events").alias("roaming_events"))
-        merged.write.mode("overwrite").parquet(self.paths.rollup_version(batch_id))
-
-    def _rollup_before(self, spark: SparkSession, batch_id: int) -> DataFrame | None:
-        """The newest rollup version written by a batch before ``batch_id``."""
-        for b in range(batch_id - 1, -1, -1):
-            path = self.paths.rollup_version(b)
-            if _exists(spark, f"{path}/_SUCCESS"):
-                return spark.read.parquet(path)
-        return None
+        # Each batch owns rollup/v=N, so a replay overwrites exactly its own files.
+        (merged.repartition("day").write.mode("overwrite").partitionBy("day")
+         .parquet(f"{self.paths.rollup}/v={batch_id}"))
 
 
 def start_ingest(records: DataFrame, root: str, with_rollup: bool = False,
@@ -116,7 +126,7 @@ def start_ingest(records: DataFrame, root: str, with_rollup: bool = False,
 
 
 def read_clean_events(spark: SparkSession, root: str) -> DataFrame:
-    return spark.read.parquet(IngestPaths(root).events).drop("batch_id")
+    return spark.read.parquet(IngestPaths(root).events).drop("batch_id", "month")
 
 
 def read_quarantine(spark: SparkSession, root: str) -> DataFrame:
@@ -125,12 +135,8 @@ def read_quarantine(spark: SparkSession, root: str) -> DataFrame:
 
 
 def read_rollup(spark: SparkSession, root: str) -> DataFrame:
-    """The newest complete rollup version."""
-    paths = IngestPaths(root)
-    jvm = spark.sparkContext._jvm
-    base = jvm.org.apache.hadoop.fs.Path(paths.rollup)
-    fs = base.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    names = sorted(s.getPath().getName() for s in fs.listStatus(base)
-                   if s.getPath().getName().startswith("v=")
-                   and fs.exists(jvm.org.apache.hadoop.fs.Path(s.getPath(), "_SUCCESS")))
-    return spark.read.parquet(f"{paths.rollup}/{names[-1]}")
+    """The newest version of every day of the rollup."""
+    rollup = spark.read.parquet(IngestPaths(root).rollup)
+    newest = rollup.groupBy("day").agg(F.max("v").alias("v"))
+    return rollup.join(newest, ["day", "v"]).select(*ROLLUP_KEY, "events", "units", "charge",
+                                                    "roaming_events")
