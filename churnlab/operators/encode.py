@@ -29,7 +29,16 @@ def category_token(col: Column | str) -> Column:
 
 def vocabulary(df: DataFrame, columns: Sequence[str],
                max_categories: int = MAX_CATEGORIES) -> DataFrame:
-    """column_name, category (null for the missing value), position, train_rows."""
+    """column_name, category (null for the missing value), position, train_rows.
+
+    A first pass estimates each column's distinct values, so an id-like column
+    fails before its categories are ranked (the ranking window holds one
+    column's categories in one task)."""
+    estimates = df.agg(*[F.approx_count_distinct(c).alias(f"_d{i}")
+                         for i, c in enumerate(columns)]).first()
+    wide = [c for i, c in enumerate(columns) if estimates[i] > 2 * max_categories]
+    if wide:
+        raise ValueError(f"too many categories to one-hot encode in columns {wide}")
     long = df.select(F.explode(F.array(*[
         F.struct(F.lit(i).alias("ordinal"), F.lit(c).alias("column_name"),
                  F.col(c).cast("string").alias("category"))

@@ -237,3 +237,62 @@ SELECT c.model_version, c.threshold, c.tp * 1.0 / c.k AS precision,
        coalesce(c.tp * 1.0 / nullif(tot.P, 0), 0) AS recall
 FROM c JOIN tot USING (model_version)
 """
+
+SCORE_METRICS_BY_SNAPSHOT_SQL = """
+WITH j AS (
+  SELECT s.model_version, s.as_of_ts, s.p_churn, s.predicted, l.churned, l.customer_id IS NOT NULL AS labelled
+  FROM score_log s LEFT JOIN churn_labels l ON s.customer_id = l.customer_id AND s.as_of_ts = l.as_of_ts),
+g AS (SELECT model_version, as_of_ts, CAST(count(*) FILTER (WHERE NOT labelled) AS BIGINT) AS unmatched
+      FROM j GROUP BY 1, 2),
+v AS (SELECT * FROM j WHERE labelled AND p_churn IS NOT NULL AND NOT isnan(p_churn)),
+r AS (SELECT *, (rank() OVER w + rank() OVER w
+                 + count(*) OVER (PARTITION BY model_version, as_of_ts, p_churn) - 1) / 2.0 AS mid
+      FROM v WINDOW w AS (PARTITION BY model_version, as_of_ts ORDER BY p_churn)),
+m AS (
+  SELECT model_version, as_of_ts, count(*) AS n, sum(churned) AS pos,
+         sum(CASE WHEN churned = 1 THEN mid ELSE 0 END) AS rank_sum,
+         avg(CASE WHEN churned = 1 THEN -ln(least(greatest(p_churn, 1e-15), 1 - 1e-15))
+                  ELSE -ln(1 - least(greatest(p_churn, 1e-15), 1 - 1e-15)) END) AS log_loss,
+         avg(CASE WHEN predicted = churned THEN 1.0 ELSE 0.0 END) FILTER (WHERE predicted IS NOT NULL) AS accuracy
+  FROM r GROUP BY 1, 2)
+SELECT g.model_version, g.as_of_ts, CAST(coalesce(m.n, 0) AS BIGINT) AS rows,
+       CAST(coalesce(m.pos, 0) AS BIGINT) AS positives,
+       CASE WHEN m.pos > 0 AND m.pos < m.n
+            THEN (m.rank_sum - m.pos * (m.pos + 1) / 2.0) / (m.pos * 1.0 * (m.n - m.pos)) END AS auc,
+       m.log_loss, m.accuracy, g.unmatched
+FROM g LEFT JOIN m ON g.model_version = m.model_version AND g.as_of_ts = m.as_of_ts
+"""
+
+EVALUATE_SPLITS_SQL = """
+WITH v AS (
+  SELECT CASE WHEN s.as_of_ts = TIMESTAMPTZ '2025-10-01 00:00:00+00' THEN 'training_' ELSE 'test_' END AS prefix,
+         s.p_churn AS p, s.predicted AS pred, l.churned AS y
+  FROM score_log s JOIN churn_labels l ON s.customer_id = l.customer_id AND s.as_of_ts = l.as_of_ts
+  WHERE s.model_version = 'v3' AND s.p_churn IS NOT NULL AND NOT isnan(s.p_churn) AND s.predicted IS NOT NULL
+    AND s.as_of_ts IN (TIMESTAMPTZ '2025-10-01 00:00:00+00', TIMESTAMPTZ '2026-01-01 00:00:00+00')),
+r AS (SELECT *, (rank() OVER w + rank() OVER w + count(*) OVER (PARTITION BY prefix, p) - 1) / 2.0 AS mid
+      FROM v WINDOW w AS (PARTITION BY prefix ORDER BY p)),
+per_class AS (
+  SELECT prefix, c, count(*) FILTER (WHERE y = c AND pred = c) AS tp,
+         count(*) FILTER (WHERE pred = c) AS pp, count(*) FILTER (WHERE y = c) AS sp
+  FROM v, (VALUES (0), (1)) t(c) GROUP BY 1, 2),
+prf AS (
+  SELECT prefix, sum(CASE WHEN pp = 0 THEN 0 ELSE tp * 1.0 / pp END * sp) / sum(sp) AS precision,
+         sum(CASE WHEN sp = 0 THEN 0 ELSE tp * 1.0 / sp END * sp) / sum(sp) AS recall,
+         sum(CASE WHEN pp = 0 OR sp = 0 OR tp = 0 THEN 0
+                  ELSE 2 * (tp * 1.0 / pp) * (tp * 1.0 / sp) / ((tp * 1.0 / pp) + (tp * 1.0 / sp)) END * sp) / sum(sp) AS f1
+  FROM per_class GROUP BY 1),
+m AS (
+  SELECT prefix, avg(CASE WHEN pred = y THEN 1.0 ELSE 0.0 END) AS acc,
+         avg(CASE WHEN y = 1 THEN -ln(least(greatest(p, 1e-15), 1 - 1e-15))
+                  ELSE -ln(1 - least(greatest(p, 1e-15), 1 - 1e-15)) END) AS ll,
+         (sum(CASE WHEN y = 1 THEN mid ELSE 0 END) - sum(y) * (sum(y) + 1) / 2.0)
+           / (sum(y) * 1.0 * (count(*) - sum(y))) AS auc
+  FROM r GROUP BY 1)
+SELECT prefix || name AS metric, value FROM (
+  SELECT m.prefix, x.name, x.value
+  FROM m JOIN prf USING (prefix),
+  LATERAL (VALUES ('accuracy_score', m.acc), ('score', m.acc), ('precision_score', prf.precision),
+                  ('recall_score', prf.recall), ('f1_score', prf.f1), ('log_loss', m.ll),
+                  ('roc_auc_score', m.auc)) x(name, value))
+"""

@@ -77,3 +77,21 @@ SELECT customer_id,
             WHEN regexp_full_match(t, '-?[0-9]+(\\.[0-9]+)?') THEN TRY_CAST(t AS DOUBLE) END AS total_charges
 FROM s
 """
+
+PROFILE_VALUE_AUDIT_SQL = """
+WITH v AS (
+  SELECT 'gender' AS column_name, gender AS raw_value,
+         CASE WHEN lower(trim(gender)) IN ('female', 'f') THEN 'female'
+              WHEN lower(trim(gender)) IN ('male', 'm') THEN 'male' END AS clean_value FROM subscribers
+  UNION ALL
+  SELECT 'has_partner', has_partner,
+         CASE WHEN lower(trim(has_partner)) IN ('yes', 'y') THEN 'true'
+              WHEN lower(trim(has_partner)) IN ('no', 'n') THEN 'false' END FROM subscribers
+  UNION ALL
+  SELECT 'segment', segment, lower(trim(segment)) FROM subscribers
+  UNION ALL
+  SELECT 'payment_method', payment_method,
+         regexp_replace(lower(trim(payment_method)), '\\s+', '_', 'g') FROM subscribers)
+SELECT column_name, raw_value, CAST(count(*) AS BIGINT) AS rows, any_value(clean_value) AS clean_value
+FROM v GROUP BY column_name, raw_value
+"""
