@@ -71,3 +71,22 @@ def test_approximate_aggregates_within_bounds(spark, sf001):
             assert below <= q * n + 0.01 * n and at_most >= q * n - 0.01 * n
     cells = usage.approx_distinct_cells(spark, sf001).collect()
     assert cells and all(r.cells >= 1 for r in cells)
+
+
+def test_rolling_usage_features_match_plain_python(spark, sf001):
+    import datetime
+
+    events = ref.clean_events(f"{sf001}/usage_feed.parquet").values()
+    by_customer_day = collections.defaultdict(list)
+    for e in events:
+        by_customer_day[(e["customer_id"], e["event_ts"].date())].append(e)
+    got = {(r.customer_id, r.feature_ts.date()): r
+           for r in usage.usage_feature_table(spark, sf001).df.collect()}
+    assert len(got) == len(by_customer_day)
+    for (cust, day), _ in list(by_customer_day.items())[:400]:
+        window = [e for d in range(30) for e in by_customer_day.get((cust, day - datetime.timedelta(days=d)), [])]
+        r = got[(cust, day + datetime.timedelta(days=1))]
+        assert r.events_30d == len(window)
+        assert r.data_kb_30d == pytest.approx(sum(e["units"] for e in window if e["kind"] == "data"))
+        assert r.voice_s_30d == pytest.approx(sum(e["units"] for e in window if e["kind"] == "voice"))
+        assert r.sms_30d == sum(1 for e in window if e["kind"] == "sms")
