@@ -11,7 +11,8 @@ quantiles (the cut points are only a balancing device; results stay exact):
    range to that offset.
 
 Work is spread over groups x ranges tasks, and only the cut points (a fixed
-number of doubles) reach the driver.
+number of doubles) reach the driver.  :func:`window_sums` builds sliding
+time-window sums per key on the same machinery.
 """
 
 from __future__ import annotations
@@ -67,3 +68,86 @@ def running_totals(
         *df.columns,
         *[(F.col(f"_off_{c}") + F.coalesce(F.sum(c).over(inside), F.lit(0))).alias(f"{c}_below")
           for c in sum_cols])
+
+
+def window_sums(
+    events: DataFrame,
+    key_cols: Sequence[str],
+    time_col: str,
+    sum_cols: Sequence[str],
+    queries: DataFrame,
+    query_col: str,
+    lookback_micros: int | None,
+    buckets: int = DEFAULT_BUCKETS,
+) -> DataFrame:
+    """For each distinct (key, query time q): sums of ``sum_cols`` over events
+    of the key with time in (q - lookback, q], or (-inf, q] without lookback.
+
+    Each result is prefix(q) - prefix(q - lookback), where prefix(x) sums events
+    at or before x.  Event times and both query bounds become one table of
+    (key, time) points with summed weights (a partial aggregate, so a key with
+    a huge history is combined map-side) and :func:`running_totals` gives the
+    prefixes, so no key's history is sorted in one task.
+    """
+    keys = list(key_cols)
+    t = F.unix_micros(F.col(time_col)).cast("double")
+    ev = events.select(*keys, t.alias("_t"), *[F.col(c) for c in sum_cols])
+    q = queries.select(*keys, F.unix_micros(F.col(query_col)).alias("_q")).distinct()
+    zeros = [F.lit(0).cast(events.schema[c].dataType).alias(c) for c in sum_cols]
+    bounds = [q.select(*keys, F.col("_q").cast("double").alias("_t"), *zeros)]
+    if lookback_micros is not None:
+        bounds.append(q.select(*keys, (F.col("_q") - lookback_micros).cast("double").alias("_t"), *zeros))
+    points = ev
+    for b in bounds:
+        points = points.unionByName(b)
+    points = points.groupBy(*keys, "_t").agg(*[F.sum(c).alias(c) for c in sum_cols])
+    ranked = running_totals(points, keys, "_t", sum_cols, buckets)
+    upto = ranked.select(*keys, "_t", *[(F.col(f"{c}_below") + F.col(c)).alias(c) for c in sum_cols])
+    out = q.withColumn("_t", F.col("_q").cast("double")).join(upto, [*keys, "_t"]).drop("_t")
+    if lookback_micros is not None:
+        lo = upto.select(*keys, "_t", *[F.col(c).alias(f"_lo_{c}") for c in sum_cols])
+        out = (out.withColumn("_t", (F.col("_q") - lookback_micros).cast("double"))
+               .join(lo, [*keys, "_t"])
+               .select(*keys, "_q", *[(F.col(c) - F.col(f"_lo_{c}")).alias(c) for c in sum_cols]))
+    return out.select(*keys, F.timestamp_micros(F.col("_q")).alias(query_col),
+                      *[F.col(c) for c in sum_cols])
+
+
+def running_extremes(
+    df: DataFrame,
+    group_cols: Sequence[str],
+    order_col: str,
+    max_cols: Sequence[str] = (),
+    min_cols: Sequence[str] = (),
+    buckets: int = DEFAULT_BUCKETS,
+) -> DataFrame:
+    """Add ``<c>_upto``: the max (or min) of ``c`` over rows of the same group
+    whose ``order_col`` is at most this row's.
+
+    Same layout as :func:`running_totals` (one row per (group, order value),
+    a double ``order_col``): maxima per range give each range's offset, and a
+    window inside (group, range) finishes the job.  Values may be structs,
+    which compare field by field.
+    """
+    group_cols = list(group_cols)
+    cuts = quantile_cuts(df, order_col, buckets)
+    bucketed = Bucketizer(splits=cuts, inputCol=order_col, outputCol="_range",
+                          handleInvalid="keep").transform(df)
+    aggs = {**{c: F.max for c in max_cols}, **{c: F.min for c in min_cols}}
+    per_range = bucketed.groupBy(*group_cols, "_range").agg(
+        *[fn(c).alias(f"_rx_{c}") for c, fn in aggs.items()])
+    before = Window.partitionBy(*group_cols).orderBy("_range").rowsBetween(
+        Window.unboundedPreceding, -1)
+    offsets = per_range.select(*group_cols, "_range",
+                               *[fn(f"_rx_{c}").over(before).alias(f"_off_{c}") for c, fn in aggs.items()])
+    inside = Window.partitionBy(*group_cols, "_range").orderBy(order_col).rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    joined = bucketed.join(offsets, [*group_cols, "_range"], "inner")
+
+    def combine(c, fn):
+        here = fn(c).over(inside)
+        prior = F.col(f"_off_{c}")
+        pick = F.greatest if fn is F.max else F.least
+        return F.coalesce(pick(here, prior), here, prior).alias(f"{c}_upto")
+
+    return joined.select(*df.columns, *[combine(c, fn) for c, fn in aggs.items()])

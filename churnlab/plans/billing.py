@@ -3,10 +3,11 @@ point-in-time billing feature table."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnlab.functions.time import MICROS_PER_DAY, micros
+from churnlab.operators.cumulative import window_sums
 from churnlab.operators.feature_store import FeatureTable
 from churnlab.sources.tables import read_table
 
@@ -79,34 +80,35 @@ def billing_feature_rows(invoices: DataFrame, lookback_days: int = LOOKBACK_DAYS
 
     Each bill becomes up to three dated events - issued (counts toward bills
     and amount), due (toward late if paid late or never) and settled (paid, at
-    max(due, paid)) - and range windows over the event time give counts in
-    (t - lookback, t] and totals up to t.  unpaid_now = bills due by t minus
-    bills due and paid by t.
+    max(due, paid)).  Sliding sums over (t - lookback, t] give bills_6m,
+    late_6m and amount_due_6m; unpaid_now = bills due by t minus bills due and
+    paid by t.  The sums come from :func:`window_sums`, so a customer with a
+    huge billing history is never sorted in one task.
     """
     bills = effective_bills(invoices)
     late = F.col("paid_ts").isNull() | (F.col("paid_ts") > F.col("due_ts"))
     zero = F.lit(0).cast("decimal(12,2)")
     ev = bills.select("customer_id", F.explode(F.array(
-        F.struct(F.col("issued_ts").alias("t"), F.lit(1).alias("issued"), F.col("amount_due").alias("amount"),
-                 F.lit(0).alias("due"), F.lit(0).alias("late_due"), F.lit(0).alias("settled")),
-        F.struct(F.col("due_ts").alias("t"), F.lit(0).alias("issued"), zero.alias("amount"),
-                 F.lit(1).alias("due"), late.cast("int").alias("late_due"), F.lit(0).alias("settled")),
-        F.struct(F.greatest("due_ts", "paid_ts").alias("t"), F.lit(0).alias("issued"),
-                 zero.alias("amount"), F.lit(0).alias("due"), F.lit(0).alias("late_due"),
-                 F.when(F.col("paid_ts").isNotNull(), 1).otherwise(0).alias("settled")),
+        F.struct(F.col("issued_ts").alias("t"), F.lit(1).cast("bigint").alias("issued"),
+                 F.col("amount_due").alias("amount"), F.lit(0).cast("bigint").alias("due"),
+                 F.lit(0).cast("bigint").alias("late_due"), F.lit(0).cast("bigint").alias("settled")),
+        F.struct(F.col("due_ts").alias("t"), F.lit(0).cast("bigint").alias("issued"),
+                 zero.alias("amount"), F.lit(1).cast("bigint").alias("due"),
+                 late.cast("bigint").alias("late_due"), F.lit(0).cast("bigint").alias("settled")),
+        F.struct(F.greatest("due_ts", "paid_ts").alias("t"), F.lit(0).cast("bigint").alias("issued"),
+                 zero.alias("amount"), F.lit(0).cast("bigint").alias("due"),
+                 F.lit(0).cast("bigint").alias("late_due"),
+                 F.when(F.col("paid_ts").isNotNull(), 1).otherwise(0).cast("bigint").alias("settled")),
     )).alias("e")).select("customer_id", "e.*").where(F.col("t").isNotNull())
-    tm = micros("t")
-    by_time = Window.partitionBy("customer_id").orderBy(tm)
-    recent = by_time.rangeBetween(-(lookback_days * MICROS_PER_DAY - 1), 0)
-    so_far = by_time.rangeBetween(Window.unboundedPreceding, 0)
-    feats = ev.select(
-        "customer_id", F.col("t").alias("feature_ts"), "issued",
-        F.sum("issued").over(recent).cast("bigint").alias("bills_6m"),
-        F.sum("late_due").over(recent).cast("bigint").alias("late_6m"),
-        F.sum("amount").over(recent).cast("decimal(22,2)").alias("amount_due_6m"),
-        (F.sum("due").over(so_far) - F.sum("settled").over(so_far)).cast("bigint").alias("unpaid_now"))
-    return (feats.where(F.col("issued") == 1).drop("issued")
-            .dropDuplicates(["customer_id", "feature_ts"]))
+    points = bills.select("customer_id", F.col("issued_ts").alias("feature_ts"))
+    recent = window_sums(ev, ["customer_id"], "t", ["issued", "late_due", "amount"], points,
+                         "feature_ts", lookback_days * MICROS_PER_DAY)
+    so_far = window_sums(ev, ["customer_id"], "t", ["due", "settled"], points, "feature_ts", None)
+    return recent.join(so_far, ["customer_id", "feature_ts"]).select(
+        "customer_id", "feature_ts", F.col("issued").alias("bills_6m"),
+        F.col("late_due").alias("late_6m"),
+        F.col("amount").cast("decimal(22,2)").alias("amount_due_6m"),
+        (F.col("due") - F.col("settled")).alias("unpaid_now"))
 
 
 def billing_feature_table(spark: SparkSession, data_dir: str,

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnlab.functions.text import norm
-from churnlab.functions.time import MICROS_PER_DAY, micros
+from churnlab.functions.time import MICROS_PER_DAY
+from churnlab.operators.cumulative import window_sums
 from churnlab.operators.feature_store import FeatureTable
 from churnlab.sources.tables import read_table
 
@@ -15,18 +16,24 @@ LOOKBACK_DAYS = 90
 
 def care_feature_rows(tickets: DataFrame, lookback_days: int = LOOKBACK_DAYS) -> DataFrame:
     """Per customer and distinct opened_ts t: tickets in (t - 90 days, t], how
-    many were cancellation requests or billing, and mean satisfaction."""
+    many were cancellation requests or billing, and mean satisfaction.  Sliding
+    sums come from :func:`window_sums`, so no customer is sorted in one task."""
     tickets = tickets.where(F.col("customer_id").isNotNull())
-    recent = (Window.partitionBy("customer_id").orderBy(micros("opened_ts"))
-              .rangeBetween(-(lookback_days * MICROS_PER_DAY - 1), 0))
     category = norm("category")
-    rows = tickets.select(
-        "customer_id", F.col("opened_ts").alias("feature_ts"),
-        F.count("*").over(recent).alias("tickets_90d"),
-        F.count(F.when(category == "cancellation_request", 1)).over(recent).alias("cancel_requests_90d"),
-        F.count(F.when(category == "billing", 1)).over(recent).alias("billing_90d"),
-        F.avg("satisfaction").over(recent).cast("double").alias("mean_satisfaction_90d"))
-    return rows.dropDuplicates(["customer_id", "feature_ts"])
+    ev = tickets.select(
+        "customer_id", "opened_ts", F.lit(1).cast("bigint").alias("n"),
+        (category == "cancellation_request").cast("bigint").alias("cancel"),
+        (category == "billing").cast("bigint").alias("billing"),
+        F.coalesce(F.col("satisfaction").cast("bigint"), F.lit(0).cast("bigint")).alias("sat_sum"),
+        F.col("satisfaction").isNotNull().cast("bigint").alias("sat_n"))
+    ev = ev.fillna(0, subset=["cancel", "billing"])
+    points = tickets.select("customer_id", F.col("opened_ts").alias("feature_ts"))
+    sums = window_sums(ev, ["customer_id"], "opened_ts", ["n", "cancel", "billing", "sat_sum", "sat_n"],
+                       points, "feature_ts", lookback_days * MICROS_PER_DAY)
+    return sums.select(
+        "customer_id", "feature_ts", F.col("n").alias("tickets_90d"),
+        F.col("cancel").alias("cancel_requests_90d"), F.col("billing").alias("billing_90d"),
+        F.when(F.col("sat_n") > 0, F.col("sat_sum") / F.col("sat_n")).alias("mean_satisfaction_90d"))
 
 
 def care_feature_table(spark: SparkSession, data_dir: str,

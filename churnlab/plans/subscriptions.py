@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from churnlab.functions.time import ts_literal, utc
+from churnlab.operators.cumulative import running_extremes
 from churnlab.operators.feature_store import FeatureTable, validate_keys
 from churnlab.sources.tables import read_table
 
@@ -94,24 +95,27 @@ def plan_validity_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
 def plan_feature_rows(changes: DataFrame) -> DataFrame:
     """Subscription state as known at each distinct recorded_ts of a customer.
 
-    A running max over arrival order (recorded_ts) picks, among rows received
-    so far, the latest by effect; a late row changes state only from its
-    arrival on.
+    Among rows received so far (recorded_ts <= t), the latest by effect wins;
+    a late row changes state only from its arrival on.  Changes are first
+    combined per (customer, recorded_ts) - the latest by effect, and the
+    earliest activate - and :func:`running_extremes` carries both forward in
+    arrival order without sorting any customer's history in one task.
     """
     changes = distinct_changes(changes)
-    known = (Window.partitionBy("customer_id").orderBy("recorded_ts")
-             .rangeBetween(Window.unboundedPreceding, Window.currentRow))
-    state = F.max(F.struct(F.col("effective_ts"), F.col("recorded_ts"), F.col("change_id"),
-                           "contract_type", "internet_service", "plan_code", "monthly_charge",
-                           "addons", "change_type")).over(known)
-    tenure = F.min(F.when(F.col("change_type") == "activate", F.col("effective_ts"))).over(known)
-    rows = changes.select("customer_id", F.col("recorded_ts").alias("feature_ts"),
-                          state.alias("s"), tenure.alias("tenure_start"))
-    rows = rows.dropDuplicates(["customer_id", "feature_ts"])
-    return rows.select(
-        "customer_id", "feature_ts", "s.contract_type", "s.internet_service", "s.plan_code",
-        "s.monthly_charge", F.size("s.addons").cast("int").alias("addon_count"),
-        (F.col("s.change_type") == "cancel").alias("cancelled"), "tenure_start")
+    state = F.struct(F.col("effective_ts"), F.col("recorded_ts"), F.col("change_id"),
+                     "contract_type", "internet_service", "plan_code", "monthly_charge",
+                     "addons", "change_type")
+    activate = F.when(F.col("change_type") == "activate", F.col("effective_ts"))
+    per_arrival = changes.groupBy("customer_id", "recorded_ts").agg(
+        F.max(state).alias("s"), F.min(activate).alias("a"))
+    per_arrival = per_arrival.withColumn("_t", F.unix_micros("recorded_ts").cast("double"))
+    known = running_extremes(per_arrival, ["customer_id"], "_t", max_cols=["s"], min_cols=["a"])
+    return known.select(
+        "customer_id", F.col("recorded_ts").alias("feature_ts"), "s_upto.contract_type",
+        "s_upto.internet_service", "s_upto.plan_code", "s_upto.monthly_charge",
+        F.size("s_upto.addons").cast("int").alias("addon_count"),
+        (F.col("s_upto.change_type") == "cancel").alias("cancelled"),
+        F.col("a_upto").alias("tenure_start"))
 
 
 def plan_feature_table(spark: SparkSession, data_dir: str,

@@ -193,3 +193,40 @@ def test_forest_parameters_map_and_reject_unknown_names():
                  "minInstancesPerNode": 1, "featureSubsetStrategy": "sqrt", "seed": 42}
     with pytest.raises(ValueError):
         forest_params({"n_jobs": 4})
+
+
+def test_window_sums_match_brute_force_with_a_hot_key(spark):
+    from churnlab.operators.cumulative import window_sums
+
+    rng = np.random.default_rng(9)
+    # Key 0 holds about a third of the rows.
+    keys = np.where(rng.random(3000) < 0.34, 0, rng.integers(1, 40, 3000))
+    times = rng.integers(0, 10_000, 3000)
+    weights = rng.integers(1, 4, 3000)
+    ev = spark.createDataFrame([(int(k), int(t), int(w)) for k, t, w in zip(keys, times, weights)],
+                               "k BIGINT, s BIGINT, w BIGINT").select(
+        "k", F.timestamp_seconds("s").alias("t"), "w")
+    got = {(r.k, int(r.t.timestamp())): r.w for r in
+           window_sums(ev, ["k"], "t", ["w"], ev.select("k", "t"), "t", 500 * 1_000_000).collect()}
+    for (k, q), v in list(got.items())[:300]:
+        assert v == sum(int(w) for kk, tt, w in zip(keys, times, weights) if kk == k and q - 500 < tt <= q)
+    total = {(r.k, int(r.t.timestamp())): r.w for r in
+             window_sums(ev, ["k"], "t", ["w"], ev.select("k", "t"), "t", None).collect()}
+    for (k, q), v in list(total.items())[:300]:
+        assert v == sum(int(w) for kk, tt, w in zip(keys, times, weights) if kk == k and tt <= q)
+
+
+def test_running_extremes_match_brute_force(spark):
+    from churnlab.operators.cumulative import running_extremes
+
+    rng = np.random.default_rng(4)
+    rows = {(int(g), float(x)): (int(a), int(b)) for g, x, a, b in
+            zip(rng.integers(0, 3, 2000), rng.integers(0, 5000, 2000), rng.integers(0, 10**6, 2000),
+                rng.integers(0, 10**6, 2000))}
+    df = spark.createDataFrame([(g, x, a, b) for (g, x), (a, b) in rows.items()],
+                               "g INT, x DOUBLE, a BIGINT, b BIGINT")
+    got = running_extremes(df, ["g"], "x", max_cols=["a"], min_cols=["b"], buckets=8).collect()
+    for r in got[:300]:
+        prior = [v for (g, x), v in rows.items() if g == r.g and x <= r.x]
+        assert r.a_upto == max(v[0] for v in prior)
+        assert r.b_upto == min(v[1] for v in prior)
