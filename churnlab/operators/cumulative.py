@@ -120,9 +120,11 @@ def running_extremes(
     max_cols: Sequence[str] = (),
     min_cols: Sequence[str] = (),
     buckets: int = DEFAULT_BUCKETS,
+    inclusive: bool = True,
 ) -> DataFrame:
     """Add ``<c>_upto``: the max (or min) of ``c`` over rows of the same group
-    whose ``order_col`` is at most this row's.
+    whose ``order_col`` is at most this row's (strictly below it when
+    ``inclusive`` is false).
 
     Same layout as :func:`running_totals` (one row per (group, order value),
     a double ``order_col``): maxima per range give each range's offset, and a
@@ -141,7 +143,7 @@ def running_extremes(
     offsets = per_range.select(*group_cols, "_range",
                                *[fn(f"_rx_{c}").over(before).alias(f"_off_{c}") for c, fn in aggs.items()])
     inside = Window.partitionBy(*group_cols, "_range").orderBy(order_col).rowsBetween(
-        Window.unboundedPreceding, Window.currentRow)
+        Window.unboundedPreceding, Window.currentRow if inclusive else -1)
     joined = bucketed.join(offsets, [*group_cols, "_range"], "inner")
 
     def combine(c, fn):

@@ -3,8 +3,6 @@ model, predict, save and reload, multiclass reasons, scoring and retraining."""
 
 from __future__ import annotations
 
-import hashlib
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 

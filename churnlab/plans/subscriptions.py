@@ -9,12 +9,12 @@ map-side instead of sorted in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnlab.functions.time import ts_literal, utc
 from churnlab.operators.cumulative import running_extremes
-from churnlab.operators.feature_store import FeatureTable, validate_keys
+from churnlab.operators.feature_store import FeatureTable
 from churnlab.sources.tables import read_table
 
 STATE_COLUMNS = ("change_id", "effective_ts", "change_type", "plan_code", "contract_type",
@@ -83,13 +83,30 @@ def plan_state_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.read().drop("recorded_ts")
 
 
+def validity_intervals(changes: DataFrame) -> DataFrame:
+    """One validity interval per distinct change: until the customer's next
+    change in (effective_ts, recorded_ts, change_id) order.
+
+    A change that is not the last at its effective_ts ends at that same
+    instant (a zero-length interval); the last one ends at the customer's next
+    distinct effective_ts, found as a strict running minimum over time ranges
+    rather than a per-customer sort.
+    """
+    changes = distinct_changes(changes)
+    order = F.struct(F.col("recorded_ts"), F.col("change_id"))
+    instants = changes.groupBy("customer_id", "effective_ts").agg(F.max(order).alias("_last"))
+    instants = instants.withColumn("_o", -F.unix_micros("effective_ts").cast("double"))
+    nxt = running_extremes(instants, ["customer_id"], "_o", min_cols=["effective_ts"], inclusive=False)
+    nxt = nxt.select("customer_id", "effective_ts", "_last",
+                     F.col("effective_ts_upto").alias("_next"))
+    joined = changes.join(nxt, ["customer_id", "effective_ts"])
+    valid_to = F.when(order == F.col("_last"), F.col("_next")).otherwise(F.col("effective_ts"))
+    return joined.select("customer_id", "change_id", F.col("effective_ts").alias("valid_from"),
+                         valid_to.alias("valid_to"), "change_type", "plan_code", "contract_type")
+
+
 def plan_validity_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One validity interval per distinct change: until the customer's next change."""
-    changes = distinct_changes(read_table(spark, data_dir, "plan_history"))
-    order = Window.partitionBy("customer_id").orderBy("effective_ts", "recorded_ts", "change_id")
-    return changes.select("customer_id", "change_id", F.col("effective_ts").alias("valid_from"),
-                          F.lead("effective_ts").over(order).alias("valid_to"),
-                          "change_type", "plan_code", "contract_type")
+    return validity_intervals(read_table(spark, data_dir, "plan_history"))
 
 
 def plan_feature_rows(changes: DataFrame) -> DataFrame:

@@ -29,8 +29,6 @@ def test_profile_value_audit_matches_reference_sql(spark, sf001):
 
 
 def test_multilabel_and_binned_auc_against_exact(spark, request):
-    import numpy as np
-
     sf01 = request.getfixturevalue("sf001").replace("sf0.01", "sf0.1")
     exact = {r.model_version: r.auc for r in mon.roc_auc_by_version(spark, sf01).collect()}
     binned = {r.model_version: r.auc for r in mon.roc_auc_binned_by_version(spark, sf01).collect()}
