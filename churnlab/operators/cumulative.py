@@ -24,6 +24,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 DEFAULT_BUCKETS = 256
+# Fixed range width on time axes: 7 days in microseconds.
+TIME_RANGE_MICROS = 7 * 86_400 * 1_000_000
 
 
 def quantile_cuts(df: DataFrame, col: str, buckets: int) -> list[float]:
@@ -36,12 +38,24 @@ def quantile_cuts(df: DataFrame, col: str, buckets: int) -> list[float]:
     return [float("-inf"), *inner, float("inf")]
 
 
+def with_ranges(df: DataFrame, order_col: str, buckets: int, width: float | None) -> DataFrame:
+    """Add ``_range``: fixed-width ranges of the order column when ``width`` is
+    given (time axes: no pass over the data needed), else ranges cut at
+    approximate quantiles (arbitrary scores)."""
+    if width:
+        return df.withColumn("_range", F.floor(F.col(order_col) / float(width)))
+    cuts = quantile_cuts(df, order_col, buckets)
+    return Bucketizer(splits=cuts, inputCol=order_col, outputCol="_range",
+                      handleInvalid="keep").transform(df)
+
+
 def running_totals(
     df: DataFrame,
     group_cols: Sequence[str],
     order_col: str,
     sum_cols: Sequence[str],
     buckets: int = DEFAULT_BUCKETS,
+    width: float | None = None,
 ) -> DataFrame:
     """Add ``<c>_below``: the sum of ``c`` over rows of the same group whose
     ``order_col`` is strictly smaller.
@@ -50,9 +64,7 @@ def running_totals(
     double ``order_col``; aggregate first, which also collapses ties.
     """
     group_cols = list(group_cols)
-    cuts = quantile_cuts(df, order_col, buckets)
-    bucketed = Bucketizer(splits=cuts, inputCol=order_col, outputCol="_range",
-                          handleInvalid="keep").transform(df)
+    bucketed = with_ranges(df, order_col, buckets, width)
     per_range = bucketed.groupBy(*group_cols, "_range").agg(
         *[F.sum(c).alias(f"_rt_{c}") for c in sum_cols])
     before = Window.partitionBy(*group_cols).orderBy("_range").rowsBetween(
@@ -78,18 +90,22 @@ def window_sums(
     queries: DataFrame,
     query_col: str,
     lookback_micros: int | None,
-    buckets: int = DEFAULT_BUCKETS,
+    total_cols: Sequence[str] = (),
+    range_micros: int = TIME_RANGE_MICROS,
 ) -> DataFrame:
     """For each distinct (key, query time q): sums of ``sum_cols`` over events
-    of the key with time in (q - lookback, q], or (-inf, q] without lookback.
+    of the key with time in (q - lookback, q], or (-inf, q] without lookback,
+    and sums of ``total_cols`` over (-inf, q].
 
     Each result is prefix(q) - prefix(q - lookback), where prefix(x) sums events
     at or before x.  Event times and both query bounds become one table of
     (key, time) points with summed weights (a partial aggregate, so a key with
     a huge history is combined map-side) and :func:`running_totals` gives the
-    prefixes, so no key's history is sorted in one task.
+    prefixes over fixed 7-day ranges, so no key's history is sorted in one task.
     """
     keys = list(key_cols)
+    totals = list(total_cols)
+    sum_cols = [*sum_cols, *totals]
     t = F.unix_micros(F.col(time_col)).cast("double")
     ev = events.select(*keys, t.alias("_t"), *[F.col(c) for c in sum_cols])
     q = queries.select(*keys, F.unix_micros(F.col(query_col)).alias("_q")).distinct()
@@ -101,14 +117,15 @@ def window_sums(
     for b in bounds:
         points = points.unionByName(b)
     points = points.groupBy(*keys, "_t").agg(*[F.sum(c).alias(c) for c in sum_cols])
-    ranked = running_totals(points, keys, "_t", sum_cols, buckets)
+    ranked = running_totals(points, keys, "_t", sum_cols, width=range_micros)
     upto = ranked.select(*keys, "_t", *[(F.col(f"{c}_below") + F.col(c)).alias(c) for c in sum_cols])
     out = q.withColumn("_t", F.col("_q").cast("double")).join(upto, [*keys, "_t"]).drop("_t")
     if lookback_micros is not None:
         lo = upto.select(*keys, "_t", *[F.col(c).alias(f"_lo_{c}") for c in sum_cols])
         out = (out.withColumn("_t", (F.col("_q") - lookback_micros).cast("double"))
                .join(lo, [*keys, "_t"])
-               .select(*keys, "_q", *[(F.col(c) - F.col(f"_lo_{c}")).alias(c) for c in sum_cols]))
+               .select(*keys, "_q", *[(F.col(c) if c in totals else F.col(c) - F.col(f"_lo_{c}")).alias(c)
+                                      for c in sum_cols]))
     return out.select(*keys, F.timestamp_micros(F.col("_q")).alias(query_col),
                       *[F.col(c) for c in sum_cols])
 
@@ -121,6 +138,7 @@ def running_extremes(
     min_cols: Sequence[str] = (),
     buckets: int = DEFAULT_BUCKETS,
     inclusive: bool = True,
+    width: float | None = None,
 ) -> DataFrame:
     """Add ``<c>_upto``: the max (or min) of ``c`` over rows of the same group
     whose ``order_col`` is at most this row's (strictly below it when
@@ -132,9 +150,7 @@ def running_extremes(
     which compare field by field.
     """
     group_cols = list(group_cols)
-    cuts = quantile_cuts(df, order_col, buckets)
-    bucketed = Bucketizer(splits=cuts, inputCol=order_col, outputCol="_range",
-                          handleInvalid="keep").transform(df)
+    bucketed = with_ranges(df, order_col, buckets, width)
     aggs = {**{c: F.max for c in max_cols}, **{c: F.min for c in min_cols}}
     per_range = bucketed.groupBy(*group_cols, "_range").agg(
         *[fn(c).alias(f"_rx_{c}") for c, fn in aggs.items()])

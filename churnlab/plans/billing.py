@@ -101,10 +101,9 @@ def billing_feature_rows(invoices: DataFrame, lookback_days: int = LOOKBACK_DAYS
                  F.when(F.col("paid_ts").isNotNull(), 1).otherwise(0).cast("bigint").alias("settled")),
     )).alias("e")).select("customer_id", "e.*").where(F.col("t").isNotNull())
     points = bills.select("customer_id", F.col("issued_ts").alias("feature_ts"))
-    recent = window_sums(ev, ["customer_id"], "t", ["issued", "late_due", "amount"], points,
-                         "feature_ts", lookback_days * MICROS_PER_DAY)
-    so_far = window_sums(ev, ["customer_id"], "t", ["due", "settled"], points, "feature_ts", None)
-    return recent.join(so_far, ["customer_id", "feature_ts"]).select(
+    sums = window_sums(ev, ["customer_id"], "t", ["issued", "late_due", "amount"], points,
+                       "feature_ts", lookback_days * MICROS_PER_DAY, total_cols=["due", "settled"])
+    return sums.select(
         "customer_id", "feature_ts", F.col("issued").alias("bills_6m"),
         F.col("late_due").alias("late_6m"),
         F.col("amount").cast("decimal(22,2)").alias("amount_due_6m"),

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnlab.functions.time import ts_literal, utc
-from churnlab.operators.cumulative import running_extremes
+from churnlab.operators.cumulative import TIME_RANGE_MICROS, running_extremes
 from churnlab.operators.feature_store import FeatureTable
 from churnlab.sources.tables import read_table
 
@@ -96,7 +96,8 @@ def validity_intervals(changes: DataFrame) -> DataFrame:
     order = F.struct(F.col("recorded_ts"), F.col("change_id"))
     instants = changes.groupBy("customer_id", "effective_ts").agg(F.max(order).alias("_last"))
     instants = instants.withColumn("_o", -F.unix_micros("effective_ts").cast("double"))
-    nxt = running_extremes(instants, ["customer_id"], "_o", min_cols=["effective_ts"], inclusive=False)
+    nxt = running_extremes(instants, ["customer_id"], "_o", min_cols=["effective_ts"], inclusive=False,
+                           width=TIME_RANGE_MICROS)
     nxt = nxt.select("customer_id", "effective_ts", "_last",
                      F.col("effective_ts_upto").alias("_next"))
     joined = changes.join(nxt, ["customer_id", "effective_ts"])
@@ -126,7 +127,8 @@ def plan_feature_rows(changes: DataFrame) -> DataFrame:
     per_arrival = changes.groupBy("customer_id", "recorded_ts").agg(
         F.max(state).alias("s"), F.min(activate).alias("a"))
     per_arrival = per_arrival.withColumn("_t", F.unix_micros("recorded_ts").cast("double"))
-    known = running_extremes(per_arrival, ["customer_id"], "_t", max_cols=["s"], min_cols=["a"])
+    known = running_extremes(per_arrival, ["customer_id"], "_t", max_cols=["s"], min_cols=["a"],
+                             width=TIME_RANGE_MICROS)
     return known.select(
         "customer_id", F.col("recorded_ts").alias("feature_ts"), "s_upto.contract_type",
         "s_upto.internet_service", "s_upto.plan_code", "s_upto.monthly_charge",

@@ -201,15 +201,16 @@ def test_window_sums_match_brute_force_with_a_hot_key(spark):
     rng = np.random.default_rng(9)
     # Key 0 holds about a third of the rows.
     keys = np.where(rng.random(3000) < 0.34, 0, rng.integers(1, 40, 3000))
-    times = rng.integers(0, 10_000, 3000)
+    times = rng.integers(0, 100_000_000, 3000)  # about three years, many 7-day ranges
     weights = rng.integers(1, 4, 3000)
     ev = spark.createDataFrame([(int(k), int(t), int(w)) for k, t, w in zip(keys, times, weights)],
                                "k BIGINT, s BIGINT, w BIGINT").select(
         "k", F.timestamp_seconds("s").alias("t"), "w")
     got = {(r.k, int(r.t.timestamp())): r.w for r in
-           window_sums(ev, ["k"], "t", ["w"], ev.select("k", "t"), "t", 500 * 1_000_000).collect()}
+           window_sums(ev, ["k"], "t", ["w"], ev.select("k", "t"), "t", 5_000_000 * 1_000_000).collect()}
     for (k, q), v in list(got.items())[:300]:
-        assert v == sum(int(w) for kk, tt, w in zip(keys, times, weights) if kk == k and q - 500 < tt <= q)
+        assert v == sum(int(w) for kk, tt, w in zip(keys, times, weights)
+                        if kk == k and q - 5_000_000 < tt <= q)
     total = {(r.k, int(r.t.timestamp())): r.w for r in
              window_sums(ev, ["k"], "t", ["w"], ev.select("k", "t"), "t", None).collect()}
     for (k, q), v in list(total.items())[:300]:
