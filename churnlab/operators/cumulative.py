@@ -11,7 +11,10 @@ quantiles (the cut points are only a balancing device; results stay exact):
    range to that offset.
 
 Work is spread over groups x ranges tasks, and only the cut points (a fixed
-number of doubles) reach the driver.  :func:`window_sums` builds sliding
+number of doubles) reach the driver.  The input (already one row per group
+and order value) is written once and read back, because the cut points, the
+range totals and the final pass all read it; otherwise its whole upstream
+plan would run once per read.  :func:`window_sums` builds sliding
 time-window sums per key on the same machinery.
 """
 
@@ -23,6 +26,8 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from churnlab.workspace import materialize
+
 DEFAULT_BUCKETS = 256
 # Fixed range width on time axes: 7 days in microseconds.
 TIME_RANGE_MICROS = 7 * 86_400 * 1_000_000
@@ -64,6 +69,7 @@ def running_totals(
     double ``order_col``; aggregate first, which also collapses ties.
     """
     group_cols = list(group_cols)
+    df = materialize(df, "ranked_input")
     bucketed = with_ranges(df, order_col, buckets, width)
     per_range = bucketed.groupBy(*group_cols, "_range").agg(
         *[F.sum(c).alias(f"_rt_{c}") for c in sum_cols])
@@ -109,25 +115,25 @@ def window_sums(
     t = F.unix_micros(F.col(time_col)).cast("double")
     ev = events.select(*keys, t.alias("_t"), *[F.col(c) for c in sum_cols])
     q = queries.select(*keys, F.unix_micros(F.col(query_col)).alias("_q")).distinct()
-    zeros = [F.lit(0).cast(events.schema[c].dataType).alias(c) for c in sum_cols]
-    bounds = [q.select(*keys, F.col("_q").cast("double").alias("_t"), *zeros)]
+    # Each query reads the prefix at q (side +1) and, with a lookback, at q - lookback (side -1).
+    bounds = q.select(*keys, "_q", F.col("_q").cast("double").alias("_t"), F.lit(1).alias("_side"))
     if lookback_micros is not None:
-        bounds.append(q.select(*keys, (F.col("_q") - lookback_micros).cast("double").alias("_t"), *zeros))
-    points = ev
-    for b in bounds:
-        points = points.unionByName(b)
+        bounds = bounds.unionByName(q.select(
+            *keys, "_q", (F.col("_q") - lookback_micros).cast("double").alias("_t"),
+            F.lit(-1).alias("_side")))
+    bounds = materialize(bounds, "window_bounds")
+    zeros = [F.lit(0).cast(events.schema[c].dataType).alias(c) for c in sum_cols]
+    points = ev.unionByName(bounds.select(*keys, "_t", *zeros))
     points = points.groupBy(*keys, "_t").agg(*[F.sum(c).alias(c) for c in sum_cols])
     ranked = running_totals(points, keys, "_t", sum_cols, width=range_micros)
     upto = ranked.select(*keys, "_t", *[(F.col(f"{c}_below") + F.col(c)).alias(c) for c in sum_cols])
-    out = q.withColumn("_t", F.col("_q").cast("double")).join(upto, [*keys, "_t"]).drop("_t")
-    if lookback_micros is not None:
-        lo = upto.select(*keys, "_t", *[F.col(c).alias(f"_lo_{c}") for c in sum_cols])
-        out = (out.withColumn("_t", (F.col("_q") - lookback_micros).cast("double"))
-               .join(lo, [*keys, "_t"])
-               .select(*keys, "_q", *[(F.col(c) if c in totals else F.col(c) - F.col(f"_lo_{c}")).alias(c)
-                                      for c in sum_cols]))
+    joined = bounds.join(upto, [*keys, "_t"])
+    hi = F.col("_side") == 1
+    out = joined.groupBy(*keys, "_q").agg(
+        *[F.sum(F.when(hi, F.col(c))).alias(c) if c in totals
+          else F.sum(F.col(c) * F.col("_side")).alias(c) for c in sum_cols])
     return out.select(*keys, F.timestamp_micros(F.col("_q")).alias(query_col),
-                      *[F.col(c) for c in sum_cols])
+                      *[F.col(c).cast(events.schema[c].dataType).alias(c) for c in sum_cols])
 
 
 def running_extremes(
@@ -150,6 +156,7 @@ def running_extremes(
     which compare field by field.
     """
     group_cols = list(group_cols)
+    df = materialize(df, "ranked_input")
     bucketed = with_ranges(df, order_col, buckets, width)
     aggs = {**{c: F.max for c in max_cols}, **{c: F.min for c in min_cols}}
     per_range = bucketed.groupBy(*group_cols, "_range").agg(
