@@ -14,6 +14,8 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from churnlab.workspace import checkpoint_root
+
 PROP_KEYS = "churnlab.primary_keys"
 PROP_TS = "churnlab.timestamp_key"
 PROP_LABEL = "churnlab.label_col"
@@ -76,7 +78,8 @@ def write_feature_table(table: FeatureTable, location: str) -> None:
     spark = table.df.sparkSession
     database = table.name.split(".")[0] if "." in table.name else None
     if database:
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
+        where = f"{checkpoint_root(spark)}/churnlab/databases/{database}.db"
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION {_sql_text(where)}")
     table.df.write.mode("overwrite").option("path", location).saveAsTable(table.name)
     props = {PROP_KEYS: ",".join(table.primary_keys), PROP_TS: table.timestamp_key or "",
              PROP_LABEL: table.label_col or ""}
