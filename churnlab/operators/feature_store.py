@@ -3,7 +3,8 @@
 A feature table has primary keys, at most one timestamp key (a time-series
 table read point-in-time), an optional description and an optional label
 column that is stored but never offered as a feature.  Writing checks that
-keys are non-null and unique in one aggregation and overwrites the table.
+keys are non-null and unique in one aggregation over the written rows and
+replaces the table.
 """
 
 from __future__ import annotations
@@ -71,16 +72,24 @@ def _sql_text(value: str) -> str:
 
 
 def write_feature_table(table: FeatureTable, location: str) -> None:
-    """Validate keys, then create or overwrite the catalog table at ``location``."""
+    """Write the rows once to ``location``, check their keys there, then
+    create or replace the catalog table over that folder.
+
+    The rows are computed once; a table whose keys are null or repeated is
+    never registered.  ``location`` must be a new folder (each run takes one),
+    so the table it replaces keeps its files until the new one is in place.
+    """
     if table.timestamp_key and table.timestamp_key in table.primary_keys:
         raise ValueError("the timestamp key must not also be a primary key")
-    validate_keys(table.df, table.key_columns)
     spark = table.df.sparkSession
+    table.df.write.parquet(location)
+    validate_keys(spark.read.parquet(location), table.key_columns)
     database = table.name.split(".")[0] if "." in table.name else None
     if database:
         where = f"{checkpoint_root(spark)}/churnlab/databases/{database}.db"
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION {_sql_text(where)}")
-    table.df.write.mode("overwrite").option("path", location).saveAsTable(table.name)
+    spark.sql(f"DROP TABLE IF EXISTS {table.name}")
+    spark.sql(f"CREATE TABLE {table.name} USING parquet LOCATION {_sql_text(location)}")
     props = {PROP_KEYS: ",".join(table.primary_keys), PROP_TS: table.timestamp_key or "",
              PROP_LABEL: table.label_col or ""}
     if table.description:
