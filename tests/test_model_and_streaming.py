@@ -130,3 +130,32 @@ def test_ingest_survives_restart_and_replay(spark, sf001, tmp_path):
     assert rollup.exceptAll(daily_rollup(want)).count() == 0
     assert daily_rollup(want).exceptAll(rollup).count() == 0
     assert read_quarantine(spark, root).count() > 0
+
+
+def test_watermark_counts_never_exceed_full_counts(spark, sf001, tmp_path):
+    from churnlab.plans.usage import clean_events, hourly_counts
+    from churnlab.streaming.windows import start_watermark_counts
+
+    source = tmp_path / "topic"
+    source.mkdir()
+    _split_feed(f"{sf001}/usage_feed.parquet", str(source), 6)
+    root = run_folder(spark, "watermark_test")
+    start_watermark_counts(read_topic_files(spark, str(source), max_files_per_trigger=1),
+                           f"{root}/counts", f"{root}/_checkpoint").awaitTermination()
+    emitted = {(r.window_start, r.kind): r.events for r in spark.read.parquet(f"{root}/counts").collect()}
+    full = {(r.window_start, r.kind): r.events for r in hourly_counts(clean_events(spark, sf001)).collect()}
+    assert emitted
+    assert all(n <= full[k] for k, n in emitted.items())
+    latest = max(r.event_ts for r in clean_events(spark, sf001).select("event_ts").collect())
+    assert all(k[0] <= latest for k in emitted)
+
+
+def test_batch_scores_are_deterministic_and_thresholded(spark, sf001):
+    from churnlab.plans.modeling import score_subscribers
+
+    scores = score_subscribers(spark, sf001)
+    rows = scores.collect()
+    assert rows and all(0 <= r.p_churn <= 1 for r in rows)
+    assert all(r.prediction == (1 if r.p_churn > 0.5 else 0) for r in rows)
+    again = {(r.customer_id, r.as_of_ts): r.p_churn for r in score_subscribers(spark, sf001).collect()}
+    assert again == {(r.customer_id, r.as_of_ts): r.p_churn for r in rows}
