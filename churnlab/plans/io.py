@@ -35,15 +35,19 @@ def source_range(spark: SparkSession, data_dir: str) -> DataFrame:
     return files.id_range(spark, 0, _subscriber_count(spark, data_dir))
 
 
-def write_readback_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the id range twice in overwrite mode per format, read it back and summarise."""
+def write_readback_check(spark: SparkSession, data_dir: str,
+                         configs: tuple[files.OutputConfig, ...] | None = None) -> DataFrame:
+    """Write the id range twice in overwrite mode per configured output, read
+    it back in the same format and summarise.  By default: parquet, orc, json
+    and csv, each in a new folder."""
     ids = source_range(spark, data_dir)
     root = run_folder(spark, "readback")
+    configs = configs or tuple(files.OutputConfig(fmt, f"{root}/{fmt}") for fmt in CHECK_FORMATS)
     out = None
-    for fmt in CHECK_FORMATS:
-        path = f"{root}/{fmt}"
-        files.overwrite(ids, path, fmt)
-        files.overwrite(ids, path, fmt)
+    for cfg in configs:
+        fmt, path = cfg.output_format, cfg.output_path or f"{root}/{cfg.output_format}"
+        files.overwrite(ids, path, fmt, cfg.options)
+        files.overwrite(ids, path, fmt, cfg.options)
         back = files.load(spark, path, fmt, schema="id BIGINT")
         row = back.agg(F.lit(fmt).alias("format"), F.count("*").alias("rows"),
                        F.coalesce(F.sum("id"), F.lit(0)).cast("bigint").alias("id_sum"),
@@ -57,13 +61,17 @@ def source_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return files.load(spark, table_path(data_dir, "subscribers"), "parquet", SCHEMAS["subscribers"])
 
 
-def sink_overwrite(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Overwrite a path twice (other rows first, then the labels) and read it back."""
+def sink_overwrite(spark: SparkSession, data_dir: str,
+                   config: files.OutputConfig | None = None) -> DataFrame:
+    """Overwrite the configured path twice (other rows first, then the labels)
+    and read it back; Parquet in a new folder by default."""
     labels = read_table(spark, data_dir, "churn_labels")
-    path = run_folder(spark, "sink") + "/churn_labels"
-    files.overwrite(labels.where(F.col("churned") == 1).limit(1), path)
-    files.overwrite(labels, path)
-    return files.load(spark, path, "parquet", SCHEMAS["churn_labels"])
+    config = config or files.OutputConfig()
+    path = config.output_path or run_folder(spark, "sink") + "/churn_labels"
+    fmt = config.output_format
+    files.overwrite(labels.where(F.col("churned") == 1).limit(1), path, fmt, config.options)
+    files.overwrite(labels, path, fmt, config.options)
+    return files.load(spark, path, fmt, SCHEMAS["churn_labels"])
 
 
 def source_query(spark: SparkSession, data_dir: str) -> DataFrame:

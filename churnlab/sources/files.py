@@ -4,6 +4,7 @@ configured format."""
 from __future__ import annotations
 
 from collections.abc import Mapping
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,6 +13,16 @@ READ_OPTIONS = {"csv": {"header": "true"}}
 WRITE_OPTIONS = {"csv": {"header": "true"}}
 
 
+@dataclass(frozen=True)
+class OutputConfig:
+    """Where and how a job writes: ``output_format`` and ``output_path``
+    (None = a new folder below the checkpoint root), plus writer options."""
+
+    output_format: str = "parquet"
+    output_path: str | None = None
+    options: Mapping[str, str] = field(default_factory=dict)
+
+
 def id_range(spark: SparkSession, start: int, end: int) -> DataFrame:
     """One bigint ``id`` per integer in [start, end); empty when end <= start."""
     return spark.range(start, max(start, end))

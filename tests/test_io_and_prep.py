@@ -58,3 +58,16 @@ def test_bernoulli_sample_is_seeded_and_near_its_fractions(spark, sf001):
         n = labels.where(f"churned = {cls}").count()
         kept = a.where(f"churned = {cls}").count()
         assert abs(kept - n * frac) <= 4 * (n * frac * (1 - frac)) ** 0.5
+
+
+def test_outputs_follow_configuration(spark, sf001, tmp_path):
+    from churnlab.sources.files import OutputConfig
+
+    cfgs = (OutputConfig("orc", str(tmp_path / "ids_orc")), OutputConfig("json", str(tmp_path / "ids_json")))
+    rows = {r.format: r for r in io.write_readback_check(spark, sf001, cfgs).collect()}
+    n = spark.read.parquet(f"{sf001}/subscribers.parquet").count()
+    assert set(rows) == {"orc", "json"}
+    assert all(r.rows == n and r.id_sum == n * (n - 1) // 2 for r in rows.values())
+    assert (tmp_path / "ids_orc").exists()
+    back = io.sink_overwrite(spark, sf001, OutputConfig("orc", str(tmp_path / "labels")))
+    assert back.count() == spark.read.parquet(f"{sf001}/churn_labels.parquet").count()
