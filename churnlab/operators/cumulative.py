@@ -28,9 +28,9 @@ from pyspark.sql import functions as F
 
 from churnlab.workspace import materialize
 
-DEFAULT_BUCKETS = 256
-# Fixed range width on time axes: 7 days in microseconds.
-TIME_RANGE_MICROS = 7 * 86_400 * 1_000_000
+DEFAULT_BUCKETS = 1024
+# Fixed range width on time axes: 1 day in microseconds.
+TIME_RANGE_MICROS = 86_400 * 1_000_000
 
 
 def quantile_cuts(df: DataFrame, col: str, buckets: int) -> list[float]:
@@ -107,7 +107,7 @@ def window_sums(
     at or before x.  Event times and both query bounds become one table of
     (key, time) points with summed weights (a partial aggregate, so a key with
     a huge history is combined map-side) and :func:`running_totals` gives the
-    prefixes over fixed 7-day ranges, so no key's history is sorted in one task.
+    prefixes over fixed one-day ranges, so no key's history is sorted in one task.
     """
     keys = list(key_cols)
     totals = list(total_cols)
