@@ -231,3 +231,16 @@ def test_running_extremes_match_brute_force(spark):
         prior = [v for (g, x), v in rows.items() if g == r.g and x <= r.x]
         assert r.a_upto == max(v[0] for v in prior)
         assert r.b_upto == min(v[1] for v in prior)
+
+
+def test_approximate_medians_are_within_one_percent_of_the_middle_rank(spark):
+    rng = np.random.default_rng(21)
+    a = rng.lognormal(size=5000)
+    b = rng.integers(0, 7, 5000).astype(float)
+    df = spark.createDataFrame([(float(x), float(y)) for x, y in zip(a, b)], "a DOUBLE, b DOUBLE")
+    for r in impute.approx_medians(df, ["a", "b"]).collect():
+        xs = a if r.column_name == "a" else b
+        n = len(xs)
+        below, at_most = int((xs < r.median).sum()), int((xs <= r.median).sum())
+        assert below <= n / 2 + 0.01 * n and at_most >= n / 2 - 0.01 * n
+        assert r.present == n
