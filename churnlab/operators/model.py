@@ -63,9 +63,23 @@ class ChurnModel:
             slots += [(c, v, None) for v in self.meta["vocabulary"][c]]
         return slots
 
+    def check_input(self, df: DataFrame) -> None:
+        """Fail, naming the columns, when ``df`` lacks a feature column of the
+        saved input schema or holds it with another type."""
+        saved = {f["name"]: f["type"] for f in self.meta["input_schema"]["fields"]}
+        have = {f.name: f.dataType.jsonValue() for f in df.schema.fields}
+        features = [*self.meta["numeric"], *self.meta["categorical"]]
+        missing = [c for c in features if c not in have]
+        if missing:
+            raise ValueError(f"input lacks model feature columns {missing}")
+        changed = [c for c in features if have[c] != saved[c]]
+        if changed:
+            raise TypeError(f"input columns {changed} differ in type from the model's input schema")
+
     def transform(self, df: DataFrame) -> DataFrame:
-        """Add ``probability`` (array in label order), ``p_<last label>`` when
-        binary, and ``prediction`` in the original label values."""
+        """Add ``probability`` (array in label order) and ``prediction_label``
+        in the original label values, after checking the input schema."""
+        self.check_input(df)
         out = self.pipeline.transform(df)
         labels = F.array(*[F.lit(v) for v in self.labels])
         probs = vector_to_array("probability")

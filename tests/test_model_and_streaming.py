@@ -159,3 +159,10 @@ def test_batch_scores_are_deterministic_and_thresholded(spark, sf001):
     assert all(r.prediction == (1 if r.p_churn > 0.5 else 0) for r in rows)
     again = {(r.customer_id, r.as_of_ts): r.p_churn for r in score_subscribers(spark, sf001).collect()}
     assert again == {(r.customer_id, r.as_of_ts): r.p_churn for r in rows}
+
+
+def test_scoring_checks_the_saved_input_schema(spark, trained):
+    with pytest.raises(ValueError):
+        trained.model.transform(trained.split.drop("gender"))
+    with pytest.raises(TypeError):
+        trained.model.transform(trained.split.withColumn("dependents", F.col("dependents").cast("string")))
