@@ -90,3 +90,20 @@ def test_rolling_usage_features_match_plain_python(spark, sf001):
         assert r.data_kb_30d == pytest.approx(sum(e["units"] for e in window if e["kind"] == "data"))
         assert r.voice_s_30d == pytest.approx(sum(e["units"] for e in window if e["kind"] == "voice"))
         assert r.sms_30d == sum(1 for e in window if e["kind"] == "sms")
+
+
+def test_distinct_cell_estimates_are_close_to_exact(spark, sf001):
+    import json
+
+    exact = collections.defaultdict(set)
+    for r in ref.distinct_records(f"{sf001}/usage_feed.parquet"):
+        reason, f = ref.classify(r["value"])
+        if reason is None:
+            cell = json.loads(r["value"]).get("cell")
+            if cell is not None:
+                exact[f["customer_id"]].add(cell)
+    got = {r.customer_id: r.cells for r in usage.approx_distinct_cells(spark, sf001).collect()}
+    assert set(got) == set(exact)
+    close = sum(abs(got[c] - len(v)) <= 0.05 * len(v) + 1 for c, v in exact.items())
+    assert close >= 0.95 * len(exact)
+    assert all(got[c] >= 1 and abs(got[c] - len(v)) <= 0.15 * len(v) + 1 for c, v in exact.items())
