@@ -20,7 +20,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, IntegerType
+from pyspark.sql.types import ArrayType, BooleanType, IntegerType
 from sentencepiece import SentencePieceProcessor
 
 from churnlab.llm.tables import read_table
@@ -28,9 +28,10 @@ from churnlab.llm.tables import read_table
 SPACE = "▁"
 _STRETCH = re.compile(f"{SPACE}+[^{SPACE}]*")
 # Stretches remembered between batches, so that each is indexed once.
-MOST_REMEMBERED = 1 << 20
+MOST_REMEMBERED = 1 << 19
 # Characters indexed at a time.
-INDEXED_CHARS = 1 << 20
+INDEXED_CHARS = 1 << 18
+BATCH_ROWS = 400
 
 
 class _Stretches(dict):
@@ -71,9 +72,9 @@ class Codec:
         self.crosses = any(re.search(f"[^{SPACE}]{SPACE}", piece) for piece in ids)
         self._build_pieces(ids)
         self.cache = np.full(1 << 20, -1, dtype=np.int64), np.zeros(1 << 20, dtype=bool)
-        self._forget()
+        self.forget()
 
-    def _forget(self) -> None:
+    def forget(self) -> None:
         self.known = _Stretches()
         self.flat = np.zeros(0, dtype=np.int32)  # ids of all known stretches in a row
         self.starts = np.zeros(1, dtype=np.int64)
@@ -256,7 +257,7 @@ class Codec:
     def encode(self, texts: Iterable[str | None]) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts in a row, and each text's number of ids; null and empty texts have none."""
         if len(self.known) > MOST_REMEMBERED:
-            self._forget()
+            self.forget()
         cut = [self._cut(t) for t in texts]
         used = np.fromiter(map(self.known.__getitem__, chain.from_iterable(cut)), dtype=np.int64)
         fresh, self.known.fresh = self.known.fresh, []
@@ -293,21 +294,28 @@ def codec(model_file: str) -> Codec:
 
 
 def encode_table(docs: DataFrame, model_file: str, keep: Sequence[str] = ("doc_id",)) -> DataFrame:
-    """``keep`` columns of ``docs`` with ``ids array<int>`` of the ``text`` column.
+    """``keep`` columns of ``docs`` with ``ids array<int>`` of the ``text`` column and ``restored``.
 
-    Whole texts are encoded.  Null and empty texts get an empty array.  The
-    model file must be readable at ``model_file`` on every executor."""
-    fields = docs.select(*keep).schema.add("ids", ArrayType(IntegerType()))
+    ``restored`` tells whether decoding the ids gives the text again; only texts
+    with a literal U+2581, which decodes as a space, aren't restored.  Whole
+    texts are encoded.  Null and empty texts get an empty array.  The model file
+    must be readable at ``model_file`` on every executor."""
+    fields = docs.select(*keep).schema.add("ids", ArrayType(IntegerType())).add("restored", BooleanType())
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = codec(model_file)
         for whole in batches:
-            for start in range(0, whole.num_rows, 1000):
-                batch = whole.slice(start, 1000)
-                ids, counts = own.encode(batch.column(len(keep)).to_pylist())
+            for start in range(0, whole.num_rows, BATCH_ROWS):
+                batch = whole.slice(start, BATCH_ROWS)
+                texts = batch.column(len(keep)).to_pylist()
+                ids, counts = own.encode(texts)
                 offsets = np.concatenate([[0], np.cumsum(counts)]).astype(np.int32)
+                restored = [own.decode(ids[a:b].tolist()) == (text or "")
+                            for text, a, b in zip(texts, offsets[:-1].tolist(), offsets[1:].tolist())]
                 lists = pa.ListArray.from_arrays(pa.array(offsets), pa.array(ids, type=pa.int32()))
-                yield pa.RecordBatch.from_arrays([*batch.columns[:len(keep)], lists], names=[*keep, "ids"])
+                yield pa.RecordBatch.from_arrays([*batch.columns[:len(keep)], lists, pa.array(restored, type=pa.bool_())],
+                                                 names=[*keep, "ids", "restored"])
+        own.forget()  # the worker lives on
 
     return docs.select(*keep, F.col("text").alias("_encoded")).mapInArrow(encode, fields)
 
@@ -329,13 +337,8 @@ def default_model_file() -> str:
 
 
 def tokenized(docs: DataFrame, model_file: str) -> DataFrame:
-    """``(doc_id, n_tokens, ids, restored)``: each text's ids and whether decoding them gives the text again.
-
-    Only texts with a literal U+2581, which decodes as a space, aren't restored.
-    Null texts count as empty."""
-    encoded = encode_table(docs.withColumn("_text", F.coalesce("text", F.lit(""))), model_file, ["doc_id", "_text"])
-    return encoded.select("doc_id", F.size("ids").alias("n_tokens"), "ids",
-                          (decode_ids(F.col("ids"), model_file) == F.col("_text")).alias("restored"))
+    """``(doc_id, n_tokens, ids, restored)`` for every row of ``docs``, as :func:`encode_table` gives them."""
+    return encode_table(docs, model_file).select("doc_id", F.size("ids").alias("n_tokens"), "ids", "restored")
 
 
 def corpus_tokens(spark: SparkSession, data_dir: str) -> DataFrame:

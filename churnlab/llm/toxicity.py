@@ -22,13 +22,14 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from churnlab.llm.tables import read_table
+from churnlab.llm.tables import numbered, read_table
+from churnlab.workspace import materialize
 
 # Texts that a model is fitted on at most; scores cover every text.
-TOXIC_SAMPLE = 3000
-UNLABELLED_SAMPLE = 9000
+TOXIC_SAMPLE = 2500
+UNLABELLED_SAMPLE = 7500
 BEGINNINGS = (4, 5)
-MOST_FEATURES = 20000
+MOST_FEATURES = 4000
 LEAST_EVIDENCE = 4.0  # standard errors by which a feature is over-represented in toxic text
 STEPS = 400
 PENALTY = 6e-4
@@ -79,48 +80,31 @@ class ToxicityModel:
         return _logistic(np.array(result, dtype=float))
 
 
-def fit(toxic: list[np.ndarray], unlabelled: list[np.ndarray], prior: float) -> ToxicityModel:
+def fit(rows: np.ndarray, columns: np.ndarray, names: np.ndarray, n_toxic: int, n_rest: int, prior: float) -> ToxicityModel:
     """Minimise ``prior * loss(toxic, 1) + max(0, loss(unlabelled, 0) - prior * loss(toxic, 0))``.
 
-    Texts are arrays of distinct feature hashes.  Without toxic examples or
-    without evidence in any feature, every text scores the prior."""
+    Text ``rows[i]`` holds the feature ``names[columns[i]]``; the first
+    ``n_toxic`` texts are the toxic ones.  Without texts or features, every text
+    scores the prior."""
     prior = min(max(prior, 1e-4), 0.9)
     bias = float(np.log(prior / (1 - prior)))
-    if not toxic or not unlabelled:
+    if not n_toxic or not n_rest or not len(names):
         return ToxicityModel({}, bias)
-    everything = np.concatenate(toxic + unlabelled)
-    names, columns = np.unique(everything, return_inverse=True)
-    split = sum(map(len, toxic))
-    n_toxic, n_rest = len(toxic), len(unlabelled)
-    share_toxic = np.bincount(columns[:split], minlength=len(names)) / n_toxic
-    share_rest = np.bincount(columns[split:], minlength=len(names)) / n_rest
-    pooled = (share_toxic * n_toxic + share_rest * n_rest + 1) / (n_toxic + n_rest + 2)
-    evidence = (share_toxic - share_rest) / np.sqrt(pooled * (1 - pooled) * (1 / n_toxic + 1 / n_rest))
-    chosen = np.flatnonzero((evidence >= LEAST_EVIDENCE) & (share_toxic * n_toxic >= 3))
-    chosen = chosen[np.argsort(-evidence[chosen], kind="stable")][:MOST_FEATURES]
-    if not len(chosen):
-        return ToxicityModel({}, bias)
-    place = np.full(len(names), -1)
-    place[chosen] = np.arange(len(chosen))
-    text_of = np.repeat(np.arange(n_toxic + n_rest), [len(t) for t in toxic + unlabelled])
-    used = place[columns] >= 0
-    rows, cols = text_of[used], place[columns][used]
-
-    weights, first, second = np.zeros(len(chosen) + 1), np.zeros(len(chosen) + 1), np.zeros(len(chosen) + 1)
+    weights, first, second = np.zeros((3, len(names) + 1))
     weights[-1] = bias
     for step in range(1, STEPS + 1):
-        chance = _logistic(np.bincount(rows, weights[cols], n_toxic + n_rest) + weights[-1])
+        chance = _logistic(np.bincount(rows, weights[columns], n_toxic + n_rest) + weights[-1])
         t, u = chance[:n_toxic], chance[n_toxic:]
         clean_risk = -np.log1p(-np.minimum(u, 1 - 1e-12)).mean() + prior * np.log1p(-np.minimum(t, 1 - 1e-12)).mean()
         # Derivatives of the losses by the text's sum of weights.
         slope = np.concatenate([prior * (t - 1) / n_toxic, np.zeros(n_rest)])
         clean_slope = np.concatenate([-prior * t / n_toxic, u / n_rest])
         slope = slope + clean_slope if clean_risk >= 0 else -clean_slope
-        gradient = np.append(np.bincount(cols, slope[rows], len(chosen)), slope.sum())
+        gradient = np.append(np.bincount(columns, slope[rows], len(names)), slope.sum())
         gradient[:-1] += PENALTY * weights[:-1]
         first, second = 0.9 * first + 0.1 * gradient, 0.999 * second + 0.001 * gradient**2
         weights -= 0.05 * (first / (1 - 0.9**step)) / (np.sqrt(second / (1 - 0.999**step)) + 1e-9)
-    return ToxicityModel({int(names[c]): float(w) for c, w in zip(chosen, weights)}, float(weights[-1]))
+    return ToxicityModel(dict(zip(names.tolist(), weights.tolist())), float(weights[-1]))
 
 
 def held_out(doc_id: Column) -> Column:
@@ -146,13 +130,32 @@ def train(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     def features(texts: pd.Series) -> pd.Series:
         return pd.Series([features_of(t) for t in texts])
 
-    def sample(ids: DataFrame) -> list[np.ndarray]:
+    def sample(ids: DataFrame, toxic: bool) -> DataFrame:
         # Both samples have a fixed size, so the documents needn't be shuffled.
         texts = docs.select("doc_id", "text").join(F.broadcast(ids.distinct()), "doc_id")
-        texts = texts.select("doc_id", features("text").alias("f")).toPandas()
-        return list(texts.sort_values("doc_id", kind="stable")["f"])
-
-    return fit(sample(toxic_ids), sample(open_ids), prior)
+        return texts.select(F.lit(toxic).alias("toxic"), features("text").alias("features"))
+
+    texts = numbered(sample(toxic_ids, True).unionByName(sample(open_ids, False)), "toxicity_sample")
+    n_toxic, n_rest = texts.agg(F.count_if("toxic"), F.count_if(~F.col("toxic"))).first()
+    held = texts.select("_row", "toxic", F.explode("features").alias("feature"))
+    chosen = materialize(telling_features(held, n_toxic, n_rest), "toxicity_features")
+    found = held.join(F.broadcast(chosen), "feature").toArrow()
+    names, columns = np.unique(found["feature"].to_numpy(), return_inverse=True)
+    is_toxic, own_rows = found["toxic"].to_numpy(), found["_row"].to_numpy()
+    rows = np.zeros(len(own_rows), dtype=np.int64)
+    for toxic, start in ((True, 0), (False, n_toxic)):
+        rows[is_toxic == toxic] = start + np.unique(own_rows[is_toxic == toxic], return_inverse=True)[1]
+    return fit(rows, columns, names, n_toxic, n_rest, prior)
+
+
+def telling_features(held: DataFrame, n_toxic: int, n_rest: int) -> DataFrame:
+    """The features that are clearly more frequent in toxic texts, ``MOST_FEATURES`` at most."""
+    counts = held.groupBy("feature").agg(F.count_if("toxic").alias("t"), F.count_if(~F.col("toxic")).alias("r"))
+    pooled = (F.col("t") + F.col("r") + 1) / (n_toxic + n_rest + 2)
+    spread = F.sqrt(pooled * (1 - pooled) * (1 / max(1, n_toxic) + 1 / max(1, n_rest)))
+    evidence = (F.col("t") / max(1, n_toxic) - F.col("r") / max(1, n_rest)) / spread
+    clear = counts.where("t >= 3").withColumn("evidence", evidence).where(F.col("evidence") >= LEAST_EVIDENCE)
+    return clear.orderBy(F.desc("evidence"), "feature").limit(MOST_FEATURES).select("feature")
 
 
 def toxicity(text: Column, model: ToxicityModel) -> Column:
