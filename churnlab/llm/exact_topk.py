@@ -125,7 +125,7 @@ def exact_top_k(vectors: DataFrame, queries: DataFrame, k: int = TOP, scale: int
     Components count as ``floor(scale * x)``.  Both tables hold ``(vec_id,
     embedding)`` as :func:`usable_vectors` returns them; a query never finds its
     own id; ties go to the smaller id; no rows give an empty result."""
-    everywhere = F.lit(0).alias("part")
+    everywhere = F.pmod(F.xxhash64("vec_id"), F.lit(1)).alias("part")  # one part holds all
     found = meet_in_blocks(vectors.select(everywhere, "vec_id", "embedding"), queries.select(everywhere, "vec_id", "embedding"),
                            search_block(k, scale), "query_id long, vec_id long, score long")
     return best_rows(found, k)
