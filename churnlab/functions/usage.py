@@ -24,6 +24,37 @@ EVENT_JSON_SCHEMA = (
 )
 
 
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+DECIMAL_NUMBER = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?$"
+# ISO-8601 date and time; the zone may be missing.
+ISO_TIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}(:[0-9]{2}([.][0-9]+)?)?"
+ISO_ZONE = r"(Z|[+-][0-9]{2}:?[0-9]{2})$"
+
+
+def is_json_object(text: Column) -> Column:
+    """Whether a text is one JSON object and nothing else.
+
+    The parser stops after the first value.  As the only element of a list the
+    object must be followed by the list's end; where the text itself might end
+    the list early, it must also fit as the only field of an object."""
+    listed = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "ARRAY<MAP<STRING, STRING>>", STRICT_JSON)
+    field = F.from_json(F.concat(F.lit('{"r":'), text, F.lit("}")), "r MAP<STRING, STRING>", STRICT_JSON)
+    alone = (F.size(listed) == 1) & listed[0].isNotNull()
+    return F.coalesce(alone & (~text.rlike(r"\}\s*\]") | field["r"].isNotNull()), F.lit(False))
+
+
+def iso_time(text: Column) -> Column:
+    """Timestamp of an ISO-8601 date and time, in UTC where no zone is given; else null."""
+    zoned = F.when(text.rlike(ISO_TIME + ISO_ZONE), text).when(text.rlike(ISO_TIME + "$"), F.concat(text, F.lit("Z")))
+    return F.try_to_timestamp(zoned)
+
+
+def number(text: Column) -> Column:
+    """A finite decimal number, else null."""
+    value = F.when(F.trim(text).rlike(DECIMAL_NUMBER), F.trim(text).try_cast("double"))
+    return F.when(F.abs(value) < float("inf"), value)
+
+
 def header_value(headers: Column | str, name: str) -> Column:
     """Value of the first header called ``name``, decoded as UTF-8, else null."""
     h = F.col(headers) if isinstance(headers, str) else headers
@@ -45,30 +76,29 @@ def parse_records(records: DataFrame) -> DataFrame:
     once = records.select(
         "topic", "partition", "offset", "timestamp", "headers",
         F.inline(F.array(F.struct(
-            (F.col("value").isNotNull() & F.is_valid_utf8(text)
-             & F.from_json(text, "MAP<STRING, STRING>").isNotNull()).alias("_object"),
+            (F.col("value").isNotNull() & F.is_valid_utf8(text) & is_json_object(text)).alias("_object"),
             F.from_json(text, EVENT_JSON_SCHEMA).alias("_j"),
             F.make_valid_utf8(text).alias("raw")))))
     j = F.col("_j")
-    iso_time = F.try_to_timestamp(j["event_ts"])
+    text_time = iso_time(j["event_ts"])
     ms_time = F.when(j["ts"].rlike(r"^-?[0-9]{1,18}$"),
                      F.timestamp_millis(j["ts"].cast("bigint")))
     kind = F.lower(F.trim(j["kind"]))
-    units = F.trim(j["units"]).try_cast("double")
+    units = number(j["units"])
     reason = (F.when(~F.col("_object"), F.lit("bad_json"))
               .when(j["event_id"].isNull(), F.lit("no_event_id"))
-              .when(iso_time.isNull() & ms_time.isNull(), F.lit("no_event_time"))
+              .when(text_time.isNull() & ms_time.isNull(), F.lit("no_event_time"))
               .when(j["customer_id"].isNull(), F.lit("no_customer"))
               .when(kind.isNull() | ~kind.isin(*USAGE_KINDS), F.lit("bad_kind"))
-              .when(units.isNull() | F.isnan(units) | (units < 0), F.lit("bad_units")))
+              .when(units.isNull() | (units < 0), F.lit("bad_units")))
     return once.select(
         "topic", "partition", "offset", "timestamp",
         j["event_id"].alias("event_id"),
         j["customer_id"].alias("customer_id"),
-        F.coalesce(iso_time, ms_time).alias("event_ts"),
+        F.coalesce(text_time, ms_time).alias("event_ts"),
         kind.alias("kind"),
         units.alias("units"),
-        F.trim(j["charge"]).try_cast("double").alias("charge"),
+        number(j["charge"]).alias("charge"),
         j["cell"].alias("cell"),
         j["roaming"].alias("roaming"),
         header_value("headers", "schema").alias("schema"),
@@ -82,25 +112,19 @@ def distinct_records(records: DataFrame) -> DataFrame:
     return records.dropDuplicates(["topic", "partition", "offset"])
 
 
-def earliest_per_event(valid: DataFrame) -> DataFrame:
-    """One row per event_id: the delivery with the earliest (timestamp, partition, offset).
+DELIVERY = ("timestamp", "partition", "offset", "topic")
+EVENT_FIELDS = ("customer_id", "event_ts", "kind", "units", "charge", "cell", "roaming", "schema")
+
+
+def first_delivery(valid: DataFrame) -> DataFrame:
+    """The row of each event_id with the earliest (timestamp, partition, offset).
 
     ``min`` over a struct is a partial aggregate, so a hot event or customer is
-    combined map-side before the shuffle instead of landing in one task.
-    """
-    order = F.struct("timestamp", "partition", "offset", "topic",
-                     "customer_id", "event_ts", "kind", "units", "charge",
-                     "cell", "roaming", "schema")
-    best = valid.groupBy("event_id").agg(F.min(order).alias("r"))
-    return best.select(
-        "event_id",
-        F.col("r.customer_id").alias("customer_id"),
-        F.col("r.event_ts").alias("event_ts"),
-        F.col("r.kind").alias("kind"),
-        F.col("r.units").alias("units"),
-        F.col("r.charge").alias("charge"),
-        F.col("r.cell").alias("cell"),
-        F.col("r.roaming").alias("roaming"),
-        F.col("r.schema").alias("schema"),
-        F.col("r.timestamp").alias("broker_ts"),
-    )
+    combined map-side before the shuffle instead of landing in one task."""
+    best = valid.groupBy("event_id").agg(F.min(F.struct(*DELIVERY, *EVENT_FIELDS)).alias("r"))
+    return best.select("event_id", "r.*")
+
+
+def earliest_per_event(valid: DataFrame) -> DataFrame:
+    """One clean event per event_id, taken from its first delivery."""
+    return first_delivery(valid).select("event_id", *EVENT_FIELDS, F.col("timestamp").alias("broker_ts"))

@@ -2,10 +2,7 @@
 training rows.
 
 Categories sort by code point; a missing value seen at fit is its own
-category, placed last; a value not seen at fit encodes as all zeros.  The
-vocabulary is one grouped count, bounded by ``max_categories`` per column
-before anything reaches the driver (an id-like column is rejected, not
-encoded).
+category, placed last; a value not seen at fit encodes as all zeros.
 """
 
 from __future__ import annotations
@@ -15,8 +12,6 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-MAX_CATEGORIES = 1_000
-
 # Token of the missing value: it sorts after every 'v'-prefixed value token.
 NULL_TOKEN = "~"
 
@@ -27,31 +22,18 @@ def category_token(col: Column | str) -> Column:
     return F.coalesce(F.concat(F.lit("v"), c.cast("string")), F.lit(NULL_TOKEN))
 
 
-def vocabulary(df: DataFrame, columns: Sequence[str],
-               max_categories: int = MAX_CATEGORIES) -> DataFrame:
+def vocabulary(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """column_name, category (null for the missing value), position, train_rows.
 
-    A first pass estimates each column's distinct values, so an id-like column
-    fails before its categories are ranked (the ranking window holds one
-    column's categories in one task)."""
-    estimates = df.agg(*[F.approx_count_distinct(c).alias(f"_d{i}")
-                         for i, c in enumerate(columns)]).first()
-    wide = [c for i, c in enumerate(columns) if estimates[i] > 2 * max_categories]
-    if wide:
-        raise ValueError(f"too many categories to one-hot encode in columns {wide}")
+    Every category seen is kept, however many there are."""
     long = df.select(F.explode(F.array(*[
         F.struct(F.lit(i).alias("ordinal"), F.lit(c).alias("column_name"),
                  F.col(c).cast("string").alias("category"))
         for i, c in enumerate(columns)])).alias("x")).select("x.*")
     counts = long.groupBy("ordinal", "column_name", "category").agg(F.count("*").alias("train_rows"))
     order = Window.partitionBy("column_name").orderBy(F.col("category").isNull(), "category")
-    ranked = counts.withColumn("position", (F.row_number().over(order) - 1).cast("int"))
-    too_many = F.max("position").over(Window.partitionBy("column_name")) >= max_categories
-    return ranked.select(
-        "ordinal", "column_name", "category",
-        F.when(too_many, F.raise_error(F.concat(
-            F.lit("too many categories to one-hot encode in column "), F.col("column_name"))))
-        .otherwise(F.col("position")).alias("position"), "train_rows")
+    return counts.select("ordinal", "column_name", "category",
+                         (F.row_number().over(order) - 1).cast("int").alias("position"), "train_rows")
 
 
 def collect_vocabulary(vocab: DataFrame, columns: Sequence[str]) -> dict[str, list]:
@@ -64,9 +46,10 @@ def collect_vocabulary(vocab: DataFrame, columns: Sequence[str]) -> dict[str, li
 
 def one_hot(column: str, categories: Sequence) -> Column:
     """Array of 0/1 over ``categories``; null matches the None category only."""
-    c = F.col(column).cast("string")
-    return F.array(*[F.when(c.eqNullSafe(F.lit(v)), F.lit(1.0)).otherwise(F.lit(0.0))
-                     for v in categories]) if categories else F.array().cast("array<double>")
+    if not categories:
+        return F.array().cast("array<double>")
+    known = F.array(*[F.lit(v) for v in categories]).cast("array<string>")
+    return F.transform(known, lambda v: F.col(column).cast("string").eqNullSafe(v).cast("double"))
 
 
 def one_hot_long(df: DataFrame, id_cols: Sequence[str], vocab: Mapping[str, list]) -> DataFrame:

@@ -34,11 +34,14 @@ def forest_params(params: Mapping) -> dict:
         if name == "n_estimators":
             out["numTrees"] = int(value)
         elif name == "max_depth":
-            out["maxDepth"] = MAX_DEPTH_LIMIT if value is None else min(int(value), MAX_DEPTH_LIMIT)
+            if value is not None and int(value) > MAX_DEPTH_LIMIT:
+                raise ValueError(f"max_depth {value} is above {MAX_DEPTH_LIMIT}, the deepest tree that MLlib grows")
+            out["maxDepth"] = MAX_DEPTH_LIMIT if value is None else int(value)
         elif name == "min_samples_leaf":
             if isinstance(value, float) and value < 1:
-                raise ValueError("a fractional min_samples_leaf needs the row count; give a count")
-            out["minInstancesPerNode"] = int(value)
+                out["minWeightFractionPerNode"] = value
+            else:
+                out["minInstancesPerNode"] = int(value)
         elif name == "max_features":
             if value in ("auto", "sqrt"):
                 out["featureSubsetStrategy"] = "sqrt"
@@ -65,6 +68,19 @@ def forest_params(params: Mapping) -> dict:
     return out
 
 
+def class_weights(wanted: str | Mapping | None, counts: Mapping) -> dict[object, float]:
+    """Weight of a row by its label: all 1, as given, or ``"balanced"``, which
+    gives every class the same total weight."""
+    if wanted is None:
+        return dict.fromkeys(counts, 1.0)
+    if wanted == "balanced":
+        return {label: sum(counts.values()) / (len(counts) * n) for label, n in counts.items()}
+    unknown = set(wanted) - set(counts)
+    if unknown:
+        raise ValueError(f"class_weight names labels that don't occur: {sorted(unknown, key=str)}")
+    return {label: float(wanted.get(label, 1.0)) for label in counts}
+
+
 def make_forest(params: Mapping, features_col: str = "features",
                 label_col: str = "_label_idx") -> RandomForestClassifier:
     return RandomForestClassifier(featuresCol=features_col, labelCol=label_col,

@@ -19,11 +19,6 @@ from churnlab.operators.prep import as_double
 
 APPROX_ACCURACY = 10_000
 
-# Above this many distinct values in a column, exact medians take the
-# range-bucketed path instead of Spark's exact ``median`` aggregate, whose
-# buffer keeps one count per distinct value.
-DISTINCT_LIMIT = 100_000
-
 
 def _present_counts(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """column_name, ordinal, present (non-null, non-NaN values) for every column."""
@@ -42,29 +37,10 @@ def unpivot_values(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return long.where(F.col("value").isNotNull())
 
 
-def exact_medians(df: DataFrame, columns: Sequence[str],
-                  distinct_limit: int = DISTINCT_LIMIT) -> DataFrame:
-    """column_name, present, median (average of the two middle values for an
-    even count; null when the column has no value), in ``columns`` order.
-
-    One pass estimates each column's distinct values.  When every column is
-    below ``distinct_limit``, Spark's exact ``median`` runs as one partial
-    aggregate with bounded buffers; otherwise the middle ranks are found over
-    value ranges (:func:`ranked_medians`)."""
-    distinct = df.agg(*[F.approx_count_distinct(as_double(df, c)).alias(f"_d{i}")
-                        for i, c in enumerate(columns)]).first()
-    if max(distinct) <= distinct_limit:
-        agg = df.agg(*[F.median(as_double(df, c)).alias(f"_m{i}") for i, c in enumerate(columns)])
-        meds = agg.select(F.explode(F.array(*[
-            F.struct(F.lit(c).alias("column_name"), F.col(f"_m{i}").cast("double").alias("median"))
-            for i, c in enumerate(columns)])).alias("m")).select("m.*")
-        return _present_counts(df, columns).join(meds, "column_name").select(
-            "column_name", "ordinal", "present", "median")
-    return ranked_medians(df, columns)
-
-
-def ranked_medians(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Exact medians from value counts and running totals over value ranges."""
+def exact_medians(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """column_name, ordinal, present, median (average of the two middle values
+    for an even count; null when the column has no value), from value counts
+    and running totals over value ranges."""
     counts = (unpivot_values(df, columns).groupBy("column_name", "value")
               .agg(F.count("*").alias("cnt")))
     ranked = running_totals(counts, ["column_name"], "value", ["cnt"])

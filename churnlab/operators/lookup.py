@@ -6,18 +6,12 @@ otherwise coerce silently), and a feature name that already exists on the
 input is an error.
 
 The as-of join finds, for each distinct (key, time) probe, the feature row
-with the greatest timestamp at or before the probe time:
-
-    probes x features on key, filtered feature_ts <= time
-      -> max(struct(feature_ts, row)) per probe   (partial aggregate)
-      -> left join back to the input on (key, time)
-
-A customer with a huge history is combined map-side by the partial
-aggregate, and AQE can split a skewed join partition, so no single task
-has to sort one key's whole history.  Each feature row meets only the
-probes of its own key (a handful of snapshots), never all pairs.  The whole
-feature row travels as one struct, so nulls inside it are kept rather than
-filled from older rows.
+with the greatest timestamp at or before the probe time.  Feature rows and
+probes lie on one time axis per key, cut into days, and the latest row so far
+is carried along it: within a day by a window, between days by the days'
+latest rows.  A key with a huge history is therefore spread over as many tasks
+as it has days.  The whole feature row travels as one struct, so nulls inside
+it are kept rather than filled from older rows.
 """
 
 from __future__ import annotations
@@ -26,7 +20,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import TimestampType
 
+from churnlab.operators.cumulative import TIME_RANGE_MICROS, running_extremes
 from churnlab.operators.feature_store import FeatureTable
 
 
@@ -67,9 +63,16 @@ def asof_matches(probes: DataFrame, table: FeatureTable, time_col: str,
     ts = table.timestamp_key
     row = (F.struct(*[F.col(c) for c in features]) if features
            else F.struct(F.lit(True).alias("_hit")))
-    feats = table.df.select(*keys, F.col(ts).alias("_fts"), row.alias("_row"))
-    cand = probes.join(feats, keys).where(F.col("_fts") <= F.col(time_col))
-    best = cand.groupBy(*keys, time_col).agg(F.max(F.struct("_fts", "_row")).alias("_m"))
+    is_time = isinstance(table.df.schema[ts].dataType, TimestampType)
+    at = lambda c: (F.unix_micros(F.col(c)) if is_time else F.col(c)).cast("double").alias("_t")
+    # Feature rows and probes share one time axis, cut into days; the latest
+    # row so far is carried along it, so no key's history meets in one task.
+    known = table.df.select(*keys, at(ts), F.struct(F.col(ts).alias("_fts"), row.alias("_row")).alias("_m"))
+    asked = probes.select(*keys, at(time_col)).withColumn("_m", F.lit(None).cast(known.schema["_m"].dataType))
+    points = known.unionByName(asked).groupBy(*keys, "_t").agg(F.max("_m").alias("_m"))
+    latest = running_extremes(points, keys, "_t", max_cols=["_m"], width=TIME_RANGE_MICROS)
+    latest = latest.where(F.col("_m_upto").isNotNull()).select(*keys, "_t", F.col("_m_upto").alias("_m"))
+    best = probes.withColumn("_t", at(time_col)).join(latest, [*keys, "_t"])
     cols = [*keys, time_col]
     if matched_col:
         cols.append(F.col("_m._fts").alias(matched_col))

@@ -278,6 +278,21 @@ def binary_metric_set(df: DataFrame, label_col: str, score_col: str, pred_col: s
     prf = weighted_prf(df, label_col, pred_col, classes, g)
     ll = log_loss(df, label_col, score_col, g, positive_value)
     auc = roc_auc(df, label_col, score_col, g, positive_value)
+    return _metric_rows(acc, prf, ll, auc, prefix_col)
+
+
+def multiclass_metric_set(df: DataFrame, label_col: str, probs_col: str, pred_col: str,
+                          prefix_col: str, classes: tuple) -> DataFrame:
+    """The standard metric set for more than two classes: one-vs-one ROC AUC and
+    multiclass log loss over the class probabilities."""
+    g = [prefix_col]
+    return _metric_rows(accuracy(df, label_col, pred_col, g), weighted_prf(df, label_col, pred_col, classes, g),
+                        multiclass_log_loss(df, label_col, probs_col, classes, g),
+                        roc_auc_one_vs_one(df, label_col, probs_col, classes, g), prefix_col)
+
+
+def _metric_rows(acc: DataFrame, prf: DataFrame, ll: DataFrame, auc: DataFrame, prefix_col: str) -> DataFrame:
+    g = [prefix_col]
     wide = (acc.join(prf, g).join(ll.select(*g, "log_loss"), g)
             .join(auc.select(*g, "auc"), g))
     return wide.select(

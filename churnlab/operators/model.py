@@ -21,9 +21,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnlab.operators.encode import NULL_TOKEN, collect_vocabulary, vocabulary
-from churnlab.operators.forest import DEFAULT_FOREST, make_forest
+from churnlab.operators.forest import DEFAULT_FOREST, class_weights, make_forest
 from churnlab.operators.impute import collect_medians, exact_medians, fill_sql
-from churnlab.operators.prep import check_feature_types
+from churnlab.operators.prep import categorical_columns, check_feature_types, numeric_columns
 from churnlab.operators.split import class_counts
 
 EXAMPLE_ROWS = 5
@@ -106,16 +106,24 @@ class ChurnModel:
 
 
 def fit_churn_model(train: DataFrame, key_cols: Sequence[str], label_col: str,
-                    numeric: Sequence[str], categorical: Sequence[str],
+                    numeric: Sequence[str] | None = None, categorical: Sequence[str] | None = None,
                     forest: Mapping = DEFAULT_FOREST, fit_partitions: int | None = None,
                     lookups: Sequence[Mapping] = ()) -> ChurnModel:
-    """Fit medians, vocabularies and the forest on ``train`` only."""
+    """Fit medians, vocabularies and the forest on ``train`` only.
+
+    Columns that aren't listed are chosen by type among all but the key and the
+    label.  ``class_weight`` in ``forest`` is ``"balanced"`` or a weight per label."""
     spark = train.sparkSession
+    known = [*key_cols, label_col]
+    numeric = [c for c, _ in numeric_columns(train, known)] if numeric is None else numeric
+    categorical = [c for c, _ in categorical_columns(train, known)] if categorical is None else categorical
     check_feature_types(train, [*numeric, *categorical])
     medians = collect_medians(exact_medians(train, numeric)) if numeric else {}
     kept = [c for c in numeric if medians.get(c) is not None]
     vocab = collect_vocabulary(vocabulary(train, categorical), categorical) if categorical else {}
-    labels = _natural_sorted(class_counts(train, label_col))
+    counts = class_counts(train, label_col)
+    labels = _natural_sorted(counts)
+    weights = class_weights(forest.get("class_weight"), counts)
 
     select = ", ".join(["*"]
                        + [f"{fill_sql(c, medians[c])} AS {_q(c + '__imp')}" for c in kept]
@@ -139,9 +147,13 @@ def fit_churn_model(train: DataFrame, key_cols: Sequence[str], label_col: str,
     n = fit_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     label_idx = (F.array_position(F.array(*[F.lit(v) for v in labels]), F.col(label_col)) - 1)
     rows = (prep.transform(train)
-            .select(*key_cols, "features", label_idx.cast("double").alias("_label_idx"))
+            .withColumn("_label_idx", label_idx.cast("double"))
+            .select(*key_cols, "features", "_label_idx",
+                    F.element_at(F.array(*[F.lit(weights[v]) for v in labels]), F.col("_label_idx").cast("int") + 1)
+                    .alias("_weight"))
             .repartition(n, *key_cols).sortWithinPartitions(*key_cols))
-    forest_model = make_forest(forest).fit(rows)
+    estimator = make_forest({k: v for k, v in forest.items() if k != "class_weight"})
+    forest_model = estimator.setWeightCol("_weight").fit(rows)
 
     meta = {
         "key_cols": list(key_cols), "label_col": label_col, "labels": labels,

@@ -17,37 +17,36 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from churnlab.workspace import materialize
+
 HASH_BUCKET_BITS = 12
-MAX_CLASSES = 10_000
 
 
-def class_quotas(class_counts: Mapping, test_size: float | int) -> dict:
-    """Training rows per class: floor(n_c * n_train / n), leftover slots to the
-    largest remainders (ties to the smaller label)."""
-    n = sum(class_counts.values())
-    if isinstance(test_size, float):
-        n_test = math.ceil(test_size * n)
-    else:
-        n_test = int(test_size)
-    n_train = n - n_test
-    k = len(class_counts)
-    if any(v < 2 for v in class_counts.values()):
+def class_quotas(counts: DataFrame, label_col: str, test_size: float | int) -> DataFrame:
+    """``(label, count)`` -> ``(label, quota)``, the training rows of each class:
+    floor(n_c * n_train / n), leftover slots to the largest remainders (ties to
+    the smaller label)."""
+    n, k, smallest, missing = counts.agg(F.sum("count"), F.count("*"), F.min("count"),
+                                         F.count_if(F.col(label_col).isNull())).first()
+    if missing:
+        raise ValueError(f"label column {label_col!r} has null values")
+    if not n or smallest < 2:
         raise ValueError("every class needs at least 2 rows for a stratified split")
+    n_test = math.ceil(test_size * n) if isinstance(test_size, float) else int(test_size)
+    n_train = n - n_test
     if n_train < k or n_test < k:
         raise ValueError("each side of the split needs at least one row per class")
-    base = {c: (v * n_train) // n for c, v in class_counts.items()}
-    rem = {c: (v * n_train) % n for c, v in class_counts.items()}
-    left = n_train - sum(base.values())
-    for c in sorted(class_counts, key=lambda c: (-rem[c], c))[:left]:
-        base[c] += 1
-    return base
+    share = F.col("count").cast("decimal(20,0)") * F.lit(n_train).cast("decimal(18,0)")
+    based = counts.withColumn("base", F.floor(share / n).cast("bigint")).withColumn(
+        "rest", (share - F.col("base").cast("decimal(20,0)") * F.lit(n).cast("decimal(18,0)")).cast("decimal(38,0)"))
+    left = n_train - based.agg(F.sum("base")).first()[0]
+    order = F.row_number().over(Window.orderBy(F.desc("rest"), label_col))
+    return based.select(label_col, (F.col("base") + (order <= left).cast("bigint")).alias("quota"))
 
 
 def class_counts(df: DataFrame, label_col: str) -> dict:
-    rows = df.groupBy(label_col).count().limit(MAX_CLASSES + 1).collect()
-    if len(rows) > MAX_CLASSES:
-        raise ValueError(f"more than {MAX_CLASSES} classes in {label_col!r}")
-    counts = {r[0]: r[1] for r in rows}
+    """Rows per class on the driver, for models that keep one output per class."""
+    counts = {r[0]: r[1] for r in df.groupBy(label_col).count().collect()}
     if None in counts:
         raise ValueError(f"label column {label_col!r} has null values")
     return counts
@@ -60,25 +59,30 @@ def _row_hash(seed: int, key_cols: Sequence[str]) -> Column:
 def stratified_split(df: DataFrame, key_cols: Sequence[str], label_col: str,
                      test_size: float | int = 0.25, seed: int = 42,
                      split_col: str = "split") -> DataFrame:
-    """Add ``split`` = 'train' or 'test' with exact per-class sizes."""
-    counts = class_counts(df, label_col)
-    quotas = class_quotas(counts, test_size)
-    h = _row_hash(seed, key_cols)
-    tagged = df.withColumn("_h", h).withColumn(
+    """Add ``split`` = 'train' or 'test' with exact per-class sizes.
+
+    Rows go by a seeded hash of their key.  Counts per class and hash range
+    show in which range a class's quota is reached; only that range's rows are
+    ranked, all others follow from their hash without a shuffle."""
+    tagged = df.withColumn("_h", _row_hash(seed, key_cols)).withColumn(
         "_b", F.shiftrightunsigned(F.col("_h"), 64 - HASH_BUCKET_BITS).cast("int"))
-    per_bucket = tagged.groupBy(label_col, "_b").agg(F.count("*").alias("_n"))
+    ranges = materialize(tagged.groupBy(label_col, "_b").agg(F.count("*").alias("_n")), "split_ranges")
+    quotas = class_quotas(ranges.groupBy(label_col).agg(F.sum("_n").alias("count")), label_col, test_size)
     before = Window.partitionBy(label_col).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = per_bucket.select(label_col, "_b",
-                                F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
+    reached = ranges.withColumn("_off", F.coalesce(F.sum("_n").over(before), F.lit(0))).join(quotas, label_col)
+    reached = reached.where((F.col("_off") <= F.col("quota")) & (F.col("quota") < F.col("_off") + F.col("_n")))
+    cuts = materialize(reached.select(
+        F.col(label_col).alias("_label"), F.col("_b").alias("_cut"), (F.col("quota") - F.col("_off")).alias("_need")), "split_cuts")
+    # A class that goes to training as a whole has no cut.
+    placed = tagged.join(cuts, F.col(label_col) == F.col("_label"), "left")
+    clear = placed.where(F.col("_cut").isNull() | (F.col("_b") != F.col("_cut"))).withColumn(
+        split_col, F.when(F.col("_b") > F.col("_cut"), "test").otherwise("train"))
     # Ties on the hash fall back to the key, then to a hash of the whole row.
     tiebreak = F.xxhash64(*[F.col(c) for c in df.columns])
-    inside = Window.partitionBy(label_col, "_b").orderBy("_h", *key_cols, tiebreak)
-    quota_map = F.create_map(*[x for c, q in quotas.items() for x in (F.lit(c), F.lit(q))])
-    ranked = tagged.join(offsets, [label_col, "_b"]).withColumn(
-        "_rank", F.col("_off") + F.row_number().over(inside))
-    split = F.when(F.col("_rank") <= F.element_at(quota_map, F.col(label_col)), F.lit("train")
-                   ).otherwise(F.lit("test"))
-    return ranked.select(*df.columns, split.alias(split_col))
+    rank = F.row_number().over(Window.partitionBy(label_col).orderBy("_h", *key_cols, tiebreak))
+    ranked = placed.where(F.col("_b") == F.col("_cut")).withColumn("_rank", rank).withColumn(
+        split_col, F.when(F.col("_rank") <= F.col("_need"), "train").otherwise("test"))
+    return clear.select(*df.columns, split_col).unionByName(ranked.select(*df.columns, split_col))
 
 
 def bernoulli_sample(df: DataFrame, key_cols: Sequence[str], label_col: str,

@@ -9,7 +9,7 @@ from churnlab.operators import prep
 from churnlab.operators.feature_store import FeatureTable, read_feature_table, write_feature_table
 from churnlab.operators.split import bernoulli_sample, stratified_split
 from churnlab.sources import files
-from churnlab.sources.tables import SCHEMAS, read_table, table_path
+from churnlab.sources.tables import SCHEMAS, read_stored, read_table, table_path
 from churnlab.sources.warehouse import load_query
 from churnlab.workspace import run_folder
 
@@ -119,16 +119,19 @@ def prep_drop_missing(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def split_features_label(spark: SparkSession, data_dir: str) -> DataFrame:
-    return prep.column_roles(spark, source_query(spark, data_dir), KEY_COLS, SOURCE_LABEL)
+    stored = {"labels": read_stored(spark, data_dir, "churn_labels"),
+              "subscribers": read_stored(spark, data_dir, "subscribers")}
+    rows = load_query(spark, SOURCE_QUERY, SOURCE_COLUMNS, SOURCE_LABEL, tables=stored)
+    return prep.column_roles(spark, rows, KEY_COLS, SOURCE_LABEL)
 
 
 def select_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
-    subs = read_table(spark, data_dir, "subscribers")
+    subs = read_stored(spark, data_dir, "subscribers")
     return prep.column_list(spark, prep.numeric_columns(subs, exclude=["customer_id"]))
 
 
 def select_categorical(spark: SparkSession, data_dir: str) -> DataFrame:
-    subs = read_table(spark, data_dir, "subscribers")
+    subs = read_stored(spark, data_dir, "subscribers")
     return prep.column_list(spark, prep.categorical_columns(subs, exclude=["customer_id"]))
 
 

@@ -23,7 +23,7 @@ LOOKUP_CONFIG = TrainConfig(numeric=FT.NUMERIC_FEATURES, categorical=FT.CATEGORI
 # Snapshot scored by the batch scoring job.
 SCORING_SNAPSHOT = utc(2026, 1, 1)
 # Churn reasons, the classes of the reason model, in label order.
-REASON_CLASSES = ("competitor", "price", "relocation", "service")
+REASON_METRICS = ("train_count", "test_count", "test_accuracy_score", "test_log_loss", "test_roc_auc_score")
 
 
 def publish_and_load_feature_tables(spark: SparkSession, data_dir: str, database: str):
@@ -113,40 +113,20 @@ def train_churn_reason_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Multiclass forest for the churn reason of churned customers."""
     rows = FT.training_rows(spark, data_dir, extra_label_cols=["churn_reason"])
     rows = rows.where((F.col("churned") == 1) & F.col("churn_reason").isNotNull()).drop("churned")
-    rows = materialize(rows, "training_rows")
-    split = materialize(stratified_split(rows, FT.KEY_COLS, "churn_reason", 0.25, 42), "split")
-    train = split.where(F.col("split") == "train")
-    model = fit_churn_model(train, FT.KEY_COLS, "churn_reason", FT.NUMERIC_FEATURES,
-                            FT.CATEGORICAL_FEATURES, DEFAULT_FOREST)
-    model.save(run_folder(spark, "models"), rows)
-    classes = tuple(model.labels)
-    test = model.transform(split.where(F.col("split") == "test")).select(
-        "churn_reason", "probability", F.col("prediction_label").alias("prediction"),
-        F.lit("test_").alias("prefix"))
-    acc = M.accuracy(test, "churn_reason", "prediction", ["prefix"])
-    ll = M.multiclass_log_loss(test, "churn_reason", "probability", classes, ["prefix"])
-    auc = M.roc_auc_one_vs_one(test, "churn_reason", "probability", classes, ["prefix"])
-    counts = split.agg(F.count_if(F.col("split") == "train").alias("tr"),
-                       F.count_if(F.col("split") == "test").alias("te"))
-    wide = acc.join(ll.select("prefix", "log_loss"), "prefix").join(auc.select("prefix", "auc"), "prefix")
-    metric_rows = wide.select(F.explode(F.array(
-        F.struct(F.lit("test_accuracy_score").alias("metric"), F.col("accuracy").alias("value")),
-        F.struct(F.lit("test_log_loss").alias("metric"), F.col("log_loss").alias("value")),
-        F.struct(F.lit("test_roc_auc_score").alias("metric"), F.col("auc").alias("value")))).alias("m")
-    ).select("m.*")
-    count_rows = counts.select(F.explode(F.array(
-        F.struct(F.lit("train_count").alias("metric"), F.col("tr").cast("double").alias("value")),
-        F.struct(F.lit("test_count").alias("metric"), F.col("te").cast("double").alias("value")))).alias("m")
-    ).select("m.*")
-    return count_rows.unionByName(metric_rows)
-
-
-def score_subscribers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the saved churn model and score every subscriber labelled at the
-    scoring snapshot; scores are written to a table and read back."""
-    result = run_training(labelled_profiles(spark, data_dir), TrainConfig(),
-                          run_folder(spark, "models"))
-    model = ChurnModel.load(spark, result.model_path)
+    cfg = TrainConfig(numeric=FT.NUMERIC_FEATURES, categorical=FT.CATEGORICAL_FEATURES,
+                      key_cols=FT.KEY_COLS, label_col="churn_reason")
+    metrics = run_training(rows, cfg, run_folder(spark, "models")).metrics
+    return metrics.where(F.col("metric").isin(*REASON_METRICS))
+
+
+def score_subscribers(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
+    """Load the churn model saved at ``model_path`` and score every subscriber
+    labelled at the scoring snapshot; scores are written to a table and read
+    back.  Only without a path is a model trained first."""
+    if model_path is None:
+        model_path = run_training(labelled_profiles(spark, data_dir), TrainConfig(),
+                                  run_folder(spark, "models")).model_path
+    model = ChurnModel.load(spark, model_path)
     rows = labelled_profiles(spark, data_dir).where(
         F.col("as_of_ts") == ts_literal(SCORING_SNAPSHOT)).drop("churned")
     scored = model.transform(rows).select(

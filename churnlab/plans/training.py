@@ -90,8 +90,12 @@ def run_training(rows: DataFrame, cfg: TrainConfig, model_path: str,
     scored = materialize(scored, "scores")
     model.save(model_path, rows)
     evaluated = scored.withColumn("prefix", _prefix())
-    metric_rows = M.binary_metric_set(evaluated, cfg.label_col, "p_pos", "prediction", "prefix",
-                                      positive_value=positive, classes=tuple(model.labels))
+    if len(model.labels) > 2:
+        metric_rows = M.multiclass_metric_set(evaluated, cfg.label_col, "probability", "prediction", "prefix",
+                                              classes=tuple(model.labels))
+    else:
+        metric_rows = M.binary_metric_set(evaluated, cfg.label_col, "p_pos", "prediction", "prefix",
+                                          positive_value=positive, classes=tuple(model.labels))
     counts = split.agg(F.count_if(F.col("split") == "train").cast("double").alias("train_count"),
                        F.count_if(F.col("split") == "test").cast("double").alias("test_count"))
     count_rows = counts.select(F.explode(F.array(

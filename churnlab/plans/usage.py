@@ -29,7 +29,8 @@ def parsed_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clean_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per valid event_id, from its earliest (timestamp, partition, offset) record."""
-    return earliest_per_event(parsed_records(spark, data_dir).where(F.col("reason").isNull()))
+    parsed = parse_records(read_table(spark, data_dir, "usage_feed"))
+    return earliest_per_event(parsed.where(F.col("reason").isNull()))
 
 
 def usage_feed_parse(spark: SparkSession, data_dir: str) -> DataFrame:

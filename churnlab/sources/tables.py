@@ -61,3 +61,8 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     if name in SCHEMAS:
         reader = reader.schema(SCHEMAS[name])
     return reader.parquet(table_path(data_dir, name))
+
+
+def read_stored(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Read one stored table with the columns and types that its files have."""
+    return spark.read.parquet(table_path(data_dir, name))

@@ -22,17 +22,22 @@ def load_query(spark: SparkSession, query: str, columns: Sequence[str], label_co
     return select_columns(result, [*columns, label_col])
 
 
+def jdbc_options(url: str, query: str, properties: Mapping[str, str] | None = None,
+                 partition_column: str | None = None, lower_bound: int | None = None,
+                 upper_bound: int | None = None, num_partitions: int | None = None) -> dict[str, str]:
+    """Reader options for a query.  A partitioned read takes the query as a
+    derived table, since the source allows no ``query`` option there."""
+    options = {"url": url, **(properties or {})}
+    if not partition_column:
+        return options | {"query": query}
+    return options | {"dbtable": f"({query}) source_query", "partitionColumn": partition_column,
+                      "lowerBound": str(lower_bound), "upperBound": str(upper_bound),
+                      "numPartitions": str(num_partitions)}
+
+
 def load_jdbc_query(spark: SparkSession, url: str, query: str, columns: Sequence[str],
-                    label_col: str, properties: Mapping[str, str] | None = None,
-                    partition_column: str | None = None, lower_bound: int | None = None,
-                    upper_bound: int | None = None, num_partitions: int | None = None) -> DataFrame:
-    """The same over JDBC; a numeric ``partition_column`` splits the read into
-    ``num_partitions`` parallel range queries."""
-    reader = spark.read.format("jdbc").option("url", url).option("query", query)
-    for k, v in (properties or {}).items():
-        reader = reader.option(k, v)
-    if partition_column:
-        reader = (reader.option("partitionColumn", partition_column)
-                  .option("lowerBound", lower_bound).option("upperBound", upper_bound)
-                  .option("numPartitions", num_partitions))
+                    label_col: str, **options) -> DataFrame:
+    """The same over JDBC; with a numeric ``partition_column``, its bounds and
+    ``num_partitions`` the read runs as parallel range queries."""
+    reader = spark.read.format("jdbc").options(**jdbc_options(url, query, **options))
     return select_columns(reader.load(), [*columns, label_col])

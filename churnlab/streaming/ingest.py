@@ -4,17 +4,14 @@ Every micro-batch is handled by ``foreachBatch`` and written to folders named
 after its batch id, so a batch replayed after a failure overwrites exactly
 what its first attempt wrote: nothing is lost and nothing counts twice.
 
-* raw records -> one per (topic, partition, offset)
 * invalid records -> ``quarantine/batch_id=N`` with the first broken rule
-* valid records -> earliest delivery per event_id, minus events stored by
-  earlier batches -> ``events/batch_id=N/month=M``.  A redelivery carries the
-  same JSON, hence the same event month, so the check against stored events
-  reads only the month partitions the batch touches, not the whole table.
-* optionally, the new events' daily totals are merged into the rollup table.
-  The rollup is versioned per day (``rollup/v=N/day=D``): batch N rewrites
-  only the days it touches, from the newest earlier version of each day, so a
-  replay recomputes the same files instead of adding twice.  Readers take the
-  newest version of every day.
+* valid records -> the first delivery of each event that is new, or earlier
+  than the one stored by previous batches -> ``events/batch_id=N``
+* optionally, what these events add to the daily totals, less what the
+  deliveries they replace had added -> ``rollup/batch_id=N``
+
+Readers take each event's first delivery and sum the changes to the totals, so
+the result is the same however the topic was cut into batches.
 """
 
 from __future__ import annotations
@@ -25,11 +22,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from churnlab.functions.time import utc_day
-from churnlab.functions.usage import distinct_records, earliest_per_event, parse_records
+from churnlab.functions.usage import DELIVERY, distinct_records, earliest_per_event, first_delivery, parse_records
 from churnlab.plans.usage import daily_rollup
 
 ROLLUP_KEY = ["customer_id", "day", "kind"]
+TOTALS = ["events", "units", "charge", "roaming_events"]
+EVENT_SCHEMA = ("event_id BIGINT, timestamp TIMESTAMP, partition INT, offset BIGINT, topic STRING, customer_id BIGINT, "
+                "event_ts TIMESTAMP, kind STRING, units DOUBLE, charge DOUBLE, cell STRING, roaming BOOLEAN, "
+                "schema STRING, batch_id BIGINT")
+ROLLUP_SCHEMA = ("customer_id BIGINT, day DATE, kind STRING, events BIGINT, units DOUBLE, charge DOUBLE, "
+                 "roaming_events BIGINT, batch_id BIGINT")
+QUARANTINE_SCHEMA = ("topic STRING, partition INT, offset BIGINT, reason STRING, raw STRING, broker_ts TIMESTAMP, "
+                     "batch_id BIGINT")
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
@@ -38,6 +42,11 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
 
+def _stored(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """All batches below ``path``; no rows before the first one."""
+    return spark.read.schema(schema).parquet(path) if _exists(spark, path) else spark.createDataFrame([], schema)
+
+
 @dataclass(frozen=True)
 class IngestPaths:
     """Folders of one ingest: checkpoint, clean events, quarantine, rollup."""
@@ -69,50 +78,35 @@ class UsageIngest:
         self.paths = paths
         self.with_rollup = with_rollup
 
-    def stored_events(self, spark: SparkSession, before_batch: int, months: list) -> DataFrame | None:
-        if not months or not _exists(spark, self.paths.events):
-            return None
-        stored = spark.read.parquet(self.paths.events)
-        return stored.where((F.col("batch_id") < before_batch) & F.col("month").isin(months))
-
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        parsed = parse_records(distinct_records(batch))
-        (parsed.where(F.col("reason").isNotNull())
+        staged = f"{self.paths.root}/_staged/batch_id={batch_id}"
+        parse_records(batch).write.mode("overwrite").parquet(staged)
+        parsed = spark.read.parquet(staged)
+        (distinct_records(parsed.where(F.col("reason").isNotNull()))
          .select("topic", "partition", "offset", "reason", "raw", F.col("timestamp").alias("broker_ts"))
          .write.mode("overwrite").parquet(f"{self.paths.quarantine}/batch_id={batch_id}"))
-        new = earliest_per_event(parsed.where(F.col("reason").isNull())).withColumn(
-            "month", F.trunc(utc_day("event_ts"), "month"))
-        staged = f"{self.paths.root}/_staged/batch_id={batch_id}"
-        new.write.mode("overwrite").parquet(staged)
-        new = spark.read.parquet(staged)
-        months = [r["month"] for r in new.select("month").distinct().collect()]
-        if not months:
-            return
-        stored = self.stored_events(spark, batch_id, months)
-        if stored is not None:
-            new = new.join(stored.select("month", "event_id"), ["month", "event_id"], "left_anti")
-        target = f"{self.paths.events}/batch_id={batch_id}"
-        new.repartition("month").write.mode("overwrite").partitionBy("month").parquet(target)
+        found = first_delivery(parsed.where(F.col("reason").isNull()))
+        earlier = _stored(spark, self.paths.events, EVENT_SCHEMA).where(F.col("batch_id") < batch_id)
+        stored = first_delivery(earlier.join(found.select("event_id"), "event_id", "left_semi"))
+        stored = stored.select("event_id", F.struct(*stored.columns).alias("stored"))
+        order = lambda prefix: F.struct(*[F.col(prefix + c) for c in DELIVERY])
+        changed = found.join(stored, "event_id", "left").where(
+            F.col("stored").isNull() | (order("") < order("stored.")))
+        pairs = f"{self.paths.root}/_changed/batch_id={batch_id}"
+        changed.write.mode("overwrite").parquet(pairs)
+        changed = spark.read.parquet(pairs)
+        new = changed.drop("stored")
+        new.write.mode("overwrite").parquet(f"{self.paths.events}/batch_id={batch_id}")
         if self.with_rollup:
-            self._merge_rollup(spark, spark.read.parquet(target).drop("month"), batch_id)
-
-    def _merge_rollup(self, spark: SparkSession, new_events: DataFrame, batch_id: int) -> None:
-        delta = daily_rollup(new_events)
-        days = [r["day"] for r in delta.select("day").distinct().collect()]
-        merged = delta
-        if _exists(spark, self.paths.rollup):
-            stored = spark.read.parquet(self.paths.rollup).where(
-                (F.col("v") < batch_id) & F.col("day").isin(days))
-            newest = stored.groupBy("day").agg(F.max("v").alias("v"))
-            previous = stored.join(newest, ["day", "v"]).drop("v")
-            merged = previous.unionByName(delta)
-        merged = merged.groupBy(*ROLLUP_KEY).agg(
-            F.sum("events").alias("events"), F.sum("units").alias("units"),
-            F.sum("charge").alias("charge"), F.sum("roaming_events").alias("roaming_events"))
-        # Each batch owns rollup/v=N, so a replay overwrites exactly its own files.
-        (merged.repartition("day").write.mode("overwrite").partitionBy("day")
-         .parquet(f"{self.paths.rollup}/v={batch_id}"))
+            replaced = changed.where(F.col("stored").isNotNull()).select("stored.*")
+            less = daily_rollup(replaced).select(*ROLLUP_KEY, *[(-F.col(c)).alias(c) for c in TOTALS])
+            _add_up(daily_rollup(new).unionByName(less)).write.mode("overwrite").parquet(
+                f"{self.paths.rollup}/batch_id={batch_id}")
+
+
+def _add_up(changes: DataFrame) -> DataFrame:
+    return changes.groupBy(*ROLLUP_KEY).agg(*[F.sum(c).alias(c) for c in TOTALS])
 
 
 def start_ingest(records: DataFrame, root: str, with_rollup: bool = False,
@@ -126,17 +120,14 @@ def start_ingest(records: DataFrame, root: str, with_rollup: bool = False,
 
 
 def read_clean_events(spark: SparkSession, root: str) -> DataFrame:
-    return spark.read.parquet(IngestPaths(root).events).drop("batch_id", "month")
+    """One row per event, from its first delivery in any batch."""
+    return earliest_per_event(_stored(spark, IngestPaths(root).events, EVENT_SCHEMA))
 
 
 def read_quarantine(spark: SparkSession, root: str) -> DataFrame:
-    return (spark.read.parquet(IngestPaths(root).quarantine).drop("batch_id")
-            .dropDuplicates(["topic", "partition", "offset"]))
+    return distinct_records(_stored(spark, IngestPaths(root).quarantine, QUARANTINE_SCHEMA).drop("batch_id"))
 
 
 def read_rollup(spark: SparkSession, root: str) -> DataFrame:
-    """The newest version of every day of the rollup."""
-    rollup = spark.read.parquet(IngestPaths(root).rollup)
-    newest = rollup.groupBy("day").agg(F.max("v").alias("v"))
-    return rollup.join(newest, ["day", "v"]).select(*ROLLUP_KEY, "events", "units", "charge",
-                                                    "roaming_events")
+    """Current daily totals; days whose events all moved elsewhere are gone."""
+    return _add_up(_stored(spark, IngestPaths(root).rollup, ROLLUP_SCHEMA)).where(F.col("events") > 0)

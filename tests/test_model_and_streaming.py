@@ -4,6 +4,7 @@ restarts, on the sf0.01 tables."""
 import os
 import shutil
 
+import numpy as np
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
@@ -127,11 +128,44 @@ def test_ingest_survives_restart_and_replay(spark, sf001, tmp_path):
     assert got.count() == want.count() == got.select("event_id").distinct().count()
     assert got.select(want.columns).exceptAll(want).count() == 0
     rollup = read_rollup(spark, root)
-    assert rollup.exceptAll(daily_rollup(want)).count() == 0
-    assert daily_rollup(want).exceptAll(rollup).count() == 0
+    _same_totals(rollup, want)
     assert read_quarantine(spark, root).count() > 0
 
 
+def _same_totals(rollup, events):
+    got = {(r.customer_id, r.day, r.kind): r for r in rollup.collect()}
+    want = {(r.customer_id, r.day, r.kind): r for r in daily_rollup(events).collect()}
+    assert got.keys() == want.keys()
+    for key, r in want.items():
+        assert (got[key].events, got[key].roaming_events) == (r.events, r.roaming_events)
+        assert (got[key].units, got[key].charge) == pytest.approx((r.units, r.charge), abs=1e-6)
+
+
+def test_ingest_gives_the_same_tables_for_files_in_any_order(spark, sf0001, tmp_path):
+    """The feed in shuffled files, then one file that only repeats records."""
+    feed = pq.read_table(f"{sf0001}/usage_feed.parquet")
+    order = np.random.default_rng(3).permutation(len(feed))
+    for i, rows in enumerate([*np.array_split(order, 4), order[:50]]):
+        pq.write_table(feed.take(rows), tmp_path / f"part-{i}.parquet")
+        os.utime(tmp_path / f"part-{i}.parquet", (1e9 + i, 1e9 + i))
+    root = run_folder(spark, "ingest_test")
+    start_ingest(read_topic_files(spark, str(tmp_path), max_files_per_trigger=1), root, with_rollup=True).awaitTermination()
+    got, want = read_clean_events(spark, root), clean_events(spark, sf0001)
+    assert got.exceptAll(want).count() == 0 == want.exceptAll(got).count()
+    _same_totals(read_rollup(spark, root), want)
+
+
+def test_ingest_of_a_feed_without_valid_events_is_empty(spark, sf0001, tmp_path):
+    feed = pq.read_table(f"{sf0001}/usage_feed.parquet").slice(0, 3)
+    # made-up broken payloads
+    feed = feed.set_column(feed.schema.get_field_index("value"), "value", [[b"{", None, b"[]"]])
+    pq.write_table(feed, tmp_path / "part-0.parquet")
+    root = run_folder(spark, "ingest_test")
+    start_ingest(read_topic_files(spark, str(tmp_path)), root, with_rollup=True).awaitTermination()
+    assert read_clean_events(spark, root).count() == read_rollup(spark, root).count() == 0
+    assert read_quarantine(spark, root).count() == 3
+
+
 def test_watermark_counts_never_exceed_full_counts(spark, sf001, tmp_path):
     from churnlab.plans.usage import clean_events, hourly_counts
     from churnlab.streaming.windows import start_watermark_counts

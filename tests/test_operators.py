@@ -53,10 +53,28 @@ def test_lookup_rejects_type_mismatch_and_name_clash(spark):
         lookup(spark.createDataFrame([(1, "x")], "k BIGINT, seg STRING"), table)
 
 
-def test_class_quotas_follow_the_largest_remainder_rule():
-    assert class_quotas({"a": 5, "b": 3, "c": 2}, 0.25) == {"a": 4, "b": 2, "c": 1}
-    with pytest.raises(ValueError):
-        class_quotas({"a": 5, "b": 1}, 0.25)
+def test_class_quotas_follow_the_largest_remainder_rule(spark):
+    counts = spark.createDataFrame([("a", 5), ("b", 3), ("c", 2)], "y string, count long")
+    assert dict(map(tuple, class_quotas(counts, "y", 0.25).collect())) == {"a": 4, "b": 2, "c": 1}
+    with pytest.raises(ValueError, match="at least 2 rows"):
+        class_quotas(spark.createDataFrame([("a", 5), ("b", 1)], "y string, count long"), "y", 0.25)
+
+
+def test_split_of_twenty_thousand_classes(spark):
+    rows = spark.range(80_000).select("id", (F.col("id") % 20_000).alias("y"))
+    sides = stratified_split(rows, ["id"], "y").groupBy("y", "split").count().groupBy("split", "count").count()
+    assert {tuple(r) for r in sides.collect()} == {("train", 3, 20_000), ("test", 1, 20_000)}
+
+
+def test_one_hot_of_five_thousand_categories(spark):
+    rows = spark.range(5_000).select(F.format_string("c%04d", "id").alias("c")).unionByName(
+        spark.createDataFrame([(None,)], "c string"))
+    categories = encode.collect_vocabulary(encode.vocabulary(rows, ["c"]), ["c"])["c"]
+    assert len(categories) == 5_001 and categories[-1] is None
+    hot = rows.unionByName(spark.createDataFrame([("new",)], "c string")).select(
+        "c", encode.one_hot("c", categories).alias("v")).select(
+        "c", F.aggregate("v", F.lit(0.0), lambda a, x: a + x).alias("n"), F.array_position("v", 1.0).alias("at")).collect()
+    assert {r.c: (r.n, r.at) for r in hot} == {c: (1.0, i + 1) for i, c in enumerate(categories)} | {"new": (0.0, 0)}
 
 
 def test_stratified_split_is_exact_and_independent_of_partitioning(spark):
@@ -81,8 +99,7 @@ def test_stratified_split_is_exact_and_independent_of_partitioning(spark):
                                            ([None, None], None), ([7], 7.0)])
 def test_exact_median(spark, values, median):
     df = spark.createDataFrame([(None if v is None else float(v),) for v in values], "x DOUBLE")
-    for limit in (impute.DISTINCT_LIMIT, 0):
-        assert impute.exact_medians(df, ["x"], limit).first().median == median
+    assert impute.exact_medians(df, ["x"]).first().median == median
 
 
 def test_exact_median_matches_numpy_on_many_values(spark):
@@ -91,10 +108,9 @@ def test_exact_median_matches_numpy_on_many_values(spark):
     b = rng.normal(size=1000)
     df = spark.createDataFrame([(float(x), float(y) if i < 1000 else None)
                                 for i, (x, y) in enumerate(zip(a, np.resize(b, 2001)))], "a DOUBLE, b DOUBLE")
-    for limit in (impute.DISTINCT_LIMIT, 0):  # the aggregate path and the ranked path
-        got = {r.column_name: r.median for r in impute.exact_medians(df, ["a", "b"], limit).collect()}
-        assert got["a"] == float(np.median(a))
-        assert abs(got["b"] - float(np.median(b))) < 1e-12
+    got = {r.column_name: r.median for r in impute.exact_medians(df, ["a", "b"]).collect()}
+    assert got["a"] == float(np.median(a))
+    assert abs(got["b"] - float(np.median(b))) < 1e-12
 
 
 def test_impute_fills_with_doubles_and_rejects_infinity(spark):
