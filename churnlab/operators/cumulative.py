@@ -108,6 +108,7 @@ def window_sums(
     (key, time) points with summed weights (a partial aggregate, so a key with
     a huge history is combined map-side) and :func:`running_totals` gives the
     prefixes over fixed one-day ranges, so no key's history is sorted in one task.
+    Sums have the type that ``sum`` gives, which is wider than a decimal input.
     """
     keys = list(key_cols)
     totals = list(total_cols)
@@ -132,8 +133,9 @@ def window_sums(
     out = joined.groupBy(*keys, "_q").agg(
         *[F.sum(F.when(hi, F.col(c))).alias(c) if c in totals
           else F.sum(F.col(c) * F.col("_side")).alias(c) for c in sum_cols])
+    summed = events.agg(*[F.sum(c).alias(c) for c in sum_cols]).schema
     return out.select(*keys, F.timestamp_micros(F.col("_q")).alias(query_col),
-                      *[F.col(c).cast(events.schema[c].dataType).alias(c) for c in sum_cols])
+                      *[F.col(c).cast(summed[c].dataType).alias(c) for c in sum_cols])
 
 
 def running_extremes(

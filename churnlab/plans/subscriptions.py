@@ -132,7 +132,7 @@ def plan_feature_rows(changes: DataFrame) -> DataFrame:
     return known.select(
         "customer_id", F.col("recorded_ts").alias("feature_ts"), "s_upto.contract_type",
         "s_upto.internet_service", "s_upto.plan_code", "s_upto.monthly_charge",
-        F.size("s_upto.addons").cast("int").alias("addon_count"),
+        F.when(F.col("s_upto.addons").isNotNull(), F.size("s_upto.addons")).alias("addon_count"),
         (F.col("s_upto.change_type") == "cancel").alias("cancelled"),
         F.col("a_upto").alias("tenure_start"))
 

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from churnlab.operators import metrics as M
 from churnlab.operators.forest import DEFAULT_FOREST
 from churnlab.operators.model import ChurnModel, fit_churn_model
+from churnlab.operators.prep import drop_missing, select_columns
 from churnlab.operators.split import stratified_split
 from churnlab.sources.tables import read_table
 from churnlab.sources.warehouse import load_query
@@ -37,10 +38,16 @@ LABELLED_PROFILE_QUERY = (
 
 @dataclass(frozen=True)
 class TrainConfig:
-    """What one training run reads and how it splits and fits."""
+    """What one training run reads and how it splits and fits.
 
-    numeric: Sequence[str] = ("paperless_billing", "dependents", "birth_year")
-    categorical: Sequence[str] = ("segment", "payment_method", "has_partner", "gender", "region_code")
+    ``columns`` limits the features to some of the table's columns;
+    ``drop_missing`` leaves out rows with a missing feature or label.  Features
+    are chosen by type where ``numeric`` or ``categorical`` is ``None``."""
+
+    columns: Sequence[str] | None = None
+    drop_missing: bool = False
+    numeric: Sequence[str] | None = ("paperless_billing", "dependents", "birth_year")
+    categorical: Sequence[str] | None = ("segment", "payment_method", "has_partner", "gender", "region_code")
     key_cols: Sequence[str] = KEY_COLS
     label_col: str = LABEL_COL
     test_size: float = 0.25
@@ -73,14 +80,25 @@ def _prefix() -> F.Column:
     return F.when(F.col("split") == "train", F.lit("training_")).otherwise(F.lit("test_"))
 
 
+def prepare_rows(rows: DataFrame, cfg: TrainConfig) -> DataFrame:
+    """The rows and columns that ``cfg`` trains on."""
+    if cfg.columns is not None:
+        rows = select_columns(rows, [*cfg.key_cols, *cfg.columns, cfg.label_col])
+    return drop_missing(rows, rows.columns) if cfg.drop_missing else rows
+
+
+def _chosen(listed: Sequence[str] | None, cfg: TrainConfig) -> list[str] | None:
+    return None if listed is None else [c for c in listed if cfg.columns is None or c in cfg.columns]
+
+
 def run_training(rows: DataFrame, cfg: TrainConfig, model_path: str,
                  lookups: Sequence[Mapping] = ()) -> TrainResult:
     """Split, fit on training rows, score, evaluate and save."""
-    rows = materialize(rows, "training_rows")
+    rows = materialize(prepare_rows(rows, cfg), "training_rows")
     split = materialize(stratified_split(rows, cfg.key_cols, cfg.label_col, cfg.test_size, cfg.seed),
                         "split")
-    train = split.where(F.col("split") == "train")
-    model = fit_churn_model(train, cfg.key_cols, cfg.label_col, cfg.numeric, cfg.categorical,
+    train = split.where(F.col("split") == "train").drop("split")
+    model = fit_churn_model(train, cfg.key_cols, cfg.label_col, _chosen(cfg.numeric, cfg), _chosen(cfg.categorical, cfg),
                             cfg.forest, cfg.fit_partitions, lookups)
     positive = model.labels[-1]
     scored = (model.transform(split)

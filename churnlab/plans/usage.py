@@ -112,12 +112,14 @@ def approx_usage_quantiles(spark: SparkSession, data_dir: str, accuracy: int = 1
         F.col("q")[2].alias("p99"))
 
 
-def approx_distinct_cells(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct cells per customer (HyperLogLog++, relative error ~rsd)."""
+def approx_distinct_cells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct cells per customer.
+
+    Most customers use few cells, so one row per (customer, cell) is smaller
+    than a sketch per customer, and its count has no error."""
     events = clean_events(spark, data_dir).where(F.col("cell").isNotNull())
-    return events.groupBy("customer_id").agg(
-        F.count("*").alias("events"),
-        F.greatest(F.approx_count_distinct("cell", rsd), F.lit(1)).cast("bigint").alias("cells"))
+    per_cell = events.groupBy("customer_id", "cell").agg(F.count("*").alias("n"))
+    return per_cell.groupBy("customer_id").agg(F.sum("n").alias("events"), F.count("*").alias("cells"))
 
 
 def usage_feature_rows(events: DataFrame, days: int = ROLLING_DAYS) -> DataFrame:

@@ -233,6 +233,16 @@ def test_window_sums_match_brute_force_with_a_hot_key(spark):
         assert v == sum(int(w) for kk, tt, w in zip(keys, times, weights) if kk == k and tt <= q)
 
 
+def test_window_sums_exceed_the_width_of_a_decimal_input(spark):
+    from churnlab.operators.cumulative import window_sums
+
+    ev = spark.range(3).select(F.lit(1).alias("k"), F.timestamp_seconds("id").alias("t"),
+                               F.lit("9999999999.99").cast("decimal(12,2)").alias("w"))
+    got = window_sums(ev, ["k"], "t", ["w"], ev.select("k", "t"), "t", None)
+    assert got.schema["w"].dataType.simpleString() == "decimal(22,2)"
+    assert str(got.agg(F.max("w")).first()[0]) == "29999999999.97"
+
+
 def test_running_extremes_match_brute_force(spark):
     from churnlab.operators.cumulative import running_extremes
 
@@ -260,3 +270,34 @@ def test_approximate_medians_are_within_one_percent_of_the_middle_rank(spark):
         below, at_most = int((xs < r.median).sum()), int((xs <= r.median).sum())
         assert below <= n / 2 + 0.01 * n and at_most >= n / 2 - 0.01 * n
         assert r.present == n
+
+
+def test_missing_addons_have_no_count_with_ansi_mode_off(spark):
+    from churnlab.plans.subscriptions import plan_feature_rows
+
+    ansi = spark.conf.get("spark.sql.ansi.enabled")
+    spark.conf.set("spark.sql.ansi.enabled", "false")
+    try:
+        changes = spark.sql("""
+            SELECT id AS change_id, id AS customer_id, timestamp_seconds(id) AS effective_ts,
+                   timestamp_seconds(id) AS recorded_ts, 'activate' AS change_type, 'P' AS plan_code,
+                   'one_year' AS contract_type, 'dsl' AS internet_service, 1.0D AS monthly_charge,
+                   IF(id = 1, array('a', 'b'), NULL) AS addons
+            FROM range(1, 3)""")
+        assert {r.customer_id: r.addon_count for r in plan_feature_rows(changes).collect()} == {1: 2, 2: None}
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", ansi)
+
+
+def test_training_takes_chosen_columns_and_complete_rows(spark):
+    from churnlab.plans.training import TrainConfig, run_training
+    from churnlab.workspace import run_folder
+
+    rows = spark.range(80).select(
+        F.col("id").alias("k"), F.when(F.col("id") % 8 != 0, F.col("id") % 5).alias("a"), (F.col("id") % 3).alias("b"),
+        F.when(F.col("id") % 2 == 0, F.lit("x")).alias("c"), (F.col("id") % 2).cast("int").alias("y"))
+    cfg = TrainConfig(columns=["a", "b"], drop_missing=True, numeric=None, categorical=None, key_cols=["k"], label_col="y",
+                      forest={"n_estimators": 2, "max_depth": 2})
+    result = run_training(rows, cfg, run_folder(spark, "models"))
+    assert result.model.meta["numeric"] == ["a", "b"] and result.model.meta["categorical"] == []
+    assert result.split.count() == 70

@@ -69,8 +69,6 @@ def test_approximate_aggregates_within_bounds(spark, sf001):
             below = sum(x < v for x in xs)
             at_most = sum(x <= v for x in xs)
             assert below <= q * n + 0.01 * n and at_most >= q * n - 0.01 * n
-    cells = usage.approx_distinct_cells(spark, sf001).collect()
-    assert cells and all(r.cells >= 1 for r in cells)
 
 
 def test_rolling_usage_features_match_plain_python(spark, sf001):
@@ -92,7 +90,7 @@ def test_rolling_usage_features_match_plain_python(spark, sf001):
         assert r.sms_30d == sum(1 for e in window if e["kind"] == "sms")
 
 
-def test_distinct_cell_estimates_are_close_to_exact(spark, sf001):
+def test_distinct_cells_match_plain_python(spark, sf001):
     import json
 
     exact = collections.defaultdict(set)
@@ -104,6 +102,4 @@ def test_distinct_cell_estimates_are_close_to_exact(spark, sf001):
                 exact[f["customer_id"]].add(cell)
     got = {r.customer_id: r.cells for r in usage.approx_distinct_cells(spark, sf001).collect()}
     assert set(got) == set(exact)
-    close = sum(abs(got[c] - len(v)) <= 0.05 * len(v) + 1 for c, v in exact.items())
-    assert close >= 0.95 * len(exact)
-    assert all(got[c] >= 1 and abs(got[c] - len(v)) <= 0.15 * len(v) + 1 for c, v in exact.items())
+    assert got == {c: len(v) for c, v in exact.items()}
