@@ -5,7 +5,8 @@ list, vectors are scanned in blocks of rotated columns: after each block the
 distance so far estimates the whole distance, and a candidate whose estimate
 fails a hypothesis test against the query's bound is abandoned.  A random
 rotation makes every block of columns equally informative.  Survivors are
-scored on the original vectors.
+scored on the original vectors.  Queries that end up with too few neighbours
+are compared with every row.
 
 Inner products become distances by one more column that brings all vectors to
 the same length.  Centroids, bounds and the number of lists to visit are
@@ -159,9 +160,10 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, neighbours: int =
     """``(query_id, rank, vec_id, score)``: the nearest rows found for each query, nearest first.
 
     ``score`` is the exact inner product of the original vectors in double
-    precision.  Both tables hold ``(vec_id, embedding)`` as
-    :func:`usable_vectors` returns them; zero vectors take no part; a query
-    never finds its own id; ties go to the smaller id."""
+    precision.  Every query gets ``neighbours`` rows, or all there are if fewer.
+    Both tables hold ``(vec_id, embedding)`` as :func:`usable_vectors` returns
+    them; zero vectors take no part; a query never finds its own id; ties go to
+    the smaller id."""
     nonzero = F.exists("embedding", lambda x: x != 0)
     vectors, queries = vectors.where(nonzero), queries.where(nonzero)
     index = fit_index(vectors, neighbours, recall)
@@ -170,8 +172,19 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, neighbours: int =
         return vectors.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score double")
     lists = materialize(_listed(vectors, index, schema, False, neighbours), "vector_lists")
     visits = materialize(_listed(queries, index, f"{schema}, bound double", True, neighbours), "list_visits")
-    found = meet_in_blocks(lists, visits, scan_list(index, neighbours), "query_id long, vec_id long, score double")
-    return best_rows(found, neighbours)
+    result = "query_id long, vec_id long, score double"
+    found = best_rows(meet_in_blocks(lists, visits, scan_list(index, neighbours), result), neighbours)
+    found = materialize(found, "neighbours_found")
+    # The visited lists or the bound can leave a query short; without a bound no candidate is abandoned.
+    full = found.where(F.col("rank") == neighbours).select(F.col("query_id").alias("vec_id"))
+    everywhere = F.pmod(F.xxhash64("vec_id"), F.lit(1)).alias("part")  # one part holds all
+    short = materialize(queries.join(full, "vec_id", "left_anti").select(
+        everywhere, "vec_id", "embedding", F.lit(float("inf")).alias("bound")), "short_queries")
+    if short.isEmpty():
+        return found
+    again = meet_in_blocks(lists.select(everywhere, "vec_id", "embedding"), short, scan_list(index, neighbours), result)
+    kept = found.join(full.withColumnRenamed("vec_id", "query_id"), "query_id", "left_semi")
+    return kept.unionByName(best_rows(again, neighbours))
 
 
 def embeddings_nearest(spark: SparkSession, data_dir: str) -> DataFrame:

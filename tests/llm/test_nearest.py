@@ -33,6 +33,7 @@ def test_recall_on_the_embeddings_table(spark, monkeypatch):
     rows = usable_vectors(spark.read.parquet(f"{path}/embeddings.parquet")).collect()
     vectors = {r.vec_id: np.array(r.embedding, dtype=float) for r in rows}
     assert {r.query_id for r in got} == {i for i in vectors if i % 20 == 0}
+    assert len(got) == 20 * len({r.query_id for r in got})
     assert recall(got, vectors, 20) >= 0.9
 
 
