@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import re
 import zlib
+from collections import Counter
 from collections.abc import Iterable
 from dataclasses import dataclass
 
@@ -26,10 +27,10 @@ from churnlab.llm.tables import numbered, read_table
 from churnlab.workspace import materialize
 
 # Texts that a model is fitted on at most; scores cover every text.
-TOXIC_SAMPLE = 2500
-UNLABELLED_SAMPLE = 7500
+TOXIC_SAMPLE = 3000
+UNLABELLED_SAMPLE = 9000
 BEGINNINGS = (4, 5)
-MOST_FEATURES = 4000
+COUNTED_AT_ONCE = 1 << 19  # features that a task counts before it passes the counts on
 LEAST_EVIDENCE = 4.0  # standard errors by which a feature is over-represented in toxic text
 STEPS = 400
 PENALTY = 6e-4
@@ -115,16 +116,22 @@ def held_out(doc_id: Column) -> Column:
 def train(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     """Fit on ``labels(doc_id, toxic)`` outside the held-out fold.
 
-    Takes at most ``TOXIC_SAMPLE`` toxic and ``UNLABELLED_SAMPLE`` other texts,
-    those with the smallest id hash.  Null labels and labels without a document
-    are ignored; the class prior is the toxic share of the labelled rows."""
+    Features are chosen by their counts in all texts.  Their weights are fitted on
+    at most ``TOXIC_SAMPLE`` toxic and ``UNLABELLED_SAMPLE`` other texts, those
+    with the smallest id hash.  Null labels and labels without a document are
+    ignored; the class prior is the toxic share of the labelled rows."""
     learnt = labels.where(F.col("doc_id").isNotNull() & ~held_out(F.col("doc_id")) & F.col("toxic").isNotNull())
     learnt = learnt.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     prior = learnt.agg(F.avg(F.col("toxic").cast("double"))).first()[0] or 0.0
     order = F.xxhash64(F.lit(1), "doc_id")
-    toxic_ids = learnt.where("toxic = 1").select("doc_id").orderBy(order).limit(TOXIC_SAMPLE)
-    open_ids = docs.where(F.col("doc_id").isNotNull() & ~held_out(F.col("doc_id"))).select("doc_id").orderBy(
-        order).limit(UNLABELLED_SAMPLE)
+    all_toxic = learnt.where("toxic = 1").select("doc_id")
+    toxic_ids = all_toxic.orderBy(order).limit(TOXIC_SAMPLE)
+    open_docs = docs.where(F.col("doc_id").isNotNull() & ~held_out(F.col("doc_id")))
+    open_ids = open_docs.select("doc_id").orderBy(order).limit(UNLABELLED_SAMPLE)
+    marked = open_docs.select("doc_id", "text").join(all_toxic.withColumn("toxic", F.lit(True)), "doc_id", "left")
+    chosen = materialize(telling_features(
+        count_features(marked.select("text", F.col("toxic").isNotNull().alias("toxic"))),
+        *marked.agg(F.count("toxic"), F.count("*")).first()), "toxicity_features")
 
     @F.pandas_udf("array<long>")
     def features(texts: pd.Series) -> pd.Series:
@@ -138,8 +145,7 @@ def train(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     texts = numbered(sample(toxic_ids, True).unionByName(sample(open_ids, False)), "toxicity_sample")
     n_toxic, n_rest = texts.agg(F.count_if("toxic"), F.count_if(~F.col("toxic"))).first()
     held = texts.select("_row", "toxic", F.explode("features").alias("feature"))
-    chosen = materialize(telling_features(held, n_toxic, n_rest), "toxicity_features")
-    found = held.join(F.broadcast(chosen), "feature").toArrow()
+    found = held.join(chosen, "feature").toArrow()
     names, columns = np.unique(found["feature"].to_numpy(), return_inverse=True)
     is_toxic, own_rows = found["toxic"].to_numpy(), found["_row"].to_numpy()
     rows = np.zeros(len(own_rows), dtype=np.int64)
@@ -148,14 +154,43 @@ def train(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     return fit(rows, columns, names, n_toxic, n_rest, prior)
 
 
-def telling_features(held: DataFrame, n_toxic: int, n_rest: int) -> DataFrame:
-    """The features that are clearly more frequent in toxic texts, ``MOST_FEATURES`` at most."""
-    counts = held.groupBy("feature").agg(F.count_if("toxic").alias("t"), F.count_if(~F.col("toxic")).alias("r"))
+def count_features(texts: DataFrame) -> DataFrame:
+    """``texts(text, toxic)`` -> ``(feature, t, r)``: the number of toxic texts and of all texts that hold each feature."""
+
+    def count(frames):
+        known: dict[str, list[int]] = {}
+        toxic, every = Counter(), Counter()
+
+        def counted() -> pd.DataFrame:
+            return pd.DataFrame({"feature": list(every), "t": [toxic[f] for f in every], "r": list(every.values())}, dtype="int64")
+
+        for frame in frames:
+            for text, is_toxic in zip(frame["text"], frame["toxic"]):
+                found: set[int] = set()
+                for token in set(text.lower().split()) if text else ():
+                    own = known.get(token)
+                    if own is None:
+                        own = known[token] = features_of_token(token)
+                    found.update(own)
+                every.update(found)
+                if is_toxic:
+                    toxic.update(found)
+                if len(every) > COUNTED_AT_ONCE or len(known) > COUNTED_AT_ONCE:
+                    yield counted()
+                    for counts in (known, toxic, every):
+                        counts.clear()
+        yield counted()
+
+    counts = texts.select("text", "toxic").mapInPandas(count, "feature long, t long, r long")
+    return counts.groupBy("feature").agg(F.sum("t").alias("t"), F.sum("r").alias("r"))
+
+
+def telling_features(counts: DataFrame, n_toxic: int, n_rest: int) -> DataFrame:
+    """The features of ``counts(feature, t, r)`` that are clearly more frequent in toxic texts."""
     pooled = (F.col("t") + F.col("r") + 1) / (n_toxic + n_rest + 2)
     spread = F.sqrt(pooled * (1 - pooled) * (1 / max(1, n_toxic) + 1 / max(1, n_rest)))
     evidence = (F.col("t") / max(1, n_toxic) - F.col("r") / max(1, n_rest)) / spread
-    clear = counts.where("t >= 3").withColumn("evidence", evidence).where(F.col("evidence") >= LEAST_EVIDENCE)
-    return clear.orderBy(F.desc("evidence"), "feature").limit(MOST_FEATURES).select("feature")
+    return counts.where("t >= 3").where(evidence >= LEAST_EVIDENCE).select("feature")
 
 
 def toxicity(text: Column, model: ToxicityModel) -> Column:

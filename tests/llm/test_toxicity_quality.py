@@ -50,6 +50,18 @@ def test_toxic_documents_are_found_in_the_held_out_fold(corpus):
     assert {r.doc_id for r in kept.collect()} >= {None}
 
 
+def test_copies_of_a_long_toxic_text_do_not_hide_other_toxic_words(spark):
+    rng = random.Random(2)
+    letters = "abcdefghijklmnopqrstuvwxyz"
+    long_text = " ".join("".join(rng.choices(letters, k=9)) for _ in range(2500))  # made up, like the other texts
+    rows = [(i, long_text if i % 10 < 2 else t + " vexgrub" * (i % 10 == 2), 1.0) for i, t, _ in made_up_corpus(1200) if i % 6 > 1]
+    labels = [(i, int(i % 10 <= 2)) for i, _, _ in rows]
+    docs = spark.createDataFrame(rows, SCHEMA)
+    model = toxicity.train(docs, spark.createDataFrame(labels, "doc_id long, toxic int"))
+    dropped = {i for i, _, _ in rows} - {r.doc_id for r in toxicity.drop_toxic(docs, model).collect()}
+    assert dropped == {i for i, toxic in labels if toxic}
+
+
 def test_toxicity_without_labels_or_rows(corpus):
     docs, labels, _ = corpus
     model = toxicity.train(docs.limit(0), labels.limit(0))
