@@ -5,6 +5,9 @@ and those in menus, footers, adverts and the like are boilerplate, long blocks
 with many function words are content.  Short or unclear blocks then take the
 label of their nearest decided neighbours.  Inside an article element one
 content neighbour is enough; elsewhere both neighbours must be content.
+
+A class or id such as "related" only hints at boilerplate: an element that holds
+running text is judged like any other.
 """
 
 from __future__ import annotations
@@ -42,10 +45,22 @@ td tfoot th thead tr ul""".split())
 HIDDEN = frozenset("""button head iframe noscript object script select style svg template textarea title""".split())
 # Elements and names (class, id, role) of what surrounds an article.
 AROUND = frozenset("aside footer form header menu nav dialog".split())
-AROUND_NAMES = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|complementary|contentinfo|cookies?|consent|footer|header|"
-    r"masthead|menu|nav\w*|newsletter|notices?|popup|promo\w*|related|share|sharing|sidebar|social|sponsor\w*|subscribe|"
-    r"toolbar|widget)(?=$|[\s_-])", re.IGNORECASE)
+AROUND_ROLES = frozenset("banner complementary contentinfo menu navigation toolbar".split())
+
+
+def _names(words: str) -> re.Pattern:
+    return re.compile(rf"(?:^|[_-])(?:{words})(?=$|[_-])")
+
+
+# Text that isn't the page's own, however well it reads.  An id can come from a
+# heading ("cookies-and-sessions"), so there all its words must be of this kind.
+_FOREIGN = r"ads?|advert\w*|comments?|cookies?|consent|newsletter|notices?|popup|promo\w*|sponsor\w*|subscribe"
+FOREIGN_CLASS, FOREIGN_ID = _names(_FOREIGN), re.compile(rf"(?:(?:{_FOREIGN})(?:[_-]|$))+")
+# Hints that running text outweighs.
+HINTS = _names(r"breadcrumbs?|complementary|contentinfo|footer|header|masthead|banner|menu|nav\w*|related|share|sharing|sidebar|"
+               rf"social|toolbar|widget|{_FOREIGN}")
+# Names that tell how a page is laid out, or that head an article.
+LAYOUT = re.compile(r"(?:has|no|with|without)[_-].*|.*[_-](?:open|closed)|(?:entry|post|article|page|content|section)[_-]header")
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 # Opening the first ends an open element of the second kind.
 ENDS = {"p": {"p"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"},
@@ -58,6 +73,7 @@ class Block:
     link_chars: int
     around: bool  # lies in a menu, footer, advert, ...
     article: int  # number of the article element it lies in, 0 for none
+    hinted: int = 0  # number of the innermost element around it whose name hints at boilerplate, 0 for none
 
 
 class _BlockReader(HTMLParser):
@@ -66,19 +82,19 @@ class _BlockReader(HTMLParser):
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.blocks: list[Block] = []
-        self.open: list[tuple[str, bool, bool, int]] = []  # tag, hidden, around, article
+        self.open: list[tuple[str, bool, bool, int, int]] = []  # tag, hidden, around, article, hinted
         self.articles = 0
+        self.hints = [0]  # by number of a hinted element: the next one around it
         self.pieces: list[str] = []
         self.link_chars = 0
 
-    def _state(self) -> tuple[str, bool, bool, int]:
-        return self.open[-1] if self.open else ("", False, False, 0)
+    def _state(self) -> tuple[str, bool, bool, int, int]:
+        return self.open[-1] if self.open else ("", False, False, 0, 0)
 
     def end_block(self) -> None:
         text = " ".join("".join(self.pieces).split())
         if text:
-            _, _, around, article = self._state()
-            self.blocks.append(Block(text, self.link_chars, around, article))
+            self.blocks.append(Block(text, self.link_chars, *self._state()[2:]))
         self.pieces, self.link_chars = [], 0
 
     def handle_starttag(self, tag, attrs):
@@ -93,18 +109,23 @@ class _BlockReader(HTMLParser):
                 self.open.pop()
         if tag in VOID:
             return
-        _, hidden, around, article = self._state()
+        _, hidden, around, article, hinted = self._state()
         if tag in ("article", "main"):
             # An article is content even if something before it was left open.
             if not article:
                 self.articles += 1
-                hidden, around, article = False, False, self.articles
+                hidden, around, article, hinted = False, False, self.articles, 0
         elif tag in AROUND and not (tag == "header" and article):
             around = True
-        elif not around:
-            names = " ".join(v for k, v in attrs if v and k in ("class", "id", "role"))
-            around = tag not in ("html", "body") and bool(names and AROUND_NAMES.search(names))
-        self.open.append((tag, hidden or tag in HIDDEN, around, article))
+        elif not around and tag not in ("html", "body", "header"):
+            values = {k: v.lower() for k, v in attrs if v and k in ("class", "id", "role")}
+            classes, ids = ([n for n in values.get(k, "").split() if not LAYOUT.fullmatch(n)] for k in ("class", "id"))
+            around = (values.get("role") in AROUND_ROLES or any(map(FOREIGN_CLASS.search, classes))
+                      or any(map(FOREIGN_ID.fullmatch, ids)))
+            if not around and any(map(HINTS.search, classes + ids)):
+                self.hints.append(hinted)
+                hinted = len(self.hints) - 1
+        self.open.append((tag, hidden or tag in HIDDEN, around, article, hinted))
 
     def handle_endtag(self, tag):
         if tag in BLOCKS:
@@ -125,9 +146,26 @@ def blocks_of(html: str) -> list[Block]:
     reader.feed(html)
     reader.close()
     reader.end_block()
+    weigh_hints(reader.blocks, reader.hints)
     return reader.blocks
 
 
+def weigh_hints(blocks: list[Block], hints: list[int]) -> None:
+    """Mark the blocks of hinted elements without running text as boilerplate.
+
+    On a page with an article, running text outside it doesn't outweigh a hint."""
+    has_article = any(b.article for b in blocks)
+    cleared = {0}
+    for block in blocks:
+        number = block.hinted
+        if number not in cleared and (block.article or not has_article) and decide(block):
+            while number not in cleared:
+                cleared.add(number)
+                number = hints[number]
+    for block in blocks:
+        block.around = block.around or block.hinted not in cleared
+
+
 def decide(block: Block) -> bool | None:
     """First pass: content, boilerplate, or ``None`` for not clear."""
     if block.around or block.link_chars > BOILERPLATE_LINKS * len(block.text):

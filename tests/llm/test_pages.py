@@ -22,6 +22,15 @@ def test_pages_without_an_article_element():
     assert main_text(page).split("\n\n") == [LONG, "Short", LONG]
 
 
+def test_names_do_not_outweigh_running_text():
+    page = f"""<body><article><header class="entry-header"><h1>Headline</h1></header><p>{LONG}</p>
+    <div class="share">Tell a friend</div><section id="related-work"><h2>Related work</h2><p>{LONG}</p></section></article>
+    <div class="sidebar"><p>{LONG}</p></div></body>"""
+    assert main_text(page).split("\n\n") == ["Headline", LONG, "Related work", LONG]
+    page = f'<div class="content has-sidebar"><p>{LONG}</p><div class="social">Follow</div><p>{LONG}</p></div>'
+    assert main_text(page).split("\n\n") == [LONG, LONG]
+
+
 def test_unclosed_surroundings_do_not_swallow_the_article():
     assert main_text(f"<nav><ul><li>Menu<article><p>{LONG}</article>") == LONG
 
