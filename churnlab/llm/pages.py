@@ -4,7 +4,9 @@ The first pass decides blocks from what they are made of: link-dense blocks
 and those in menus, footers, adverts and the like are boilerplate, long blocks
 with many function words are content.  Short or unclear blocks then take the
 label of their nearest decided neighbours.  Inside an article element one
-content neighbour is enough; elsewhere both neighbours must be content.
+content neighbour is enough, and so it is for long blocks; other short blocks need
+two.  On a page without any long block in a known language, function words can't
+tell, and long blocks with few links are content.
 
 A class or id such as "related" only hints at boilerplate: an element that holds
 running text is judged like any other.
@@ -26,6 +28,9 @@ LONG_BLOCK = 70  # characters from which a block's words decide
 CONTENT_STOPWORDS = 0.30
 BOILERPLATE_LINKS = 0.4
 
+# Characters of scripts that write a word in one or two of them; each counts as three.
+DENSE = re.compile(r"[\u3040-\u30ff\u3400-\u9fff\uac00-\ud7af]")
+
 # Frequent function words of English, French, German and Spanish.
 STOPWORDS = frozenset("""
 a an and are as at be but by for from had has have he her his i in is it its not of on or she that the their they this
@@ -155,10 +160,11 @@ def weigh_hints(blocks: list[Block], hints: list[int]) -> None:
 
     On a page with an article, running text outside it doesn't outweigh a hint."""
     has_article = any(b.article for b in blocks)
+    first = first_pass(blocks)
     cleared = {0}
-    for block in blocks:
+    for block, content in zip(blocks, first):
         number = block.hinted
-        if number not in cleared and (block.article or not has_article) and decide(block):
+        if content and (block.article or not has_article):
             while number not in cleared:
                 cleared.add(number)
                 number = hints[number]
@@ -166,17 +172,31 @@ def weigh_hints(blocks: list[Block], hints: list[int]) -> None:
         block.around = block.around or block.hinted not in cleared
 
 
+def is_long(block: Block) -> bool:
+    return len(block.text) >= LONG_BLOCK or len(block.text) + 2 * len(DENSE.findall(block.text)) >= LONG_BLOCK
+
+
 def decide(block: Block) -> bool | None:
     """First pass: content, boilerplate, or ``None`` for not clear."""
     if block.around or block.link_chars > BOILERPLATE_LINKS * len(block.text):
         return False
-    if len(block.text) < LONG_BLOCK:
+    if not is_long(block):
         return None
     words = re.findall(r"\w+", block.text.lower())
     share = sum(w in STOPWORDS for w in words) / max(1, len(words))
-    if share >= CONTENT_STOPWORDS:
-        return True
-    return None if block.article else False
+    return True if share >= CONTENT_STOPWORDS else None
+
+
+def first_pass(blocks: list[Block]) -> list[bool | None]:
+    """:func:`decide` for all blocks of a page; without any content, its undecided long blocks are content.
+
+    Where an article holds such blocks, only those count."""
+    labels = [decide(b) for b in blocks]
+    if True not in labels:
+        unclear = [i for i, b in enumerate(blocks) if labels[i] is None and is_long(b)]
+        for i in [i for i in unclear if blocks[i].article] or unclear:
+            labels[i] = True
+    return labels
 
 
 def inherit(blocks: list[Block], labels: list[bool | None]) -> list[bool]:
@@ -199,6 +219,8 @@ def inherit(blocks: list[Block], labels: list[bool | None]) -> list[bool]:
             result.append(labels[i])
         elif block.article:
             result.append(any(around) or len(around) < 2)
+        elif is_long(block):
+            result.append(any(around))
         else:
             result.append(len(around) == 2 and all(around))
     return result
@@ -207,7 +229,7 @@ def inherit(blocks: list[Block], labels: list[bool | None]) -> list[bool]:
 def main_text(html: str | None) -> str:
     """A page's content blocks in page order, joined by an empty line; empty if there are none."""
     blocks = blocks_of(html) if html else []
-    kept = inherit(blocks, [decide(b) for b in blocks])
+    kept = inherit(blocks, first_pass(blocks))
     return "\n\n".join(b.text for b, keep in zip(blocks, kept) if keep)
 
 

@@ -31,6 +31,16 @@ def test_names_do_not_outweigh_running_text():
     assert main_text(page).split("\n\n") == [LONG, LONG]
 
 
+def test_other_languages_and_technical_paragraphs():
+    polish = "Statek stał przez całą noc w porcie, a załoga poszła do miasta zobaczyć, co dzieje się na jarmarku."
+    chinese = "那艘船整夜停在港口里，船员们都到城里去看集市上有什么热闹，直到天亮才回来。"
+    links = '<ul><li><a href="/">Home</a></li></ul>'
+    for text in (polish, chinese):
+        assert main_text(f'{links}<div class="widget"><p>{text}</p><p>{text}</p></div>{links}') == f"{text}\n\n{text}"
+    terms = "Parameters: width=640, height=480, depth=24, codec=raw, channels=3, stride=1920, alignment=16, endian=little."
+    assert main_text(f"{links}<p>{terms}</p><p>{LONG}</p><p>{terms}</p>{links}") == f"{terms}\n\n{LONG}\n\n{terms}"
+
+
 def test_unclosed_surroundings_do_not_swallow_the_article():
     assert main_text(f"<nav><ul><li>Menu<article><p>{LONG}</article>") == LONG
 
