@@ -121,7 +121,7 @@ def kth_largest(values: DataFrame, column: str, k: int) -> float:
 
 
 def weigh(docs: DataFrame, target_ids: DataFrame) -> DataFrame:
-    """``docs`` with ``_log_weight`` and ``_is_target``, written once.
+    """``docs`` with ``_log_weight``.
 
     ``target_ids(doc_id)`` names the good documents; at most ``TARGET_SAMPLE``
     of them, those with the smallest id hash, make the target model.  Null and
@@ -138,7 +138,7 @@ def weigh(docs: DataFrame, target_ids: DataFrame) -> DataFrame:
     def log_weight(texts: pd.Series) -> pd.Series:
         return pd.Series(model.log_weights(texts))
 
-    return marked.withColumn("_log_weight", log_weight("text"))
+    return marked.drop("_is_target").withColumn("_log_weight", log_weight("text"))
 
 
 def with_draws(weighed: DataFrame, seed: int = SEED) -> DataFrame:
@@ -147,13 +147,13 @@ def with_draws(weighed: DataFrame, seed: int = SEED) -> DataFrame:
     return weighed.withColumn("_draw", F.col("_log_weight") - F.log(-F.log(uniform)))
 
 
-def draw_bound(drawn: DataFrame, k: int | None = None) -> float:
+def draw_bound(drawn: DataFrame, target_ids: DataFrame, k: int | None = None) -> float:
     """The smallest ``_draw`` among the ``k`` largest.
 
     Without ``k``, as many are drawn as there are documents whose weight is in
-    the range of the target documents' weights."""
+    the range of the weights of all target documents, also those the model never counted."""
     if k is None:
-        cut = drawn.where("_is_target").approxQuantile("_log_weight", [LOST_SHARE], LOST_SHARE / 4)
+        cut = drawn.join(target_ids.select("doc_id"), "doc_id", "left_semi").approxQuantile("_log_weight", [LOST_SHARE], LOST_SHARE / 4)
         k = drawn.where(F.col("_log_weight") >= (cut[0] if cut else 0.0) - SLACK).count()
     return kth_largest(drawn, "_draw", k) if 0 < k <= drawn.count() else float("-inf") if k else float("inf")
 
@@ -161,7 +161,7 @@ def draw_bound(drawn: DataFrame, k: int | None = None) -> float:
 def resample(docs: DataFrame, target_ids: DataFrame, k: int | None = None) -> DataFrame:
     """The drawn rows of ``docs``, columns unchanged.  Rows that tie with the last one drawn stay too."""
     drawn = numbered(with_draws(weigh(docs, target_ids)), "quality_draws")
-    bound = draw_bound(drawn.select("_log_weight", "_is_target", "_draw"), k)
+    bound = draw_bound(drawn.select("doc_id", "_log_weight", "_draw"), target_ids, k)
     return drawn.where(F.col("_draw") >= bound).select(*docs.columns)
 
 
@@ -173,7 +173,7 @@ def good_documents(labels: DataFrame) -> DataFrame:
 def corpus_selection(spark: SparkSession, data_dir: str) -> DataFrame:
     """The documents drawn by importance resampling, with log weight and noisy draw."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
-    drawn = with_draws(weigh(docs, good_documents(read_table(spark, data_dir, "labels"))))
-    drawn = materialize(drawn.select("doc_id", "_log_weight", "_is_target", "_draw"), "quality_draws")
-    kept = drawn.where(F.col("_draw") >= draw_bound(drawn))
+    good = good_documents(read_table(spark, data_dir, "labels"))
+    drawn = materialize(with_draws(weigh(docs, good)).select("doc_id", "_log_weight", "_draw"), "quality_draws")
+    kept = drawn.where(F.col("_draw") >= draw_bound(drawn, good))
     return kept.select("doc_id", F.col("_log_weight").alias("log_weight"), F.col("_draw").alias("draw"))

@@ -78,6 +78,14 @@ def test_junk_is_not_drawn_and_clean_documents_are(corpus):
     assert not [i for i in ids if i is not None and kinds[i] == 1]
 
 
+def test_good_documents_outside_the_fit_count_for_the_number_drawn(spark, monkeypatch):
+    monkeypatch.setattr(quality, "TARGET_SAMPLE", 4)
+    # Made-up texts: every good document has words of its own, so those outside the fit weigh less.
+    rows = [(i, " ".join(f"w{i}x{j}" for j in range(60)), 1.0) for i in range(200)]
+    docs = spark.createDataFrame(rows, SCHEMA)
+    assert quality.resample(docs, docs.select("doc_id")).count() == 200
+
+
 def test_a_given_number_is_drawn(corpus):
     docs, labels, _ = corpus
     assert quality.resample(docs.where("doc_id is not null"), quality.good_documents(labels), k=100).count() == 100
