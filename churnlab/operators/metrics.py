@@ -76,16 +76,29 @@ def roc_auc(df: DataFrame, label_col: str, score_col: str,
 def roc_auc_binned(df: DataFrame, label_col: str, score_col: str,
                    group_cols: Sequence[str] = (), bins: int = 10_000,
                    positive_value=1) -> DataFrame:
-    """Approximate ROC AUC from scores grouped into ``bins`` equal bins of [0, 1].
+    """Approximate ROC AUC from scores cut into ``bins`` ranges at each group's approximate quantiles.
 
-    Scores in one bin count as ties.  One aggregation plus a window over at
-    most ``bins`` rows per group; the error is bounded by the share of
-    positive/negative pairs that fall into the same bin.
+    Scores in one range count as ties; a score that is itself a cut point has a
+    range of its own, so a frequent score isn't mixed with its neighbours.  One
+    aggregation plus a window over at most ``2 * bins`` rows per group; the
+    error is about one in ``bins``, however the scores are distributed.
     """
     g = list(group_cols)
-    b = F.least(F.greatest(F.floor(F.col(score_col) * bins), F.lit(0)), F.lit(bins - 1))
-    binned = (df.select(*g, b.cast("double").alias("_s"),
-                        (F.col(label_col) == F.lit(positive_value)).alias("_p"))
+    rows = df.select(*g, F.col(score_col).cast("double").alias("_score"),
+                     (F.col(label_col) == F.lit(positive_value)).alias("_p"))
+    shares = F.expr(f"array({', '.join(f'{i / bins!r}D' for i in range(1, max(2, bins)))})")
+    cuts = rows.groupBy(*g).agg(F.percentile_approx("_score", shares, 4 * bins).alias("_cuts"))
+    cuts = cuts.select(*[F.col(c).alias(f"_cut_{c}") for c in g], "_cuts")
+    same = F.lit(True)
+    for c in g:
+        same = same & F.col(c).eqNullSafe(F.col(f"_cut_{c}"))
+    # Binary search for the number of cut points at or below the score.
+    steps = F.array(*[F.lit(1 << i) for i in reversed(range(bins.bit_length()))])
+    below = F.aggregate(steps, F.lit(0), lambda n, step: F.when(
+        F.get("_cuts", n + step - 1) <= F.col("_score"), n + step).otherwise(n))
+    placed = rows.join(cuts, same).withColumn("_n", below)
+    on_cut = F.coalesce(F.get("_cuts", F.col("_n") - 1) == F.col("_score"), F.lit(False))
+    binned = (placed.select(*g, (2 * F.col("_n") - on_cut.cast("int")).alias("_s"), "_p")
               .groupBy(*g, "_s")
               .agg(F.count_if(F.col("_p")).alias("_pos"), F.count_if(~F.col("_p")).alias("_neg")))
     w = Window.partitionBy(*g).orderBy("_s").rowsBetween(Window.unboundedPreceding, -1)

@@ -145,6 +145,12 @@ def test_hand_computed_auc_accuracy_and_log_loss(spark):
     assert M.roc_auc_binned(df, "y", "s").first().auc == pytest.approx(41 / 48, abs=0.01)
 
 
+def test_binned_auc_of_bunched_scores(spark):
+    rows = [(i % 2, (i + 300 * (i % 2)) * 1e-8) for i in range(1000)]
+    df = spark.createDataFrame(rows, "y int, s double")
+    assert M.roc_auc_binned(df, "y", "s").first().auc == pytest.approx(M.roc_auc(df, "y", "s").first().auc, abs=0.01)
+
+
 def test_auc_edge_cases(spark):
     ties = spark.createDataFrame([(1, 0.5), (0, 0.5), (1, 0.5)], "y INT, s DOUBLE")
     assert M.roc_auc(ties, "y", "s").first().auc == 0.5
