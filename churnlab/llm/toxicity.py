@@ -30,6 +30,7 @@ from churnlab.workspace import materialize
 TOXIC_SAMPLE = 3000
 UNLABELLED_SAMPLE = 9000
 BEGINNINGS = (4, 5)
+ID_MARKS = 1 << 20
 COUNTED_AT_ONCE = 1 << 19  # features that a task counts before it passes the counts on
 LEAST_EVIDENCE = 4.0  # standard errors by which a feature is over-represented in toxic text
 STEPS = 400
@@ -124,25 +125,23 @@ def train(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     learnt = learnt.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     prior = learnt.agg(F.avg(F.col("toxic").cast("double"))).first()[0] or 0.0
     order = F.xxhash64(F.lit(1), "doc_id")
-    all_toxic = learnt.where("toxic = 1").select("doc_id")
-    toxic_ids = all_toxic.orderBy(order).limit(TOXIC_SAMPLE)
-    open_docs = docs.where(F.col("doc_id").isNotNull() & ~held_out(F.col("doc_id")))
+    open_docs = docs.where(F.col("doc_id").isNotNull() & ~held_out(F.col("doc_id"))).select("doc_id", "text")
+    toxic_docs = materialize(rows_of(open_docs, learnt.where("toxic = 1").select("doc_id")), "toxic_texts")
+    toxic_ids = toxic_docs.select("doc_id").distinct().orderBy(order).limit(TOXIC_SAMPLE)
     open_ids = open_docs.select("doc_id").orderBy(order).limit(UNLABELLED_SAMPLE)
-    marked = open_docs.select("doc_id", "text").join(all_toxic.withColumn("toxic", F.lit(True)), "doc_id", "left")
     chosen = materialize(telling_features(
-        count_features(marked.select("text", F.col("toxic").isNotNull().alias("toxic"))),
-        *marked.agg(F.count("toxic"), F.count("*")).first()), "toxicity_features")
+        count_features(toxic_docs), count_features(open_docs), toxic_docs.count(), open_docs.count()), "toxicity_features")
 
     @F.pandas_udf("array<long>")
     def features(texts: pd.Series) -> pd.Series:
         return pd.Series([features_of(t) for t in texts])
 
-    def sample(ids: DataFrame, toxic: bool) -> DataFrame:
+    def sample(rows: DataFrame, ids: DataFrame, toxic: bool) -> DataFrame:
         # Both samples have a fixed size, so the documents needn't be shuffled.
-        texts = docs.select("doc_id", "text").join(F.broadcast(ids.distinct()), "doc_id")
+        texts = rows.join(F.broadcast(ids.distinct()), "doc_id")
         return texts.select(F.lit(toxic).alias("toxic"), features("text").alias("features"))
 
-    texts = numbered(sample(toxic_ids, True).unionByName(sample(open_ids, False)), "toxicity_sample")
+    texts = numbered(sample(toxic_docs, toxic_ids, True).unionByName(sample(open_docs, open_ids, False)), "toxicity_sample")
     n_toxic, n_rest = texts.agg(F.count_if("toxic"), F.count_if(~F.col("toxic"))).first()
     held = texts.select("_row", "toxic", F.explode("features").alias("feature"))
     found = held.join(chosen, "feature").toArrow()
@@ -154,43 +153,53 @@ def train(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     return fit(rows, columns, names, n_toxic, n_rest, prior)
 
 
+def rows_of(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """The rows of ``docs`` whose ``doc_id`` is among ``ids``, without moving the texts of all others.
+
+    At most ``ID_MARKS`` marks, hashes of the ids, go to every task and leave out most
+    documents; those left meet the ids themselves."""
+    ids = materialize(ids, "wanted_ids")
+    mark = F.pmod(F.xxhash64("doc_id"), F.lit(ID_MARKS))
+    marks = ids.select(mark.alias("_mark")).distinct()
+    return docs.join(F.broadcast(marks), mark == F.col("_mark"), "left_semi").join(ids, "doc_id", "left_semi")
+
+
 def count_features(texts: DataFrame) -> DataFrame:
-    """``texts(text, toxic)`` -> ``(feature, t, r)``: the number of toxic texts and of all texts that hold each feature."""
+    """``texts(text, ...)`` -> ``(feature, n)``: the number of texts that hold each feature."""
 
     def count(frames):
         known: dict[str, list[int]] = {}
-        toxic, every = Counter(), Counter()
+        counts: Counter = Counter()
 
         def counted() -> pd.DataFrame:
-            return pd.DataFrame({"feature": list(every), "t": [toxic[f] for f in every], "r": list(every.values())}, dtype="int64")
+            return pd.DataFrame({"feature": list(counts), "n": list(counts.values())}, dtype="int64")
 
         for frame in frames:
-            for text, is_toxic in zip(frame["text"], frame["toxic"]):
+            for text in frame["text"]:
                 found: set[int] = set()
                 for token in set(text.lower().split()) if text else ():
                     own = known.get(token)
                     if own is None:
                         own = known[token] = features_of_token(token)
                     found.update(own)
-                every.update(found)
-                if is_toxic:
-                    toxic.update(found)
-                if len(every) > COUNTED_AT_ONCE or len(known) > COUNTED_AT_ONCE:
+                counts.update(found)
+                if len(counts) > COUNTED_AT_ONCE or len(known) > COUNTED_AT_ONCE:
                     yield counted()
-                    for counts in (known, toxic, every):
-                        counts.clear()
+                    counts.clear()
+                    known.clear()
         yield counted()
 
-    counts = texts.select("text", "toxic").mapInPandas(count, "feature long, t long, r long")
-    return counts.groupBy("feature").agg(F.sum("t").alias("t"), F.sum("r").alias("r"))
+    counts = texts.select("text").mapInPandas(count, "feature long, n long")
+    return counts.groupBy("feature").agg(F.sum("n").alias("n"))
 
 
-def telling_features(counts: DataFrame, n_toxic: int, n_rest: int) -> DataFrame:
-    """The features of ``counts(feature, t, r)`` that are clearly more frequent in toxic texts."""
-    pooled = (F.col("t") + F.col("r") + 1) / (n_toxic + n_rest + 2)
+def telling_features(toxic: DataFrame, every: DataFrame, n_toxic: int, n_rest: int) -> DataFrame:
+    """The features that are clearly more frequent in toxic texts, from ``(feature, n)`` counts of toxic and of all texts."""
+    toxic = materialize(toxic.where("n >= 3").withColumnRenamed("n", "t"), "toxic_counts")
+    pooled = (F.col("t") + F.col("n") + 1) / (n_toxic + n_rest + 2)
     spread = F.sqrt(pooled * (1 - pooled) * (1 / max(1, n_toxic) + 1 / max(1, n_rest)))
-    evidence = (F.col("t") / max(1, n_toxic) - F.col("r") / max(1, n_rest)) / spread
-    return counts.where("t >= 3").where(evidence >= LEAST_EVIDENCE).select("feature")
+    evidence = (F.col("t") / max(1, n_toxic) - F.col("n") / max(1, n_rest)) / spread
+    return toxic.join(every, "feature").where(evidence >= LEAST_EVIDENCE).select("feature")
 
 
 def toxicity(text: Column, model: ToxicityModel) -> Column:
