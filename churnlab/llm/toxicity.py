@@ -129,8 +129,9 @@ def train(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     toxic_docs = materialize(rows_of(open_docs, learnt.where("toxic = 1").select("doc_id")), "toxic_texts")
     toxic_ids = toxic_docs.select("doc_id").distinct().orderBy(order).limit(TOXIC_SAMPLE)
     open_ids = open_docs.select("doc_id").orderBy(order).limit(UNLABELLED_SAMPLE)
+    toxic_counts = materialize(count_features(toxic_docs).where("n >= 3"), "toxic_counts")
     chosen = materialize(telling_features(
-        count_features(toxic_docs), count_features(open_docs), toxic_docs.count(), open_docs.count()), "toxicity_features")
+        toxic_counts, count_features(open_docs, toxic_counts), toxic_docs.count(), open_docs.count()), "toxicity_features")
 
     @F.pandas_udf("array<long>")
     def features(texts: pd.Series) -> pd.Series:
@@ -164,8 +165,8 @@ def rows_of(docs: DataFrame, ids: DataFrame) -> DataFrame:
     return docs.join(F.broadcast(marks), mark == F.col("_mark"), "left_semi").join(ids, "doc_id", "left_semi")
 
 
-def count_features(texts: DataFrame) -> DataFrame:
-    """``texts(text, ...)`` -> ``(feature, n)``: the number of texts that hold each feature."""
+def count_features(texts: DataFrame, among: DataFrame | None = None) -> DataFrame:
+    """``texts(text, ...)`` -> ``(feature, n)``: the number of texts that hold each feature, or each one ``among(feature)``."""
 
     def count(frames):
         known: dict[str, list[int]] = {}
@@ -190,12 +191,14 @@ def count_features(texts: DataFrame) -> DataFrame:
         yield counted()
 
     counts = texts.select("text").mapInPandas(count, "feature long, n long")
+    if among is not None:  # before the counts are shuffled
+        counts = counts.join(among, "feature", "left_semi")
     return counts.groupBy("feature").agg(F.sum("n").alias("n"))
 
 
 def telling_features(toxic: DataFrame, every: DataFrame, n_toxic: int, n_rest: int) -> DataFrame:
     """The features that are clearly more frequent in toxic texts, from ``(feature, n)`` counts of toxic and of all texts."""
-    toxic = materialize(toxic.where("n >= 3").withColumnRenamed("n", "t"), "toxic_counts")
+    toxic = toxic.withColumnRenamed("n", "t")
     pooled = (F.col("t") + F.col("n") + 1) / (n_toxic + n_rest + 2)
     spread = F.sqrt(pooled * (1 - pooled) * (1 / max(1, n_toxic) + 1 / max(1, n_rest)))
     evidence = (F.col("t") / max(1, n_toxic) - F.col("n") / max(1, n_rest)) / spread
