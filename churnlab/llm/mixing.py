@@ -12,6 +12,7 @@ solved by trying every outcome.
 
 from __future__ import annotations
 
+import math
 import random
 from collections.abc import Sequence
 
@@ -19,7 +20,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from churnlab.llm.tables import numbered, read_table
+from churnlab.llm.tables import numbered, packed, read_table, taken_rows
 from churnlab.workspace import materialize
 
 WEIGHTS = (5.0, 2.0, 1.0)
@@ -159,12 +160,12 @@ def mixture(docs: DataFrame, weights: Sequence[float] = WEIGHTS, total_share: fl
         "_row", "doc_id", "source", "size", "source_size", "target", "repeats")
 
 
-def mix_sources(docs: DataFrame, **options) -> DataFrame:
+def mix_sources(docs: DataFrame, weights: Sequence[float] = WEIGHTS, total_share: float = TOTAL_SHARE,
+                most_repeats: float = MOST_REPEATS, seed: int = SEED) -> DataFrame:
     """``docs`` with each row as often as the mixture takes it, columns unchanged."""
-    rows = numbered(docs, "mixing_documents")
-    taken = mixture(rows, **options).where("repeats > 0").select("_row", "repeats")
-    repeated = rows.join(taken, "_row").withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("repeats"))))
-    return repeated.select(*docs.columns)
+    rows = numbered(packed(docs), "mixing_documents")
+    taken = mixture(rows.select("_row", "doc.doc_id", "doc.text", "doc.source"), weights, total_share, most_repeats, seed)
+    return taken_rows(rows, taken.where("repeats > 0"), math.ceil(most_repeats)).select("doc.*")
 
 
 def corpus_mixture(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,14 +9,18 @@ two.  On a page without any long block in a known language, function words can't
 tell, and long blocks with few links are content.
 
 A class or id such as "related" only hints at boilerplate: an element that holds
-running text is judged like any other.
+running text is judged like any other.  Sidebars, footers, menus and reader comments
+are never the page's own text, also where they hold articles, unless their element was
+left open.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
 from dataclasses import dataclass
 from html.parser import HTMLParser
+from typing import NamedTuple
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -50,6 +54,7 @@ td tfoot th thead tr ul""".split())
 HIDDEN = frozenset("""button head iframe noscript object script select style svg template textarea title""".split())
 # Elements and names (class, id, role) of what surrounds an article.
 AROUND = frozenset("aside footer form header menu nav dialog".split())
+FRAME_TAGS = frozenset("aside footer menu nav dialog".split())
 AROUND_ROLES = frozenset("banner complementary contentinfo menu navigation toolbar".split())
 
 
@@ -59,8 +64,15 @@ def _names(words: str) -> re.Pattern:
 
 # Text that isn't the page's own, however well it reads.  An id can come from a
 # heading ("cookies-and-sessions"), so there all its words must be of this kind.
-_FOREIGN = r"ads?|advert\w*|comments?|cookies?|consent|newsletter|notices?|popup|promo\w*|sponsor\w*|subscribe"
+_COMMENTS = r"comments?|comment-?(?:list|section|area|thread|form|body|text)s?"
+_FOREIGN = rf"ads?|advert\w*|{_COMMENTS}|cookies?|consent|newsletter|notices?|popup|promo\w*|sponsor\w*|subscribe"
 FOREIGN_CLASS, FOREIGN_ID = _names(_FOREIGN), re.compile(rf"(?:(?:{_FOREIGN})(?:[_-]|$))+")
+# Parts of a page's frame, named as such, perhaps with their place.
+_PLACE = r"(?:site|global|main|top|bottom|left|right|primary|secondary|blog)"
+_FRAME = r"side-?bar|footer|masthead|nav|navbar|navigation|menu|breadcrumbs?|toolbar"
+FRAME = re.compile(rf"(?:{_PLACE}[_-])*(?:{_FRAME})(?:[_-]{_PLACE})*")
+PAGE_HEADER = re.compile(rf"(?:{_PLACE}[_-])*header")
+COMMENTS = re.compile(_COMMENTS)
 # Hints that running text outweighs.
 HINTS = _names(r"breadcrumbs?|complementary|contentinfo|footer|header|masthead|banner|menu|nav\w*|related|share|sharing|sidebar|"
                rf"social|toolbar|widget|{_FOREIGN}")
@@ -72,6 +84,18 @@ ENDS = {"p": {"p"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr":
         "th": {"td", "th"}, "option": {"option"}}
 
 
+class Element(NamedTuple):
+    """An open element; what it says holds for all that it contains."""
+
+    tag: str
+    hidden: bool
+    around: bool
+    article: int
+    hinted: int
+    frame: int  # number of the innermost part of the page's frame that it lies in, 0 for none
+    own_frame: bool = False  # it is that part itself
+
+
 @dataclass
 class Block:
     text: str
@@ -87,19 +111,27 @@ class _BlockReader(HTMLParser):
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.blocks: list[Block] = []
-        self.open: list[tuple[str, bool, bool, int, int]] = []  # tag, hidden, around, article, hinted
-        self.articles = 0
+        self.open: list[Element] = []
+        self.names: Counter = Counter()  # open elements by tag
+        self.article_frames = [0]  # by number of an article: the part of the frame that it lies in
+        self.frames = [0]  # by number of a part: the next one around it
+        self.closed = {0}  # parts that had an end tag
         self.hints = [0]  # by number of a hinted element: the next one around it
         self.pieces: list[str] = []
         self.link_chars = 0
 
-    def _state(self) -> tuple[str, bool, bool, int, int]:
-        return self.open[-1] if self.open else ("", False, False, 0, 0)
+    def _state(self) -> Element:
+        return self.open[-1] if self.open else Element("", False, False, 0, 0, 0)
+
+    def _pop(self) -> Element:
+        element = self.open.pop()
+        self.names[element.tag] -= 1
+        return element
 
     def end_block(self) -> None:
         text = " ".join("".join(self.pieces).split())
         if text:
-            self.blocks.append(Block(text, self.link_chars, *self._state()[2:]))
+            self.blocks.append(Block(text, self.link_chars, *self._state()[2:5]))
         self.pieces, self.link_chars = [], 0
 
     def handle_starttag(self, tag, attrs):
@@ -108,41 +140,61 @@ class _BlockReader(HTMLParser):
         if tag in BLOCKS:
             self.end_block()
             if tag in ENDS or tag == "p":
-                while self.open and self.open[-1][0] in ENDS.get(tag, ()):
-                    self.open.pop()
-            elif self.open and self.open[-1][0] == "p":
-                self.open.pop()
+                while self.open and self.open[-1].tag in ENDS.get(tag, ()):
+                    self._pop()
+            elif self.open and self.open[-1].tag == "p":
+                self._pop()
         if tag in VOID:
             return
-        _, hidden, around, article, hinted = self._state()
+        _, hidden, around, article, hinted, frame, _ = self._state()
+        values, classes, ids = {}, [], []
+        if attrs and tag not in ("html", "body"):
+            values = {k: v.lower() for k, v in attrs if v and k in ("class", "id", "role")}
+            classes, ids = ([n for n in values.get(k, "").split() if not LAYOUT.fullmatch(n)] for k in ("class", "id"))
+        names = classes + ids
+        in_frame = tag in FRAME_TAGS or any(map(FRAME.fullmatch, names)) or any(map(COMMENTS.fullmatch, names))
+        if in_frame:
+            self.frames.append(frame)
+            frame = len(self.frames) - 1
         if tag in ("article", "main"):
             # An article is content even if something before it was left open.
             if not article:
-                self.articles += 1
-                hidden, around, article, hinted = False, False, self.articles, 0
-        elif tag in AROUND and not (tag == "header" and article):
+                self.article_frames.append(frame)
+                hidden, around, article, hinted = False, in_frame, len(self.article_frames) - 1, 0
+            around = around or in_frame
+        elif in_frame or tag in AROUND and not (tag == "header" and article):
             around = True
-        elif not around and tag not in ("html", "body", "header"):
-            values = {k: v.lower() for k, v in attrs if v and k in ("class", "id", "role")}
-            classes, ids = ([n for n in values.get(k, "").split() if not LAYOUT.fullmatch(n)] for k in ("class", "id"))
+        elif values and not around and tag != "header":
             around = (values.get("role") in AROUND_ROLES or any(map(FOREIGN_CLASS.search, classes))
-                      or any(map(FOREIGN_ID.fullmatch, ids)))
-            if not around and any(map(HINTS.search, classes + ids)):
+                      or any(map(FOREIGN_ID.fullmatch, ids)) or not article and any(map(PAGE_HEADER.fullmatch, names)))
+            if not around and any(map(HINTS.search, names)):
                 self.hints.append(hinted)
                 hinted = len(self.hints) - 1
-        self.open.append((tag, hidden or tag in HIDDEN, around, article, hinted))
+        self.open.append(Element(tag, hidden or tag in HIDDEN, around, article, hinted, frame, in_frame))
+        self.names[tag] += 1
 
     def handle_endtag(self, tag):
         if tag in BLOCKS:
             self.end_block()
-        if any(name == tag for name, *_ in self.open):
-            while self.open.pop()[0] != tag:
-                pass
+        if self.names[tag]:
+            element = self._pop()
+            while element.tag != tag:
+                element = self._pop()
+            if element.own_frame:
+                self.closed.add(element.frame)
+
+    def leave_frames(self) -> None:
+        """Mark the blocks of articles that lie in a closed part of the frame."""
+        foreign = [False] * len(self.frames)
+        for i, outer in enumerate(self.frames[1:], 1):
+            foreign[i] = foreign[outer] or i in self.closed
+        for block in self.blocks:
+            block.around = block.around or foreign[self.article_frames[block.article]]
 
     def handle_data(self, data):
-        if not self._state()[1]:
+        if not self._state().hidden:
             self.pieces.append(data)
-            if any(name == "a" for name, *_ in self.open):
+            if self.names["a"]:
                 self.link_chars += len(data.strip())
 
 
@@ -151,6 +203,7 @@ def blocks_of(html: str) -> list[Block]:
     reader.feed(html)
     reader.close()
     reader.end_block()
+    reader.leave_frames()
     weigh_hints(reader.blocks, reader.hints)
     return reader.blocks
 
@@ -178,8 +231,10 @@ def is_long(block: Block) -> bool:
 
 def decide(block: Block) -> bool | None:
     """First pass: content, boilerplate, or ``None`` for not clear."""
-    if block.around or block.link_chars > BOILERPLATE_LINKS * len(block.text):
+    if block.around:
         return False
+    if block.link_chars > BOILERPLATE_LINKS * len(block.text):
+        return None if block.article else False  # an article may link whole sentences
     if not is_long(block):
         return None
     words = re.findall(r"\w+", block.text.lower())

@@ -17,7 +17,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from churnlab.llm.tables import numbered, read_table
+from churnlab.llm.tables import packed, read_table
 from churnlab.workspace import materialize
 
 BUCKETS = 1 << 16
@@ -160,9 +160,10 @@ def draw_bound(drawn: DataFrame, target_ids: DataFrame, k: int | None = None) ->
 
 def resample(docs: DataFrame, target_ids: DataFrame, k: int | None = None) -> DataFrame:
     """The drawn rows of ``docs``, columns unchanged.  Rows that tie with the last one drawn stay too."""
-    drawn = numbered(with_draws(weigh(docs, target_ids)), "quality_draws")
-    bound = draw_bound(drawn.select("doc_id", "_log_weight", "_draw"), target_ids, k)
-    return drawn.where(F.col("_draw") >= bound).select(*docs.columns)
+    drawn = with_draws(weigh(packed(docs).select("doc", "doc.doc_id", "doc.text"), target_ids)).select("doc", "_log_weight", "_draw")
+    drawn = materialize(drawn, "quality_draws")
+    bound = draw_bound(drawn.select("doc.doc_id", "_log_weight", "_draw"), target_ids, k)
+    return drawn.where(F.col("_draw") >= bound).select("doc.*")
 
 
 def good_documents(labels: DataFrame) -> DataFrame:

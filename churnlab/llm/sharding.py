@@ -4,7 +4,8 @@ Each source's rows are shuffled by a seeded hash and numbered.  Sorted by
 fractional rank (number over source size), every stretch of the order holds
 every source in its overall proportion, so cutting the order into equal parts
 gives shards that differ by at most one row in size and, for each source, by
-about one row from the exact share.
+about one row from the exact share.  A seeded offset per source keeps the rows of
+many small sources from falling on the same fraction.
 """
 
 from __future__ import annotations
@@ -56,8 +57,9 @@ def interleaved_shards(docs: DataFrame, shards: int = SHARDS, seed: int = SEED,
     # Flipping the sign bit makes the top bits rise with the signed hash.
     by_hash = F.shiftrightunsigned(F.col("_mix").bitwiseXOR(F.lit(-(1 << 63))), shift)
     ranked = _positions(rows, ["source"], by_hash, order, "_rank")
-    # (2 rank + 1) / (2 size) lies strictly between 0 and 1.
-    ranked = ranked.withColumn("_fraction", (2 * F.col("_rank") + 1) / (2 * F.col("_rank_of")))
+    # (rank + offset) / size lies between 0 and 1, 1 excluded.
+    offset = F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.lit("offset"), "source"), 12) / float(1 << 52)
+    ranked = ranked.withColumn("_fraction", (F.col("_rank") + offset) / F.col("_rank_of"))
     ranked = materialize(ranked, "shard_ranks")
     placed = _positions(ranked, [], F.floor(F.col("_fraction") * ranges), ["_fraction", *order], "_place")
     shard = F.expr(f"_place * {shards} div _place_of")

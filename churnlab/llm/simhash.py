@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from churnlab.llm.components import connected_components
-from churnlab.llm.tables import numbered, read_table
+from churnlab.llm.tables import numbered, packed, read_table, taken_rows
 from churnlab.workspace import materialize
 
 SHINGLE_WORDS = 3
@@ -168,11 +168,11 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, ma
     """``docs`` with one row of each group of near-duplicates, columns unchanged.
 
     The row with the smallest ``doc_id`` stays (nulls last; among repeats, one of them)."""
-    rows = numbered(docs.withColumn("_fp", fingerprint(F.col("text"), shingle_words)), "fingerprinted")
-    prints = rows.select("doc_id", F.col("_fp").alias("fp"), "_row")
+    rows = numbered(packed(docs).withColumn("fp", fingerprint(F.col("doc.text"), shingle_words)), "fingerprinted")
+    prints = rows.select("doc.doc_id", "fp", "_row")
     first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_row"))
-    kept = _with_components(prints, max_bits).groupBy("class").agg(first.alias("first")).select("first._row")
-    return rows.join(kept, "_row", "left_semi").select(*docs.columns)
+    kept = _with_components(prints, max_bits).groupBy("class").agg(first.alias("first")).select("first._row", F.lit(1).alias("repeats"))
+    return taken_rows(rows, kept).select("doc.*")
 
 
 def corpus_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,5 +1,9 @@
 """Page text: blocks, both passes and broken markup.  The pages are made up."""
 
+import time
+
+import pytest
+
 from churnlab.llm.pages import extract_pages, main_text
 
 LONG = "The ship was in the harbour for the night and the crew had gone to the town to see what was on at the fair."
@@ -45,6 +49,30 @@ def test_unclosed_surroundings_do_not_swallow_the_article():
     assert main_text(f"<nav><ul><li>Menu<article><p>{LONG}</article>") == LONG
 
 
+@pytest.mark.parametrize("part", [
+    f'<div class="sidebar"><p>{LONG}</p></div>', f'<div class="site-footer">{LONG}</div>', f'<div id="header"><p>{LONG}</p></div>',
+    f'<div id="comments"><article class="comment"><p>{LONG}</p></article></div>', f'<ol class="commentlist"><li><p>{LONG}</p></ol>',
+    f'<aside><article><h3>Teaser</h3><p>{LONG}</p></article></aside>', f'<div class="left-sidebar"><article>{LONG}</article></div>'])
+@pytest.mark.parametrize("page", ["<body><p>{own}</p>{part}</body>", "<body>{part}<div><p>{own}</p></div></body>",
+                                  "<main><p>{own}</p></main>{part}", "<form>{part}<article><p>{own}</p></article></form>"])
+def test_frames_and_comments_are_left_out(page, part):
+    own = LONG.replace("ship", "boat")
+    assert main_text(page.format(own=own, part=part)) == own
+
+
+def test_sidebar_and_links_inside_the_main_element():
+    linked = f'<p>So <a href="/x">{LONG}</a></p>'
+    page = f'<main><p>{LONG}</p><div class="sidebar"><p>{LONG}</p></div>{linked}<p>{LONG}</p></main>'
+    assert main_text(page).split("\n\n") == [LONG, f"So {LONG}", LONG]
+
+
+def test_time_grows_with_the_page():
+    start = time.process_time()
+    assert main_text("<div><b>x" * 200_000 + f"<p>{LONG}").endswith(LONG)
+    assert main_text("<nav><a>" * 200_000 + "</i>" * 200_000) == ""
+    assert time.process_time() - start < 20
+
+
 def test_odd_pages(spark):
     pages = ["", None, "plain", "<", "<p", "&#0;&bad;", f"<p>{LONG}" * 3, "<b>" * 5000]
     frame = spark.createDataFrame([(i, None, p, 1) for i, p in enumerate(pages)], "page_id long, url string, html string, text int")

@@ -3,6 +3,9 @@
 import zlib
 from collections import Counter
 
+from pyspark.sql import functions as F
+
+from churnlab.llm import sharding
 from churnlab.llm.sharding import interleaved_shards
 
 
@@ -37,3 +40,13 @@ def test_fewer_rows_than_shards_and_none(spark):
     assert interleaved_shards(spark.createDataFrame([], schema)).count() == 0
     got = interleaved_shards(spark.createDataFrame([(1, "a", "x", 5), (2, "b", "x", 5)], schema)).collect()
     assert [r.slot for r in got] == [0, 0] and len({r.shard for r in got}) == 2
+
+
+def test_many_small_sources_spread_over_the_order(spark):
+    docs = spark.range(20000).selectExpr("id as doc_id", "'x' as text", "concat('site', id % 19000) as source")
+    placed = sharding.interleaved_shards(docs, shards=100).withColumn("old", F.col("doc_id") < 10000)
+    sizes = placed.groupBy("shard").agg(F.count("*").alias("n"), F.count_if("old").alias("old")).collect()
+    assert len(sizes) == 100 and {r.n for r in sizes} == {200} and all(60 < r.old < 140 for r in sizes)
+    fraction = F.shiftrightunsigned(F.xxhash64(F.lit(sharding.SEED), F.lit("offset"), "source"), 12) / float(1 << 52)
+    ranges = docs.groupBy(F.floor(fraction * sharding.RANGES)).count()
+    assert ranges.agg(F.max("count")).first()[0] < 30
