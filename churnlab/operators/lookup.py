@@ -18,7 +18,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampType
 
@@ -56,27 +56,41 @@ def lookup(left: DataFrame, table: FeatureTable, features: Sequence[str] | None
     return left.join(table.df.select(*keys, *chosen), keys, "left")
 
 
+def _latest_rows(probes: DataFrame, time_col: str, tables: Sequence[tuple[FeatureTable, Sequence[str]]]) -> DataFrame:
+    """Per distinct (keys, time) probe, the latest row of each table at or before time, as struct ``_m0``, ``_m1``, ...
+
+    All tables share the primary keys of the first one.  Their rows and the probes lie
+    on one time axis, so a single pass carries the latest row of every table along it."""
+    keys = list(tables[0][0].primary_keys)
+
+    def at(df: DataFrame, column: str) -> Column:
+        return (F.unix_micros(column) if isinstance(df.schema[column].dataType, TimestampType) else F.col(column)).cast("double").alias("_t")
+
+    points = probes.select(*keys, at(probes, time_col))
+    names = [f"_m{i}" for i in range(len(tables))]
+    for name, (table, features) in zip(names, tables):
+        ts = table.timestamp_key
+        row = F.struct(*[F.col(c) for c in features]) if features else F.struct(F.lit(True).alias("_hit"))
+        known = table.df.select(*keys, at(table.df, ts), F.struct(F.col(ts).alias("_fts"), row.alias("_row")).alias(name))
+        points = points.unionByName(known, allowMissingColumns=True)
+    points = points.groupBy(*keys, "_t").agg(*[F.max(name).alias(name) for name in names])
+    latest = running_extremes(points, keys, "_t", max_cols=names, width=TIME_RANGE_MICROS)
+    latest = latest.select(*keys, "_t", *[F.col(f"{name}_upto").alias(name) for name in names])
+    return probes.withColumn("_t", at(probes, time_col)).join(latest, [*keys, "_t"]).drop("_t")
+
+
 def asof_matches(probes: DataFrame, table: FeatureTable, time_col: str,
                  features: Sequence[str], matched_col: str | None = None) -> DataFrame:
-    """Per distinct (keys, time) probe: the latest feature row at or before time."""
-    keys = list(table.primary_keys)
-    ts = table.timestamp_key
-    row = (F.struct(*[F.col(c) for c in features]) if features
-           else F.struct(F.lit(True).alias("_hit")))
-    is_time = isinstance(table.df.schema[ts].dataType, TimestampType)
-    at = lambda c: (F.unix_micros(F.col(c)) if is_time else F.col(c)).cast("double").alias("_t")
-    # Feature rows and probes share one time axis, cut into days; the latest
-    # row so far is carried along it, so no key's history meets in one task.
-    known = table.df.select(*keys, at(ts), F.struct(F.col(ts).alias("_fts"), row.alias("_row")).alias("_m"))
-    asked = probes.select(*keys, at(time_col)).withColumn("_m", F.lit(None).cast(known.schema["_m"].dataType))
-    points = known.unionByName(asked).groupBy(*keys, "_t").agg(F.max("_m").alias("_m"))
-    latest = running_extremes(points, keys, "_t", max_cols=["_m"], width=TIME_RANGE_MICROS)
-    latest = latest.where(F.col("_m_upto").isNotNull()).select(*keys, "_t", F.col("_m_upto").alias("_m"))
-    best = probes.withColumn("_t", at(time_col)).join(latest, [*keys, "_t"])
-    cols = [*keys, time_col]
-    if matched_col:
-        cols.append(F.col("_m._fts").alias(matched_col))
-    return best.select(*cols, *[F.col(f"_m._row.{c}").alias(c) for c in features])
+    """Per distinct (keys, time) probe with a match: the latest feature row at or before time."""
+    best = _latest_rows(probes, time_col, [(table, features)]).where(F.col("_m0").isNotNull())
+    matched = [F.col("_m0._fts").alias(matched_col)] if matched_col else []
+    return best.select(*table.primary_keys, time_col, *matched, *[F.col(f"_m0._row.{c}").alias(c) for c in features])
+
+
+def _check_asof(left: DataFrame, table: FeatureTable, time_col: str) -> None:
+    check_key_types(left, table, list(table.primary_keys))
+    if left.schema[time_col].dataType != table.df.schema[table.timestamp_key].dataType:
+        raise TypeError(f"time column {time_col!r} type does not match {table.name}")
 
 
 def lookup_asof(left: DataFrame, table: FeatureTable, time_col: str,
@@ -87,11 +101,7 @@ def lookup_asof(left: DataFrame, table: FeatureTable, time_col: str,
     if not table.timestamp_key:
         raise ValueError(f"{table.name} has no timestamp key; use lookup()")
     keys = list(table.primary_keys)
-    check_key_types(left, table, keys)
-    lt = {f.name: f.dataType for f in left.schema.fields}
-    rt = {f.name: f.dataType for f in table.df.schema.fields}
-    if lt[time_col] != rt[table.timestamp_key]:
-        raise TypeError(f"time column {time_col!r} type does not match {table.name}")
+    _check_asof(left, table, time_col)
     chosen = _features(left, table, features)
     probes = left.select(*keys, time_col).dropna().distinct()
     matches = asof_matches(probes, table, time_col, chosen, matched_col)
@@ -100,12 +110,22 @@ def lookup_asof(left: DataFrame, table: FeatureTable, time_col: str,
 
 def training_set(left: DataFrame, time_col: str,
                  lookups: Sequence[tuple[FeatureTable, Sequence[str] | None]]) -> DataFrame:
-    """Apply key lookups and as-of lookups in order; output keeps the input
-    columns followed by each table's features."""
-    out = left
+    """Apply key lookups and as-of lookups; output keeps the input columns followed
+    by each table's features, in order.  As-of lookups with the same keys share one pass."""
+    out, columns, by_keys = left, list(left.columns), {}
     for table, features in lookups:
         if table.timestamp_key:
-            out = lookup_asof(out, table, time_col, features)
+            _check_asof(left, table, time_col)
+            chosen = _features(left.select("*", *[F.lit(None).alias(c) for c in columns if c not in left.columns]), table, features)
+            by_keys.setdefault(table.primary_keys, []).append((table, chosen))
+            columns += chosen
         else:
-            out = lookup(out, table, features)
-    return out
+            joined = lookup(out, table, features)
+            columns += [c for c in joined.columns if c not in out.columns]
+            out = joined
+    for keys, tables in by_keys.items():
+        probes = left.select(*keys, time_col).dropna().distinct()
+        found = _latest_rows(probes, time_col, tables).select(*keys, time_col, *[
+            F.col(f"_m{i}._row.{c}").alias(c) for i, (_, chosen) in enumerate(tables) for c in chosen])
+        out = out.join(found, [*keys, time_col], "left")
+    return out.select(*columns)

@@ -283,14 +283,14 @@ METRIC_NAMES = ("accuracy_score", "score", "precision_score", "recall_score",
 
 
 def binary_metric_set(df: DataFrame, label_col: str, score_col: str, pred_col: str,
-                      prefix_col: str, positive_value=1, classes=(0, 1)) -> DataFrame:
+                      prefix_col: str, positive_value=1, classes=(0, 1), one_class: str = "error") -> DataFrame:
     """The standard metric set as (metric, value) rows, one block per value of
-    ``prefix_col`` (for example ``training_`` and ``test_``)."""
+    ``prefix_col`` (for example ``training_`` and ``test_``).  ``one_class`` as in :func:`roc_auc`."""
     g = [prefix_col]
     acc = accuracy(df, label_col, pred_col, g)
     prf = weighted_prf(df, label_col, pred_col, classes, g)
     ll = log_loss(df, label_col, score_col, g, positive_value)
-    auc = roc_auc(df, label_col, score_col, g, positive_value)
+    auc = roc_auc(df, label_col, score_col, g, positive_value, one_class)
     return _metric_rows(acc, prf, ll, auc, prefix_col)
 
 

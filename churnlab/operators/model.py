@@ -12,7 +12,9 @@ reloads from that folder alone and scores identically.
 from __future__ import annotations
 
 import json
+import math
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import OneHotEncoder, SQLTransformer, StringIndexerModel, VectorAssembler
@@ -87,6 +89,10 @@ class ChurnModel:
         return out.select(*keep, probs.alias("probability"),
                           F.element_at(labels, F.col("prediction").cast("int") + 1).alias("prediction_label"))
 
+    def chance(self, label) -> F.Column:
+        """The probability of one label in :meth:`transform`'s output; 0 for a label without training rows."""
+        return F.element_at("probability", self.labels.index(label) + 1) if label in self.labels else F.lit(0.0)
+
     def save(self, path: str, examples: DataFrame) -> None:
         spark = examples.sparkSession
         self.pipeline.write().overwrite().save(f"{path}/pipeline")
@@ -105,14 +111,40 @@ class ChurnModel:
         return spark.read.parquet(f"{path}/examples")
 
 
-def fit_churn_model(train: DataFrame, key_cols: Sequence[str], label_col: str,
-                    numeric: Sequence[str] | None = None, categorical: Sequence[str] | None = None,
-                    forest: Mapping = DEFAULT_FOREST, fit_partitions: int | None = None,
-                    lookups: Sequence[Mapping] = ()) -> ChurnModel:
-    """Fit medians, vocabularies and the forest on ``train`` only.
-
-    Columns that aren't listed are chosen by type among all but the key and the
-    label.  ``class_weight`` in ``forest`` is ``"balanced"`` or a weight per label."""
+@dataclass
+class PreparedRows:
+    """Training rows turned into feature vectors, and the fitted steps that did it.
+
+    Several forests can be grown on the same preparation."""
+
+    stages: list
+    meta: dict
+    rows: DataFrame  # features, _label_idx and the key columns
+    counts: dict
+
+    def grow(self, forest: Mapping = DEFAULT_FOREST) -> ChurnModel:
+        """``class_weight`` in ``forest`` is ``"balanced"`` or a weight per label; a
+        ``min_samples_leaf`` below 1 is a share of the rows, rounded up."""
+        labels = self.meta["labels"]
+        weights = class_weights(forest.get("class_weight"), self.counts)
+        params = {k: v for k, v in forest.items() if k != "class_weight"}
+        leaf = params.get("min_samples_leaf", 1)
+        if 0 < leaf < 1:
+            params["min_samples_leaf"] = math.ceil(leaf * sum(self.counts.values()))
+        weight = F.element_at(F.array(*[F.lit(weights[v]) for v in labels]), F.col("_label_idx").cast("int") + 1)
+        rows = self.rows.withColumn("_weight", weight)
+        if sum(self.counts.values()) == 1:  # trees need two rows; a copy changes none of them
+            rows = rows.unionByName(rows)
+        fitted = make_forest(params).setWeightCol("_weight").fit(rows)
+        return ChurnModel(PipelineModel([*self.stages, fitted]), {**self.meta, "forest": dict(forest)})
+
+
+def prepare_rows(train: DataFrame, key_cols: Sequence[str], label_col: str,
+                 numeric: Sequence[str] | None = None, categorical: Sequence[str] | None = None,
+                 fit_partitions: int | None = None, lookups: Sequence[Mapping] = ()) -> PreparedRows:
+    """Fit medians and vocabularies on ``train`` only.
+
+    Columns that aren't listed are chosen by type among all but the key and the label."""
     spark = train.sparkSession
     known = [*key_cols, label_col]
     numeric = [c for c, _ in numeric_columns(train, known)] if numeric is None else numeric
@@ -123,7 +155,6 @@ def fit_churn_model(train: DataFrame, key_cols: Sequence[str], label_col: str,
     vocab = collect_vocabulary(vocabulary(train, categorical), categorical) if categorical else {}
     counts = class_counts(train, label_col)
     labels = _natural_sorted(counts)
-    weights = class_weights(forest.get("class_weight"), counts)
 
     select = ", ".join(["*"]
                        + [f"{fill_sql(c, medians[c])} AS {_q(c + '__imp')}" for c in kept]
@@ -148,18 +179,21 @@ def fit_churn_model(train: DataFrame, key_cols: Sequence[str], label_col: str,
     label_idx = (F.array_position(F.array(*[F.lit(v) for v in labels]), F.col(label_col)) - 1)
     rows = (prep.transform(train)
             .withColumn("_label_idx", label_idx.cast("double"))
-            .select(*key_cols, "features", "_label_idx",
-                    F.element_at(F.array(*[F.lit(weights[v]) for v in labels]), F.col("_label_idx").cast("int") + 1)
-                    .alias("_weight"))
+            .select(*key_cols, "features", "_label_idx")
             .repartition(n, *key_cols).sortWithinPartitions(*key_cols))
-    estimator = make_forest({k: v for k, v in forest.items() if k != "class_weight"})
-    forest_model = estimator.setWeightCol("_weight").fit(rows)
-
     meta = {
         "key_cols": list(key_cols), "label_col": label_col, "labels": labels,
         "numeric": list(numeric), "numeric_kept": kept, "categorical": list(categorical),
-        "medians": medians, "vocabulary": vocab, "forest": dict(forest),
+        "medians": medians, "vocabulary": vocab,
         "input_schema": json.loads(train.select(*key_cols, *numeric, *categorical).schema.json()),
         "lookups": [dict(x) for x in lookups],
     }
-    return ChurnModel(PipelineModel(stages + [forest_model]), meta)
+    return PreparedRows(stages, meta, rows, counts)
+
+
+def fit_churn_model(train: DataFrame, key_cols: Sequence[str], label_col: str,
+                    numeric: Sequence[str] | None = None, categorical: Sequence[str] | None = None,
+                    forest: Mapping = DEFAULT_FOREST, fit_partitions: int | None = None,
+                    lookups: Sequence[Mapping] = ()) -> ChurnModel:
+    """Fit medians, vocabularies and the forest on ``train`` only; see :func:`prepare_rows` and :meth:`PreparedRows.grow`."""
+    return prepare_rows(train, key_cols, label_col, numeric, categorical, fit_partitions, lookups).grow(forest)

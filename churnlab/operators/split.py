@@ -22,19 +22,19 @@ from churnlab.workspace import materialize
 HASH_BUCKET_BITS = 12
 
 
-def class_quotas(counts: DataFrame, label_col: str, test_size: float | int) -> DataFrame:
+def class_quotas(counts: DataFrame, label_col: str, test_size: float | int, rare_classes: bool = False) -> DataFrame:
     """``(label, count)`` -> ``(label, quota)``, the training rows of each class:
     floor(n_c * n_train / n), leftover slots to the largest remainders (ties to
-    the smaller label)."""
+    the smaller label).  With ``rare_classes`` a class may be missing on one side."""
     n, k, smallest, missing = counts.agg(F.sum("count"), F.count("*"), F.min("count"),
                                          F.count_if(F.col(label_col).isNull())).first()
     if missing:
         raise ValueError(f"label column {label_col!r} has null values")
-    if not n or smallest < 2:
+    if not n or smallest < 2 and not rare_classes:
         raise ValueError("every class needs at least 2 rows for a stratified split")
     n_test = math.ceil(test_size * n) if isinstance(test_size, float) else int(test_size)
     n_train = n - n_test
-    if n_train < k or n_test < k:
+    if min(n_train, n_test) < (1 if rare_classes else k):
         raise ValueError("each side of the split needs at least one row per class")
     share = F.col("count").cast("decimal(20,0)") * F.lit(n_train).cast("decimal(18,0)")
     based = counts.withColumn("base", F.floor(share / n).cast("bigint")).withColumn(
@@ -58,7 +58,7 @@ def _row_hash(seed: int, key_cols: Sequence[str]) -> Column:
 
 def stratified_split(df: DataFrame, key_cols: Sequence[str], label_col: str,
                      test_size: float | int = 0.25, seed: int = 42,
-                     split_col: str = "split") -> DataFrame:
+                     split_col: str = "split", rare_classes: bool = False) -> DataFrame:
     """Add ``split`` = 'train' or 'test' with exact per-class sizes.
 
     Rows go by a seeded hash of their key.  Counts per class and hash range
@@ -67,7 +67,7 @@ def stratified_split(df: DataFrame, key_cols: Sequence[str], label_col: str,
     tagged = df.withColumn("_h", _row_hash(seed, key_cols)).withColumn(
         "_b", F.shiftrightunsigned(F.col("_h"), 64 - HASH_BUCKET_BITS).cast("int"))
     ranges = materialize(tagged.groupBy(label_col, "_b").agg(F.count("*").alias("_n")), "split_ranges")
-    quotas = class_quotas(ranges.groupBy(label_col).agg(F.sum("_n").alias("count")), label_col, test_size)
+    quotas = class_quotas(ranges.groupBy(label_col).agg(F.sum("_n").alias("count")), label_col, test_size, rare_classes)
     before = Window.partitionBy(label_col).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
     reached = ranges.withColumn("_off", F.coalesce(F.sum("_n").over(before), F.lit(0))).join(quotas, label_col)
     reached = reached.where((F.col("_off") <= F.col("quota")) & (F.col("quota") < F.col("_off") + F.col("_n")))

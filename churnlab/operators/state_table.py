@@ -10,6 +10,8 @@ logic would be a MERGE statement.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from churnlab.workspace import run_folder
@@ -44,10 +46,10 @@ class VersionedTable:
     def path(self, version: int) -> str:
         return f"{self.root}/v={version:08d}"
 
-    def commit(self, df: DataFrame) -> int:
+    def commit(self, df: DataFrame, partition_by: Sequence[str] = ()) -> int:
         """Write ``df`` as the next version and make it current."""
         nxt = self.version + 1
-        df.write.mode("overwrite").parquet(self.path(nxt))
+        df.write.mode("overwrite").partitionBy(*partition_by).parquet(self.path(nxt))
         self.version = nxt
         return nxt
 

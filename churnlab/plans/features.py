@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from churnlab.functions.time import whole_days_between
 from churnlab.operators import encode, impute
+from churnlab.operators.dictionary import build_dictionary, encode_positions
 from churnlab.operators.feature_store import FeatureTable
 from churnlab.operators.lookup import asof_matches, training_set as apply_lookups
 from churnlab.operators.split import stratified_split
@@ -260,3 +261,32 @@ SELECT l.customer_id, l.as_of_ts, l.churned, bf.feature_ts AS matched_ts, bf.bil
        bf.amount_due_6m, bf.unpaid_now
 FROM churn_labels l ASOF LEFT JOIN bf ON bf.customer_id = l.customer_id AND l.as_of_ts >= bf.feature_ts
 """
+
+
+# Text columns of the subscribers, in the order of their positions.
+TEXT_COLUMNS = ("account_code", "gender", "has_partner", "region_code", "postal_code", "segment",
+                "payment_method", "total_charges_text")
+
+
+def encode_large_vocabularies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Labelled subscribers with the one-hot positions of their text columns.
+
+    Categories are those of all snapshots before the latest one."""
+    labels = read_table(spark, data_dir, "churn_labels").select(*KEY_COLS)
+    rows = labels.join(read_table(spark, data_dir, "subscribers").select("customer_id", *TEXT_COLUMNS), "customer_id")
+    latest = rows.agg(F.max("as_of_ts").alias("latest"))
+    train = rows.join(latest, F.col("as_of_ts") < F.col("latest")).drop("latest")
+    dictionary = build_dictionary(train, TEXT_COLUMNS)
+    return encode_positions(rows, KEY_COLS, TEXT_COLUMNS, dictionary).select(
+        *KEY_COLS, F.lit(dictionary.count()).cast("bigint").alias("size"), "positions")
+
+
+ENCODE_LARGE_VOCABULARIES_SQL = f"""
+WITH r AS (SELECT l.customer_id, l.as_of_ts, {", ".join(TEXT_COLUMNS)} FROM churn_labels l JOIN subscribers USING (customer_id)),
+x AS ({" UNION ALL ".join(f"SELECT customer_id, as_of_ts, {i} AS i, {c} AS v FROM r" for i, c in enumerate(TEXT_COLUMNS))}),
+d AS (SELECT i, v, row_number() OVER (ORDER BY i, v NULLS LAST) - 1 AS p
+      FROM (SELECT DISTINCT i, v FROM x WHERE as_of_ts < (SELECT max(as_of_ts) FROM r))),
+f AS (SELECT customer_id, as_of_ts, list(p ORDER BY p) AS p FROM x JOIN d ON x.i = d.i AND x.v IS NOT DISTINCT FROM d.v GROUP BY ALL)
+SELECT r.customer_id, r.as_of_ts, (SELECT count(*) FROM d) AS size, coalesce(f.p, []) AS positions
+FROM r LEFT JOIN f ON f.customer_id = r.customer_id AND f.as_of_ts = r.as_of_ts
+"""

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from churnlab.functions.time import plus_days, ts_literal, utc, whole_days_between
@@ -17,7 +17,7 @@ SNAPSHOTS = (utc(2025, 10, 1), utc(2026, 1, 1))
 HORIZON_DAYS = 90
 
 
-def derive_churn_labels(changes: DataFrame, snapshots: Sequence[datetime] = SNAPSHOTS,
+def derive_churn_labels(changes: DataFrame, snapshots: Sequence[datetime | Column] = SNAPSHOTS,
                         horizon_days: int = HORIZON_DAYS) -> DataFrame:
     """One row per customer active at a snapshot: churned within the horizon,
     and the reason of the earliest cancel in it.
@@ -30,7 +30,7 @@ def derive_churn_labels(changes: DataFrame, snapshots: Sequence[datetime] = SNAP
     is_act, is_cancel = kind == "activate", kind == "cancel"
     aggs = []
     for i, s in enumerate(snapshots):
-        s_lit = ts_literal(s)
+        s_lit = s if isinstance(s, Column) else ts_literal(s)
         end = plus_days(s_lit, horizon_days)
         aggs += [
             F.count_if(is_act & (eff < s_lit)).alias(f"_act{i}"),
@@ -41,7 +41,7 @@ def derive_churn_labels(changes: DataFrame, snapshots: Sequence[datetime] = SNAP
         ]
     per_customer = changes.groupBy("customer_id").agg(*aggs)
     per_snapshot = per_customer.select("customer_id", F.explode(F.array(*[
-        F.struct(ts_literal(s).alias("as_of_ts"),
+        F.struct((s if isinstance(s, Column) else ts_literal(s)).alias("as_of_ts"),
                  ((F.col(f"_act{i}") > 0) & (F.col(f"_gone{i}") == 0)).alias("active"),
                  F.col(f"_first{i}").alias("first_cancel"))
         for i, s in enumerate(snapshots)])).alias("x")).select("customer_id", "x.*")

@@ -10,10 +10,13 @@ from churnlab.functions.time import ts_literal, utc
 from churnlab.operators import metrics as M
 from churnlab.operators.feature_store import read_feature_table, write_feature_table
 from churnlab.operators.forest import DEFAULT_FOREST, tree_summary
-from churnlab.operators.lookup import check_key_types
+from churnlab.operators.lookup import check_key_types, training_set as apply_lookups
 from churnlab.operators.model import ChurnModel, fit_churn_model
+from churnlab.operators.registry import ModelRegistry
 from churnlab.operators.split import stratified_split
 from churnlab.plans import features as FT
+from churnlab.plans.profile import profile_feature_table
+from churnlab.plans.subscriptions import plan_feature_table
 from churnlab.plans.training import TrainConfig, labelled_profiles, run_training
 from churnlab.sources.tables import read_table
 from churnlab.workspace import materialize, run_folder
@@ -119,6 +122,59 @@ def train_churn_reason_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.where(F.col("metric").isin(*REASON_METRICS))
 
 
+# Columns that the downgrade model is configured with.
+DOWNGRADE_FEATURES = {"profile": ("segment", "payment_method", "paperless_billing"),
+                      "plan": ("contract_type", "internet_service", "monthly_charge", "addon_count")}
+
+
+def train_downgrade_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train on complete rows of the configured columns, both classes weighing the same.
+
+    Only the feature tables that hold these columns are built."""
+    tables = {"profile": profile_feature_table(spark, data_dir), "plan": plan_feature_table(spark, data_dir)}
+    labels = read_table(spark, data_dir, "churn_labels").select(*FT.KEY_COLS, "downgraded")
+    rows = apply_lookups(labels, "as_of_ts", [(tables[name], columns) for name, columns in DOWNGRADE_FEATURES.items()])
+    cfg = TrainConfig(columns=[c for columns in DOWNGRADE_FEATURES.values() for c in columns], drop_missing=True,
+                      numeric=None, categorical=None, label_col="downgraded", rare_classes=True,
+                      forest={**DEFAULT_FOREST, "class_weight": "balanced"})
+    result = run_training(rows, cfg, run_folder(spark, "models"), [t.spec() for t in tables.values()])
+    predicted = result.scored.agg(F.count_if((F.col("split") == "test") & (F.col("prediction") == 1)).cast("double").alias("value"))
+    return result.metrics.unionByName(predicted.select(F.lit("test_predicted_count").alias("metric"), "value"))
+
+
+def stage_model_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train on the snapshots known so far, one after the other, and let each new model take over the scoring.
+
+    Scores are written with the version that gave them."""
+    registry = ModelRegistry(spark, run_folder(spark, "registry"))
+    rows = materialize(labelled_profiles(spark, data_dir), "labelled_profiles")
+    snapshots = [r[0] for r in rows.groupBy("as_of_ts").agg(F.unix_micros("as_of_ts").alias("t")).select("t").orderBy("t").collect()]
+    at = lambda t: F.timestamp_micros(F.lit(t))
+    trained, scores = [], run_folder(spark, "scores")
+    for t in snapshots:
+        known = rows.where(F.col("as_of_ts") <= at(t))
+        cfg = TrainConfig(rare_classes=True)
+        split = materialize(stratified_split(known, cfg.key_cols, cfg.label_col, cfg.test_size, cfg.seed, rare_classes=True), "split")
+        train = split.where(F.col("split") == "train").drop("split")
+        model = fit_churn_model(train, cfg.key_cols, cfg.label_col, cfg.numeric, cfg.categorical, cfg.forest)
+        trained.append((registry.stage(model, known), t, train.count()))
+        latest = rows.where(F.col("as_of_ts") == at(snapshots[-1])).drop(cfg.label_col)
+        score_staged(registry, latest).write.parquet(f"{scores}/run={len(trained)}")
+    report = spark.createDataFrame(trained, "version INT, t BIGINT, train_count BIGINT")
+    if not trained:
+        return report.select("version", at(0).alias("as_of_ts"), "train_count", F.lit("").alias("stage"), F.lit(0).cast("bigint").alias("scored_rows"))
+    scored = spark.read.parquet(scores).groupBy(F.col("model_version").alias("version")).agg(F.count("*").alias("scored_rows"))
+    return report.join(registry.stages(), "version").join(scored, "version", "left").select(
+        "version", F.timestamp_micros("t").alias("as_of_ts"), "train_count", "stage", F.coalesce("scored_rows", F.lit(0)).alias("scored_rows"))
+
+
+def score_staged(registry: ModelRegistry, rows: DataFrame) -> DataFrame:
+    """Score ``rows`` with whatever version is staged, and name it in ``model_version``."""
+    version = registry.staged()
+    model = registry.load(version)
+    return model.transform(rows).select(*FT.KEY_COLS, model.chance(1).alias("p_churn"), F.lit(version).alias("model_version"))
+
+
 def score_subscribers(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
     """Load the churn model saved at ``model_path`` and score every subscriber
     labelled at the scoring snapshot; scores are written to a table and read

@@ -26,7 +26,8 @@ def scored_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return scores.join(labels, ["customer_id", "as_of_ts"], "inner")
 
 
-def _with_score(spark, data_dir):
+def labelled_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scored labels with a usable churn probability."""
     return M.valid_scores(scored_labels(spark, data_dir), "p_churn")
 
 
@@ -36,12 +37,12 @@ def _with_prediction(spark, data_dir):
 
 def roc_auc_by_version(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact ROC AUC of p_churn against churned per model version."""
-    return M.roc_auc(_with_score(spark, data_dir), "churned", "p_churn", ["model_version"])
+    return M.roc_auc(labelled_scores(spark, data_dir), "churned", "p_churn", ["model_version"])
 
 
 def roc_auc_binned_by_version(spark: SparkSession, data_dir: str) -> DataFrame:
     """Binned (fast, approximate) ROC AUC per model version."""
-    return M.roc_auc_binned(_with_score(spark, data_dir), "churned", "p_churn", ["model_version"])
+    return M.roc_auc_binned(labelled_scores(spark, data_dir), "churned", "p_churn", ["model_version"])
 
 
 def reason_auc_by_version(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,7 +56,7 @@ def reason_auc_by_version(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def multilabel_auc_by_version(spark: SparkSession, data_dir: str) -> DataFrame:
     """AUC of churned (by p_churn) and downgraded (by p_downgrade), weighted by positives."""
-    rows = _with_score(spark, data_dir)
+    rows = labelled_scores(spark, data_dir)
     both = rows.select("model_version", F.explode(F.array(
         F.struct(F.lit("churned").alias("target"), F.col("churned").alias("y"),
                  F.col("p_churn").alias("s")),
@@ -80,7 +81,7 @@ def weighted_prf_by_version(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def log_loss_by_version(spark: SparkSession, data_dir: str) -> DataFrame:
-    return M.log_loss(_with_score(spark, data_dir), "churned", "p_churn", ["model_version"])
+    return M.log_loss(labelled_scores(spark, data_dir), "churned", "p_churn", ["model_version"])
 
 
 def confusion_by_version(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,17 +90,17 @@ def confusion_by_version(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def roc_curve_by_version(spark: SparkSession, data_dir: str) -> DataFrame:
-    return M.roc_curve(_with_score(spark, data_dir), "churned", "p_churn", ["model_version"])
+    return M.roc_curve(labelled_scores(spark, data_dir), "churned", "p_churn", ["model_version"])
 
 
 def pr_curve_by_version(spark: SparkSession, data_dir: str) -> DataFrame:
-    return M.pr_curve(_with_score(spark, data_dir), "churned", "p_churn", ["model_version"])
+    return M.pr_curve(labelled_scores(spark, data_dir), "churned", "p_churn", ["model_version"])
 
 
 def evaluate_snapshot_splits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Standard metric set of model v3: the 2025-10-01 snapshot as ``training_``
     rows and the 2026-01-01 snapshot as ``test_`` rows."""
-    rows = (_with_score(spark, data_dir)
+    rows = (labelled_scores(spark, data_dir)
             .where((F.col("model_version") == "v3") & F.col("predicted").isNotNull()))
     prefix = (F.when(F.col("as_of_ts") == ts_literal(utc(2025, 10, 1)), F.lit("training_"))
               .when(F.col("as_of_ts") == ts_literal(utc(2026, 1, 1)), F.lit("test_")))

@@ -42,7 +42,8 @@ class TrainConfig:
 
     ``columns`` limits the features to some of the table's columns;
     ``drop_missing`` leaves out rows with a missing feature or label.  Features
-    are chosen by type where ``numeric`` or ``categorical`` is ``None``."""
+    are chosen by type where ``numeric`` or ``categorical`` is ``None``.  With
+    ``rare_classes`` a class may have a single row, or be the only one left."""
 
     columns: Sequence[str] | None = None
     drop_missing: bool = False
@@ -54,6 +55,7 @@ class TrainConfig:
     seed: int = 42
     forest: Mapping = field(default_factory=lambda: dict(DEFAULT_FOREST))
     fit_partitions: int | None = None
+    rare_classes: bool = False
 
 
 @dataclass
@@ -95,25 +97,28 @@ def run_training(rows: DataFrame, cfg: TrainConfig, model_path: str,
                  lookups: Sequence[Mapping] = ()) -> TrainResult:
     """Split, fit on training rows, score, evaluate and save."""
     rows = materialize(prepare_rows(rows, cfg), "training_rows")
-    split = materialize(stratified_split(rows, cfg.key_cols, cfg.label_col, cfg.test_size, cfg.seed),
-                        "split")
+    split = materialize(stratified_split(rows, cfg.key_cols, cfg.label_col, cfg.test_size, cfg.seed,
+                                         rare_classes=cfg.rare_classes), "split")
     train = split.where(F.col("split") == "train").drop("split")
     model = fit_churn_model(train, cfg.key_cols, cfg.label_col, _chosen(cfg.numeric, cfg), _chosen(cfg.categorical, cfg),
                             cfg.forest, cfg.fit_partitions, lookups)
-    positive = model.labels[-1]
+    # Labels 0 and 1 keep their meaning when training rows hold only one of them.
+    classes = (0, 1) if set(model.labels) <= {0, 1} else tuple(model.labels)
+    positive = classes[-1]
     scored = (model.transform(split)
               .select(*cfg.key_cols, cfg.label_col, "split", "probability",
-                      F.element_at("probability", len(model.labels)).alias("p_pos"),
+                      model.chance(positive).alias("p_pos"),
                       F.col("prediction_label").alias("prediction")))
     scored = materialize(scored, "scores")
     model.save(model_path, rows)
     evaluated = scored.withColumn("prefix", _prefix())
-    if len(model.labels) > 2:
+    if len(classes) > 2:
         metric_rows = M.multiclass_metric_set(evaluated, cfg.label_col, "probability", "prediction", "prefix",
-                                              classes=tuple(model.labels))
+                                              classes=classes)
     else:
         metric_rows = M.binary_metric_set(evaluated, cfg.label_col, "p_pos", "prediction", "prefix",
-                                          positive_value=positive, classes=tuple(model.labels))
+                                          positive_value=positive, classes=classes,
+                                          one_class="null" if cfg.rare_classes else "error")
     counts = split.agg(F.count_if(F.col("split") == "train").cast("double").alias("train_count"),
                        F.count_if(F.col("split") == "test").cast("double").alias("test_count"))
     count_rows = counts.select(F.explode(F.array(
