@@ -10,13 +10,20 @@ stops; running it again from the same checkpoint resumes where it stopped.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from churnlab.functions.time import utc_day
+from churnlab.operators.ranks import with_ranks
 from churnlab.sources.broker import read_topic_files
-from churnlab.streaming.ingest import read_clean_events, read_rollup, start_ingest
+from churnlab.sources.tables import SCHEMAS, read_table
+from churnlab.streaming.ingest import compact_events, read_clean_events, read_rollup, start_ingest
 from churnlab.streaming.windows import start_watermark_counts
-from churnlab.workspace import run_folder
+from churnlab.workspace import materialize, run_folder
 
 FEED_FILE = "usage_feed.parquet"
+# Batches that the compaction job cuts the feed into, and how many of them lie between two merges.
+COMPACTION_BATCHES = 20
+COMPACT_EVERY = 8
 CLEAN_COLUMNS = ("event_id", "customer_id", "event_ts", "kind", "units", "charge", "cell",
                  "roaming", "schema", "broker_ts")
 
@@ -40,6 +47,34 @@ def usage_daily_stream_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
                                            "charge", "roaming_events")
 
 
+def day_totals(events: DataFrame, suffix: str) -> DataFrame:
+    return events.groupBy(utc_day("event_ts").alias("event_day")).agg(
+        F.count("*").alias(f"rows_{suffix}"), F.sum("units").alias(f"units_{suffix}"))
+
+
+def compact_usage_events(spark: SparkSession, data_dir: str, batches: int = COMPACTION_BATCHES) -> DataFrame:
+    """Ingest the feed in many batches, merging their files on the way and at the end.
+
+    Returns each day's events before and after the last merge."""
+    root, topic = run_folder(spark, "usage_compaction"), run_folder(spark, "usage_topic")
+    feed = read_table(spark, data_dir, "usage_feed")
+    ranked = with_ranks(feed, [], ["timestamp", "topic", "partition", "offset"])
+    slices = f"{topic}/slices"
+    ranked.withColumn("slice", F.expr(f"(rank - 1) * {batches} div group_rows")).drop("rank", "group_rows").write.partitionBy("slice").parquet(slices)
+    present = sorted(r[0] for r in spark.read.parquet(slices).select("slice").distinct().collect()) if not feed.isEmpty() else []
+    for number, part in enumerate(present, 1):
+        # The topic grows by one file folder at a time, as it would between two runs.
+        arrived = spark.read.schema(SCHEMAS["usage_feed"]).parquet(f"{slices}/slice={part}")
+        arrived.coalesce(1).write.mode("append").parquet(f"{topic}/records")
+        start_ingest(read_topic_files(spark, f"{topic}/records"), root).awaitTermination()
+        if number % COMPACT_EVERY == 0 and number < len(present):
+            compact_events(spark, root)
+    before = materialize(day_totals(read_clean_events(spark, root), "before"), "usage_days")
+    compact_events(spark, root)
+    after = materialize(day_totals(read_clean_events(spark, root), "after"), "usage_days")
+    return before.join(after, "event_day", "full").select("event_day", "rows_before", "rows_after", "units_before", "units_after")
+
+
 def source_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deliver the raw records unchanged to a Parquet table, with a checkpoint."""
     root = run_folder(spark, "usage_raw")
