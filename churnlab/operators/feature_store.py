@@ -10,7 +10,7 @@ replaces the table.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -43,10 +43,10 @@ class FeatureTable:
         skip = set(self.key_columns) | ({self.label_col} if self.label_col else set())
         return [c for c in self.df.columns if c not in skip]
 
-    def spec(self) -> dict:
-        """Lookup spec saved with a model: table, keys, timestamp key."""
-        return {"table": self.name, "primary_keys": list(self.primary_keys),
-                "timestamp_key": self.timestamp_key}
+    def spec(self, features: Sequence[str] | None = None) -> dict:
+        """Lookup spec saved with a model: table, keys, timestamp key, features taken (``None`` = all)."""
+        return {"table": self.name, "primary_keys": list(self.primary_keys), "timestamp_key": self.timestamp_key,
+                "features": self.feature_columns if features is None else list(features)}
 
 
 def key_violations(df: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -98,6 +98,16 @@ def write_feature_table(table: FeatureTable, location: str) -> None:
     spark.sql(f"ALTER TABLE {table.name} SET TBLPROPERTIES ({body})")
 
 
+def merge_feature_rows(spark: SparkSession, name: str, rows: DataFrame, location: str) -> None:
+    """Replace the stored rows that share a key with ``rows`` and add the others; key metadata stays.
+
+    The merged table is written whole to ``location``, a new folder, so readers of the old
+    one are not disturbed and merging the same rows again changes nothing."""
+    table = read_feature_table(spark, name)
+    kept = table.df.join(rows.select(*table.key_columns), table.key_columns, "left_anti")
+    write_feature_table(replace(table, df=kept.select(*table.df.columns).unionByName(rows)), location)
+
+
 def read_feature_table(spark: SparkSession, name: str) -> FeatureTable:
     """Load a feature table by ``database.table`` name with its key metadata."""
     props = {r["key"]: r["value"] for r in spark.sql(f"SHOW TBLPROPERTIES {name}").collect()}

@@ -16,14 +16,15 @@ it are kept rather than filled from older rows.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampType
 
 from churnlab.operators.cumulative import TIME_RANGE_MICROS, running_extremes
-from churnlab.operators.feature_store import FeatureTable
+from churnlab.operators.feature_store import FeatureTable, read_feature_table
 
 
 def check_key_types(left: DataFrame, table: FeatureTable, keys: Sequence[str]) -> None:
@@ -129,3 +130,19 @@ def training_set(left: DataFrame, time_col: str,
             F.col(f"_m{i}._row.{c}").alias(c) for i, (_, chosen) in enumerate(tables) for c in chosen])
         out = out.join(found, [*keys, time_col], "left")
     return out.select(*columns)
+
+
+def fetch_features(left: DataFrame, time_col: str, specs: Sequence[Mapping], few_keys: bool = False) -> DataFrame:
+    """Add the features named in a model's saved lookup specs, from the stored feature tables.
+
+    With ``few_keys`` only the feature rows of the keys in ``left`` enter the lookups; this
+    pays when ``left`` holds a small part of the tables' keys."""
+    lookups = []
+    for spec in specs:
+        table = read_feature_table(left.sparkSession, spec["table"])
+        if few_keys:
+            keys = list(table.primary_keys)
+            check_key_types(left, table, keys)
+            table = replace(table, df=table.df.join(left.select(*keys).distinct(), keys, "left_semi"))
+        lookups.append((table, spec["features"]))
+    return training_set(left, time_col, lookups)

@@ -10,6 +10,7 @@ from churnlab.functions.time import ts_literal, utc
 from churnlab.operators import metrics as M
 from churnlab.operators.feature_store import read_feature_table, write_feature_table
 from churnlab.operators.forest import DEFAULT_FOREST, tree_summary
+from churnlab.operators.importance import permutation_importance
 from churnlab.operators.lookup import check_key_types, training_set as apply_lookups
 from churnlab.operators.model import ChurnModel, fit_churn_model
 from churnlab.operators.registry import ModelRegistry
@@ -17,7 +18,7 @@ from churnlab.operators.split import stratified_split
 from churnlab.plans import features as FT
 from churnlab.plans.profile import profile_feature_table
 from churnlab.plans.subscriptions import plan_feature_table
-from churnlab.plans.training import TrainConfig, labelled_profiles, run_training
+from churnlab.plans.training import TrainConfig, TrainResult, labelled_profiles, run_training
 from churnlab.sources.tables import read_table
 from churnlab.workspace import materialize, run_folder
 
@@ -42,15 +43,20 @@ def publish_and_load_feature_tables(spark: SparkSession, data_dir: str, database
     return loaded
 
 
-def train_churn_model_with_lookups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Training job whose rows come from point-in-time lookups of stored feature tables."""
+def train_lookup_model(spark: SparkSession, data_dir: str) -> TrainResult:
+    """Publish the feature tables, train on point-in-time lookups of them and save the model with its lookup specs."""
     tables = publish_and_load_feature_tables(spark, data_dir, "churn_features")
     labels = read_table(spark, data_dir, "churn_labels")
     for t in tables.values():
         check_key_types(labels, t, list(t.primary_keys))
     rows = FT.build_training_set(labels, tables)
-    specs = [tables[n].spec() for n in FT.LOOKUP_FEATURES]
-    return run_training(rows, LOOKUP_CONFIG, run_folder(spark, "models"), specs).metrics
+    specs = [tables[n].spec(features) for n, features in FT.LOOKUP_FEATURES.items()]
+    return run_training(rows, LOOKUP_CONFIG, run_folder(spark, "models"), specs)
+
+
+def train_churn_model_with_lookups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Training job whose rows come from point-in-time lookups of stored feature tables."""
+    return train_lookup_model(spark, data_dir).metrics
 
 
 def _fit(spark: SparkSession, data_dir: str, forest=DEFAULT_FOREST):
@@ -102,7 +108,7 @@ def model_save_load(spark: SparkSession, data_dir: str) -> DataFrame:
     reload it from its folder alone and score again."""
     rows, model = _fit(spark, data_dir)
     tables = FT.feature_tables(spark, data_dir)
-    model.meta["lookups"] = [tables[n].spec() for n in FT.LOOKUP_FEATURES]
+    model.meta["lookups"] = [tables[n].spec(features) for n, features in FT.LOOKUP_FEATURES.items()]
     path = run_folder(spark, "models")
     model.save(path, rows.drop("split"))
     loaded = ChurnModel.load(spark, path)
@@ -137,7 +143,7 @@ def train_downgrade_model(spark: SparkSession, data_dir: str) -> DataFrame:
     cfg = TrainConfig(columns=[c for columns in DOWNGRADE_FEATURES.values() for c in columns], drop_missing=True,
                       numeric=None, categorical=None, label_col="downgraded", rare_classes=True,
                       forest={**DEFAULT_FOREST, "class_weight": "balanced"})
-    result = run_training(rows, cfg, run_folder(spark, "models"), [t.spec() for t in tables.values()])
+    result = run_training(rows, cfg, run_folder(spark, "models"), [tables[name].spec(columns) for name, columns in DOWNGRADE_FEATURES.items()])
     predicted = result.scored.agg(F.count_if((F.col("split") == "test") & (F.col("prediction") == 1)).cast("double").alias("value"))
     return result.metrics.unionByName(predicted.select(F.lit("test_predicted_count").alias("metric"), "value"))
 
@@ -235,3 +241,10 @@ def retrain_on_new_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("auc").alias("test_roc_auc_score"), F.col("log_loss").alias("test_log_loss"),
         F.col("accuracy").alias("test_accuracy_score"),
         (F.col("model") == F.lit(winner)).alias("promoted"))
+
+
+def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the lookup model loses on its test rows when a feature's values are shuffled."""
+    result = train_lookup_model(spark, data_dir)
+    test = result.split.where(F.col("split") == "test").drop("split")
+    return permutation_importance(result.model, test, [c for c in test.columns if c not in (*FT.KEY_COLS, FT.LABEL_COL)])

@@ -9,7 +9,7 @@ is a partial aggregate first, and windows run over per-day rows only.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from churnlab.functions.time import (MICROS_PER_SECOND, micros, utc_day, utc_day_start,
@@ -122,17 +122,19 @@ def approx_distinct_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     return per_cell.groupBy("customer_id").agg(F.sum("n").alias("events"), F.count("*").alias("cells"))
 
 
-def usage_feature_rows(events: DataFrame, days: int = ROLLING_DAYS) -> DataFrame:
+def usage_feature_rows(events: DataFrame, days: int = ROLLING_DAYS, marked: Column | None = None) -> DataFrame:
     """Rolling usage per customer and active day d over days [d - 29, d],
     stamped d + 1 day (a day's usage is known when it ends).  Events are first
-    summed per (customer, day), so the window sees at most one row per day."""
+    summed per (customer, day), so the window sees at most one row per day.
+    With ``marked``, column ``marked_30d`` counts the events for which it holds."""
+    marks = [] if marked is None else [F.count_if(marked).alias("marked")]
     daily = events.groupBy("customer_id", utc_day("event_ts").alias("day")).agg(
         F.count("*").alias("n"),
         F.sum(F.when(F.col("kind") == "data", F.col("units")).otherwise(0.0)).alias("data"),
         F.sum(F.when(F.col("kind") == "voice", F.col("units")).otherwise(0.0)).alias("voice"),
         F.count_if(F.col("kind") == "sms").alias("sms"),
         F.sum(F.coalesce(F.col("charge"), F.lit(0.0))).alias("charge"),
-        F.count_if(F.col("roaming")).alias("roaming"))
+        F.count_if(F.col("roaming")).alias("roaming"), *marks)
     w = (Window.partitionBy("customer_id").orderBy(F.unix_date("day"))
          .rangeBetween(-(days - 1), 0))
     return daily.select(
@@ -142,16 +144,20 @@ def usage_feature_rows(events: DataFrame, days: int = ROLLING_DAYS) -> DataFrame
         F.sum("voice").over(w).cast("double").alias("voice_s_30d"),
         F.sum("sms").over(w).cast("bigint").alias("sms_30d"),
         F.sum("charge").over(w).cast("double").alias("charge_30d"),
-        F.sum("roaming").over(w).cast("bigint").alias("roaming_30d"))
+        F.sum("roaming").over(w).cast("bigint").alias("roaming_30d"),
+        *[F.sum("marked").over(w).alias("marked_30d") for _ in marks])
 
 
-def usage_feature_table(spark: SparkSession, data_dir: str,
-                        name: str = "churn_features.usage_features") -> FeatureTable:
-    return FeatureTable(name=name, df=usage_feature_rows(clean_events(spark, data_dir)),
-                        primary_keys=("customer_id",), timestamp_key="feature_ts",
+def usage_features(events: DataFrame, name: str = "churn_features.usage_features") -> FeatureTable:
+    """The usage feature table of the given clean events."""
+    return FeatureTable(name=name, df=usage_feature_rows(events), primary_keys=("customer_id",), timestamp_key="feature_ts",
                         description="Rolling 30-day usage per customer, one row per active day")
 
 
+def usage_feature_table(spark: SparkSession, data_dir: str) -> FeatureTable:
+    return usage_features(clean_events(spark, data_dir))
+
+
 def publish_usage_features(spark: SparkSession, data_dir: str) -> DataFrame:
     from churnlab.operators.feature_store import read_feature_table, write_feature_table
     from churnlab.workspace import run_folder
