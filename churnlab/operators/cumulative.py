@@ -61,9 +61,11 @@ def running_totals(
     sum_cols: Sequence[str],
     buckets: int = DEFAULT_BUCKETS,
     width: float | None = None,
+    with_group_totals: bool = False,
 ) -> DataFrame:
     """Add ``<c>_below``: the sum of ``c`` over rows of the same group whose
-    ``order_col`` is strictly smaller.
+    ``order_col`` is strictly smaller.  ``with_group_totals`` adds ``<c>_all``, the
+    sum over the whole group.
 
     ``df`` must hold one row per (group, order value) with a non-null, non-NaN
     double ``order_col``; aggregate first, which also collapses ties.
@@ -75,17 +77,20 @@ def running_totals(
         *[F.sum(c).alias(f"_rt_{c}") for c in sum_cols])
     before = Window.partitionBy(*group_cols).orderBy("_range").rowsBetween(
         Window.unboundedPreceding, -1)
+    whole = Window.partitionBy(*group_cols)
+    totals = [f"{c}_all" for c in sum_cols] if with_group_totals else []
     offsets = per_range.select(
         *group_cols, "_range",
         *[F.coalesce(F.sum(f"_rt_{c}").over(before), F.lit(0)).alias(f"_off_{c}")
-          for c in sum_cols])
+          for c in sum_cols],
+        *[F.sum(f"_rt_{t.removesuffix('_all')}").over(whole).alias(t) for t in totals])
     inside = Window.partitionBy(*group_cols, "_range").orderBy(order_col).rowsBetween(
         Window.unboundedPreceding, -1)
     joined = bucketed.join(offsets, [*group_cols, "_range"], "inner")
     return joined.select(
         *df.columns,
         *[(F.col(f"_off_{c}") + F.coalesce(F.sum(c).over(inside), F.lit(0))).alias(f"{c}_below")
-          for c in sum_cols])
+          for c in sum_cols], *totals)
 
 
 def window_sums(

@@ -191,13 +191,10 @@ def _curve_counts(df, label_col, score_col, group_cols, positive_value):
                            (F.col(label_col) == F.lit(positive_value)).alias("_p"))
                  .groupBy(*g, "_s")
                  .agg(F.count_if(F.col("_p")).alias("_pos"), F.count_if(~F.col("_p")).alias("_neg")))
-    ranked = running_totals(per_score, g, "_s", ["_pos", "_neg"])
-    totals = per_score.groupBy(*g).agg(F.sum("_pos").alias("_P"), F.sum("_neg").alias("_N"))
-    joined = (ranked.join(totals, g) if g else
-              ranked.withColumn("_k", F.lit(0)).join(totals.withColumn("_k", F.lit(0)), "_k"))
-    return joined.select(*g, "_s", "_P", "_N",
-                         (F.col("_P") - F.col("_pos_below")).alias("_pos_ge"),
-                         (F.col("_N") - F.col("_neg_below")).alias("_neg_ge"))
+    ranked = running_totals(per_score, g, "_s", ["_pos", "_neg"], with_group_totals=True)
+    return ranked.select(*g, "_s", F.col("_pos_all").alias("_P"), F.col("_neg_all").alias("_N"),
+                         (F.col("_pos_all") - F.col("_pos_below")).alias("_pos_ge"),
+                         (F.col("_neg_all") - F.col("_neg_below")).alias("_neg_ge"))
 
 
 def accuracy(df: DataFrame, label_col: str, pred_col: str,
@@ -214,15 +211,25 @@ def weighted_prf(df: DataFrame, label_col: str, pred_col: str, classes: Sequence
 
     Every listed class takes part, also when absent; zero denominators give 0.
     """
+    counts = df.groupBy(*group_cols).agg(*_class_counts(label_col, pred_col, classes))
+    return counts.select(*group_cols, *_weighted_prf(len(classes)))
+
+
+def _class_counts(label_col: str, pred_col: str, classes: Sequence) -> list[Column]:
+    """Aggregates: rows, and per class its true positives, predictions and true rows."""
     y, p = F.col(label_col), F.col(pred_col)
     aggs = [F.count("*").alias("_n")]
     for i, c in enumerate(classes):
         aggs += [F.count_if((y == F.lit(c)) & (p == F.lit(c))).alias(f"_tp{i}"),
                  F.count_if(p == F.lit(c)).alias(f"_pp{i}"),
                  F.count_if(y == F.lit(c)).alias(f"_sp{i}")]
-    counts = df.groupBy(*group_cols).agg(*aggs)
+    return aggs
+
+
+def _weighted_prf(classes: int) -> list[Column]:
+    """``precision``, ``recall`` and ``f1`` from the aggregates of :func:`_class_counts`."""
     prec, rec, f1 = [], [], []
-    for i, _ in enumerate(classes):
+    for i in range(classes):
         pi = _ratio(F.col(f"_tp{i}"), F.col(f"_pp{i}"))
         ri = _ratio(F.col(f"_tp{i}"), F.col(f"_sp{i}"))
         fi = _ratio(2 * pi * ri, pi + ri)
@@ -237,27 +244,35 @@ def weighted_prf(df: DataFrame, label_col: str, pred_col: str, classes: Sequence
             out = out + x
         return _ratio(out, F.col("_n"))
 
-    return counts.select(*group_cols, total(prec).alias("precision"),
-                         total(rec).alias("recall"), total(f1).alias("f1"))
+    return [total(prec).alias("precision"), total(rec).alias("recall"), total(f1).alias("f1")]
 
 
 def log_loss(df: DataFrame, label_col: str, score_col: str,
              group_cols: Sequence[str] = (), positive_value=1) -> DataFrame:
     """Mean negative natural-log probability of the true class, p clipped to [1e-15, 1 - 1e-15]."""
-    p = F.least(F.greatest(F.col(score_col), F.lit(EPS)), F.lit(1 - EPS))
-    loss = F.when(F.col(label_col) == F.lit(positive_value), -F.log(p)).otherwise(-F.log(1 - p))
+    loss = row_loss(label_col, score_col, positive_value)
     return df.groupBy(*group_cols).agg(F.count("*").alias("rows"), F.avg(loss).alias("log_loss"))
 
 
+def row_loss(label_col: str, score_col: str, positive_value=1) -> Column:
+    """One row's part of :func:`log_loss`."""
+    p = F.least(F.greatest(F.col(score_col), F.lit(EPS)), F.lit(1 - EPS))
+    return F.when(F.col(label_col) == F.lit(positive_value), -F.log(p)).otherwise(-F.log(1 - p))
+
+
 def multiclass_log_loss(df: DataFrame, label_col: str, probs_col: str, classes: Sequence,
                         group_cols: Sequence[str] = ()) -> DataFrame:
     """Log loss over class-probability arrays: rows are clipped, renormalised,
     and the true class's share is scored."""
+    loss = _multiclass_row_loss(label_col, probs_col, classes)
+    return df.groupBy(*group_cols).agg(F.count("*").alias("rows"), F.avg(loss).alias("log_loss"))
+
+
+def _multiclass_row_loss(label_col: str, probs_col: str, classes: Sequence) -> Column:
     clipped = F.transform(probs_col, lambda x: F.least(F.greatest(x, F.lit(EPS)), F.lit(1 - EPS)))
     idx = F.array_position(F.array(*[F.lit(c) for c in classes]), F.col(label_col))
     p_true = F.element_at(clipped, idx.cast("int")) / F.aggregate(clipped, F.lit(0.0), lambda a, x: a + x)
-    return df.groupBy(*group_cols).agg(F.count("*").alias("rows"),
-                                       F.avg(-F.log(p_true)).alias("log_loss"))
+    return -F.log(p_true)
 
 
 def confusion_matrix(df: DataFrame, label_col: str, pred_col: str, classes: Sequence,
@@ -286,28 +301,25 @@ def binary_metric_set(df: DataFrame, label_col: str, score_col: str, pred_col: s
                       prefix_col: str, positive_value=1, classes=(0, 1), one_class: str = "error") -> DataFrame:
     """The standard metric set as (metric, value) rows, one block per value of
     ``prefix_col`` (for example ``training_`` and ``test_``).  ``one_class`` as in :func:`roc_auc`."""
-    g = [prefix_col]
-    acc = accuracy(df, label_col, pred_col, g)
-    prf = weighted_prf(df, label_col, pred_col, classes, g)
-    ll = log_loss(df, label_col, score_col, g, positive_value)
-    auc = roc_auc(df, label_col, score_col, g, positive_value, one_class)
-    return _metric_rows(acc, prf, ll, auc, prefix_col)
+    auc = roc_auc(df, label_col, score_col, [prefix_col], positive_value, one_class)
+    return _metric_rows(df, label_col, pred_col, row_loss(label_col, score_col, positive_value), classes, auc, prefix_col)
 
 
 def multiclass_metric_set(df: DataFrame, label_col: str, probs_col: str, pred_col: str,
                           prefix_col: str, classes: tuple) -> DataFrame:
     """The standard metric set for more than two classes: one-vs-one ROC AUC and
     multiclass log loss over the class probabilities."""
-    g = [prefix_col]
-    return _metric_rows(accuracy(df, label_col, pred_col, g), weighted_prf(df, label_col, pred_col, classes, g),
-                        multiclass_log_loss(df, label_col, probs_col, classes, g),
-                        roc_auc_one_vs_one(df, label_col, probs_col, classes, g), prefix_col)
+    auc = roc_auc_one_vs_one(df, label_col, probs_col, classes, [prefix_col])
+    return _metric_rows(df, label_col, pred_col, _multiclass_row_loss(label_col, probs_col, classes), classes, auc, prefix_col)
 
 
-def _metric_rows(acc: DataFrame, prf: DataFrame, ll: DataFrame, auc: DataFrame, prefix_col: str) -> DataFrame:
-    g = [prefix_col]
-    wide = (acc.join(prf, g).join(ll.select(*g, "log_loss"), g)
-            .join(auc.select(*g, "auc"), g))
+def _metric_rows(df: DataFrame, label_col: str, pred_col: str, loss: Column, classes: Sequence, auc: DataFrame,
+                 prefix_col: str) -> DataFrame:
+    """Everything but the AUC comes from one grouped aggregate."""
+    right = F.count_if(F.col(label_col) == F.col(pred_col)).alias("_right")
+    counts = df.groupBy(prefix_col).agg(*_class_counts(label_col, pred_col, classes), right, F.avg(loss).alias("log_loss"))
+    wide = counts.select(prefix_col, _ratio(F.col("_right"), F.col("_n")).alias("accuracy"), *_weighted_prf(len(classes)),
+                         "log_loss").join(auc.select(prefix_col, "auc"), prefix_col)
     return wide.select(
         F.explode(F.array(*[
             F.struct(F.concat(F.col(prefix_col), F.lit(name)).alias("metric"),

@@ -116,22 +116,17 @@ def metrics_by_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     labels = read_table(spark, data_dir, "churn_labels").select(
         "customer_id", "as_of_ts", "churned", F.lit(True).alias("_labelled"))
     joined = scores.join(labels, ["customer_id", "as_of_ts"], "left")
-    groups = joined.groupBy(*g).agg(F.count_if(F.col("_labelled").isNull()).alias("unmatched"))
-    rows = M.valid_scores(joined.where(F.col("_labelled")), "p_churn")
-    counts = rows.groupBy(*g).agg(
-        F.count("*").alias("rows"), F.count_if(F.col("churned") == 1).alias("positives"),
-        M._ratio(F.count_if(F.col("churned") == F.col("predicted")),
-                 F.count("predicted")).alias("_acc"),
-        F.count("predicted").alias("_n_pred"))
-    auc = M.roc_auc(rows, "churned", "p_churn", g, one_class="null").select(*g, "auc")
-    ll = M.log_loss(rows, "churned", "p_churn", g).select(*g, "log_loss")
-    out = groups.join(counts, g, "left").join(auc, g, "left").join(ll, g, "left")
-    return out.select(
-        *g, F.coalesce("rows", F.lit(0)).cast("bigint").alias("rows"),
-        F.coalesce("positives", F.lit(0)).cast("bigint").alias("positives"),
-        "auc", "log_loss",
-        F.when(F.col("_n_pred") > 0, F.col("_acc")).alias("accuracy"),
-        "unmatched")
+    valid = F.col("_labelled").isNotNull() & F.col("p_churn").isNotNull() & ~F.isnan("p_churn")
+    counts = joined.groupBy(*g).agg(
+        F.count_if(valid).alias("rows"), F.count_if(valid & (F.col("churned") == 1)).alias("positives"),
+        F.count_if(valid & (F.col("churned") == F.col("predicted"))).alias("_right"),
+        F.count(F.when(valid, F.col("predicted"))).alias("_predicted"),
+        F.avg(F.when(valid, M.row_loss("churned", "p_churn"))).alias("log_loss"),
+        F.count_if(F.col("_labelled").isNull()).alias("unmatched"))
+    auc = M.roc_auc(joined.where(valid), "churned", "p_churn", g, one_class="null").select(*g, "auc")
+    return counts.join(auc, g, "left").select(
+        *g, "rows", "positives", "auc", "log_loss",
+        F.try_divide(F.col("_right").cast("double"), F.col("_predicted")).alias("accuracy"), "unmatched")
 
 
 # Reference SQL (DuckDB) over views named after the tables.

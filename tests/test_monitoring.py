@@ -41,5 +41,5 @@ def test_multilabel_and_binned_auc_against_exact(spark, request):
 
 
 def test_multilabel_fails_when_a_label_has_one_class(spark, sf001):
-    with pytest.raises(Exception):
+    with pytest.raises(Exception, match="needs both classes"):
         mon.multilabel_auc_by_version(spark, sf001).collect()

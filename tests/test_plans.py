@@ -41,3 +41,11 @@ def test_usage_features_are_known_only_after_the_day_ends(spark, sf001):
     rows = usage.usage_feature_table(spark, sf001).df
     assert rows.where(F.hour("feature_ts") != 0).count() == 0
     assert rows.groupBy("customer_id", "feature_ts").count().where("count > 1").count() == 0
+
+
+@pytest.mark.parametrize("job, scans", [(monitoring.evaluate_snapshot_splits, 1), (monitoring.metrics_by_snapshot, 1),
+                                        (monitoring.roc_curve_by_version, 0), (monitoring.pr_curve_by_version, 0)])
+def test_scans_of_the_score_log(spark, sf001, job, scans):
+    """The AUC and the curves read their written counts; all other metrics share one scan."""
+    plan = job(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Relation [score_id") == scans
