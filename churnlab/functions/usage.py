@@ -19,8 +19,8 @@ REASONS = ("bad_json", "no_event_id", "no_event_time", "no_customer", "bad_kind"
 # Integer fields are typed BIGINT, so a quoted or fractional id does not parse.
 # Text fields keep the raw token text, so a number or a quoted number both arrive.
 EVENT_JSON_SCHEMA = (
-    "event_id BIGINT, customer_id BIGINT, ts STRING, event_ts STRING, kind STRING, "
-    "units STRING, charge STRING, cell STRING, roaming BOOLEAN"
+    "event_id: BIGINT, customer_id: BIGINT, ts: STRING, event_ts: STRING, kind: STRING, "
+    "units: STRING, charge: STRING, cell: STRING, roaming: BOOLEAN"
 )
 
 
@@ -31,13 +31,19 @@ ISO_TIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}(:[0-9]{2}([.][0-9]
 ISO_ZONE = r"(Z|[+-][0-9]{2}:?[0-9]{2})$"
 
 
-def is_json_object(text: Column) -> Column:
-    """Whether a text is one JSON object and nothing else.
+def listed_events(text: Column) -> Column:
+    """The text parsed as the only element of a list of events.
 
-    The parser stops after the first value.  As the only element of a list the
-    object must be followed by the list's end; where the text itself might end
-    the list early, it must also fit as the only field of an object."""
-    listed = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "ARRAY<MAP<STRING, STRING>>", STRICT_JSON)
+    The parser stops after the first value, so a bare event may be followed by
+    anything; inside a list it must be followed by the list's end."""
+    return F.from_json(F.concat(F.lit("["), text, F.lit("]")), f"ARRAY<STRUCT<{EVENT_JSON_SCHEMA}>>", STRICT_JSON)
+
+
+def is_one_object(listed: Column, text: Column) -> Column:
+    """Whether the text behind :func:`listed_events` is one JSON object and nothing else.
+
+    Only a text that might end the list early is parsed again, as the only
+    field of an object."""
     field = F.from_json(F.concat(F.lit('{"r":'), text, F.lit("}")), "r MAP<STRING, STRING>", STRICT_JSON)
     alone = (F.size(listed) == 1) & listed[0].isNotNull()
     return F.coalesce(alone & (~text.rlike(r"\}\s*\]") | field["r"].isNotNull()), F.lit(False))
@@ -50,11 +56,20 @@ def iso_time(text: Column) -> Column:
 
 
 def number(text: Column) -> Column:
-    """A finite decimal number, else null."""
-    value = F.when(F.trim(text).rlike(DECIMAL_NUMBER), F.trim(text).try_cast("double"))
+    """A decimal number, infinite where it is too large for a double, else null."""
+    return F.when(F.trim(text).rlike(DECIMAL_NUMBER), F.trim(text).try_cast("double"))
+
+
+def finite(value: Column) -> Column:
     return F.when(F.abs(value) < float("inf"), value)
 
 
+def computed_once(*columns: Column) -> Column:
+    """The columns as a one-row ``inline``, which the optimizer doesn't merge with
+    later steps: each is computed once a row, however often it is read."""
+    return F.inline(F.array(F.struct(*columns)))
+
+
 def header_value(headers: Column | str, name: str) -> Column:
     """Value of the first header called ``name``, decoded as UTF-8, else null."""
     h = F.col(headers) if isinstance(headers, str) else headers
@@ -70,41 +85,34 @@ def parse_records(records: DataFrame) -> DataFrame:
     charge, cell, roaming, schema, reason, raw.
     """
     text = F.col("value").cast("string")
-    # Parse once per record.  The one-row ``inline`` is a barrier: without it
-    # the optimizer splits the parsed struct into one ``from_json`` per field
-    # read, parsing each record a dozen times.
-    once = records.select(
-        "topic", "partition", "offset", "timestamp", "headers",
-        F.inline(F.array(F.struct(
-            (F.col("value").isNotNull() & F.is_valid_utf8(text) & is_json_object(text)).alias("_object"),
-            F.from_json(text, EVENT_JSON_SCHEMA).alias("_j"),
-            F.make_valid_utf8(text).alias("raw")))))
-    j = F.col("_j")
-    text_time = iso_time(j["event_ts"])
-    ms_time = F.when(j["ts"].rlike(r"^-?[0-9]{1,18}$"),
-                     F.timestamp_millis(j["ts"].cast("bigint")))
-    kind = F.lower(F.trim(j["kind"]))
-    units = number(j["units"])
-    reason = (F.when(~F.col("_object"), F.lit("bad_json"))
-              .when(j["event_id"].isNull(), F.lit("no_event_id"))
-              .when(text_time.isNull() & ms_time.isNull(), F.lit("no_event_time"))
-              .when(j["customer_id"].isNull(), F.lit("no_customer"))
-              .when(kind.isNull() | ~kind.isin(*USAGE_KINDS), F.lit("bad_kind"))
-              .when(units.isNull() | (units < 0), F.lit("bad_units")))
-    return once.select(
-        "topic", "partition", "offset", "timestamp",
+    source = ["topic", "partition", "offset", "timestamp", "headers"]
+    listed = records.select(*source, computed_once(
+        listed_events(text).alias("_listed"),
+        F.is_valid_utf8(text).alias("_utf8"),
+        F.make_valid_utf8(text).alias("raw")))
+    j = F.get("_listed", F.lit(0))
+    ms_time = F.when(j["ts"].rlike(r"^-?[0-9]{1,18}$"), F.timestamp_millis(j["ts"].cast("bigint")))
+    typed = listed.select(*source, "raw", computed_once(
+        (F.coalesce("_utf8", F.lit(False)) & is_one_object(F.col("_listed"), F.col("raw"))).alias("_object"),
         j["event_id"].alias("event_id"),
         j["customer_id"].alias("customer_id"),
-        F.coalesce(text_time, ms_time).alias("event_ts"),
-        kind.alias("kind"),
-        units.alias("units"),
-        number(j["charge"]).alias("charge"),
+        F.coalesce(iso_time(j["event_ts"]), ms_time).alias("event_ts"),
+        F.lower(F.trim(j["kind"])).alias("kind"),
+        number(j["units"]).alias("_units"),
+        number(j["charge"]).alias("_charge"),
         j["cell"].alias("cell"),
-        j["roaming"].alias("roaming"),
-        header_value("headers", "schema").alias("schema"),
-        reason.alias("reason"),
-        "raw",
-    )
+        j["roaming"].alias("roaming")))
+    units = finite(F.col("_units"))
+    reason = (F.when(~F.col("_object"), F.lit("bad_json"))
+              .when(F.col("event_id").isNull(), F.lit("no_event_id"))
+              .when(F.col("event_ts").isNull(), F.lit("no_event_time"))
+              .when(F.col("customer_id").isNull(), F.lit("no_customer"))
+              .when(F.col("kind").isNull() | ~F.col("kind").isin(*USAGE_KINDS), F.lit("bad_kind"))
+              .when(units.isNull() | (units < 0), F.lit("bad_units")))
+    return typed.select(
+        "topic", "partition", "offset", "timestamp", "event_id", "customer_id", "event_ts", "kind",
+        units.alias("units"), finite(F.col("_charge")).alias("charge"), "cell", "roaming",
+        header_value("headers", "schema").alias("schema"), reason.alias("reason"), "raw")
 
 
 def distinct_records(records: DataFrame) -> DataFrame:

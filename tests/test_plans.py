@@ -21,6 +21,12 @@ def test_no_python_udf_in_plan(spark, sf001, job):
         assert marker not in plan
 
 
+def test_usage_records_are_parsed_once(spark, sf001):
+    """The second parse belongs to the rare texts that hold a closing brace and bracket."""
+    plan = usage.clean_events(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("StructField(event_id") == 1
+
+
 def test_scans_read_only_needed_columns(spark, sf001):
     plan = care.care_feature_table(spark, sf001).df._jdf.queryExecution().executedPlan().toString()
     assert "body" not in plan and "subject" not in plan
