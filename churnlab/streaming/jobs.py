@@ -1,8 +1,8 @@
 """Streaming jobs run over a folder of topic files until the topic is drained.
 
 Each job takes ``(spark, data_dir)``: the usage topic is the
-``usage_feed.parquet`` file of ``data_dir`` read as a file stream (a broker
-would be read with :func:`churnlab.sources.broker.read_topic` instead).  The
+``usage_feed.parquet`` table of ``data_dir``, one file or a folder of files,
+read as a file stream (a broker would be read with :func:`churnlab.sources.broker.read_topic` instead).  The
 stream runs with ``availableNow``, so it processes everything present and
 stops; running it again from the same checkpoint resumes where it stopped.
 """
@@ -20,7 +20,8 @@ from churnlab.streaming.ingest import compact_events, read_clean_events, read_ro
 from churnlab.streaming.windows import start_watermark_counts
 from churnlab.workspace import materialize, run_folder
 
-FEED_FILE = "usage_feed.parquet"
+# A pattern, since a stream's plain path must be a folder; it matches a single file and a folder of files alike.
+FEED_FILES = "usage_feed.{parquet}"
 # Batches that the compaction job cuts the feed into, and how many of them lie between two merges.
 COMPACTION_BATCHES = 20
 COMPACT_EVERY = 8
@@ -29,7 +30,7 @@ CLEAN_COLUMNS = ("event_id", "customer_id", "event_ts", "kind", "units", "charge
 
 
 def feed_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_topic_files(spark, data_dir, FEED_FILE)
+    return read_topic_files(spark, f"{data_dir.rstrip('/')}/{FEED_FILES}")
 
 
 def usage_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -23,6 +23,22 @@ def test_raw_records_arrive_unchanged(spark, sf0001):
     assert same_rows(jobs.source_stream(spark, sf0001), spark.read.parquet(f"{sf0001}/usage_feed.parquet"))
 
 
+def _as_folder(table: str, folder) -> str:
+    """A copy of the usage feed whose table is a folder of two files."""
+    (folder / "usage_feed.parquet").mkdir()
+    feed = pq.read_table(table)
+    half = len(feed) // 2
+    for k, part in enumerate([feed.slice(0, half), feed.slice(half)]):
+        pq.write_table(part, folder / "usage_feed.parquet" / f"part-{k}.parquet")
+    return str(folder)
+
+
+def test_a_feed_stored_as_a_folder_arrives_whole(spark, sf0001, tmp_path):
+    data_dir = _as_folder(f"{sf0001}/usage_feed.parquet", tmp_path)
+    assert same_rows(jobs.source_stream(spark, data_dir), spark.read.parquet(f"{sf0001}/usage_feed.parquet"))
+    assert same_rows(jobs.usage_stream_ingest(spark, data_dir), jobs.usage_stream_ingest(spark, sf0001))
+
+
 def test_ingested_events_are_the_clean_events(spark, sf0001):
     got = jobs.usage_stream_ingest(spark, sf0001)
     assert not got.isEmpty() and same_rows(got, usage.clean_events(spark, sf0001).select(*got.columns))
