@@ -8,7 +8,8 @@ the counts alone.
 
 The network is trained in numpy by backpropagation through windows of text, the
 state carried from window to window.  Trainers work side by side, each on its own
-share of the sampled documents, and their weights are averaged after every round.
+share of the documents, and their weights are averaged after every round.  Every
+training document is learnt from.
 Scoring runs many documents abreast, each from its first word to its last.
 
 Frequent words are known to every task.  Other words meet their counts in a join.
@@ -42,15 +43,12 @@ WORD_CLASSES = 62
 ENDING_CLASSES = 64
 
 HIDDEN = 32
-# The network learns from SAMPLE_SHARE of the training words, or from
-# LEAST_WORDS if that is more, split among trainers.  A trainer reads about
-# TRAINER_WORDS a round; on a small corpus it reads its share again.
-SAMPLE_SHARE = 1 / 32
-LEAST_WORDS = 400_000
-TRAINER_WORDS = 100_000
+# The network learns from all training words, split among rounds and trainers.  A
+# trainer reads about TRAINER_WORDS a round; a small corpus is read again.
+TRAINER_WORDS = 500_000
 ROUNDS = 4
 WINDOW = 32
-TRAINING_LANES = 32
+TRAINING_LANES = 128
 LEARNING_RATE = 4e-3
 LARGEST_GRADIENT = 1.0
 # Scoring: documents side by side, and words that are gathered before it starts.
@@ -240,8 +238,9 @@ class RecurrentNetwork:
     def learn(self, ids: np.ndarray, rate: float) -> None:
         """One pass over a stream of class ids in which every document ends with class 0."""
         lanes = max(1, min(TRAINING_LANES, len(ids) // WINDOW))
-        steps = len(ids) // lanes
-        streams = np.ascontiguousarray(ids[:lanes * steps].reshape(lanes, steps).T)
+        steps = -(-len(ids) // lanes)
+        # The last lane is filled up with the first words.
+        streams = np.ascontiguousarray(np.resize(ids, (lanes, steps)).T)
         state = np.zeros((lanes, HIDDEN), dtype=np.float32)
         first, second = np.zeros_like(self.weights), np.zeros_like(self.weights)
         for n, start in enumerate(range(0, steps, WINDOW), 1):
@@ -311,33 +310,41 @@ class RecurrentNetwork:
         return result
 
 
-def train_network(docs: DataFrame, counts: WordCounts, rounds: int = ROUNDS) -> RecurrentNetwork:
-    """Fit the network on a sample of ``docs(doc_id, text)`` that grows with them."""
-    network = RecurrentNetwork.start(counts.class_mass)
-    wanted = max(LEAST_WORDS, counts.tokens * SAMPLE_SHARE)
-    trainers = max(1, round(min(wanted, counts.tokens) / TRAINER_WORDS))
-    draw = F.shiftrightunsigned(F.xxhash64(F.lit(3), "doc_id", "text"), 11) / float(1 << 53)
+def learning_parts(docs: DataFrame, counts: WordCounts, rounds: int) -> tuple[DataFrame, int]:
+    """``docs(doc_id, text)`` -> ``(part, trainer, place, ids)``, the classes of every document's words, and the number of parts.
+
+    A large corpus has a part for each round, a small one fewer."""
+    parts = max(1, min(rounds, counts.tokens // TRAINER_WORDS))
+    trainers = max(1, round(counts.tokens / parts / TRAINER_WORDS))
     classes = counts.classes
 
-    @F.pandas_udf("array<short>")
+    @F.pandas_udf("binary")
     def class_ids(texts: pd.Series) -> pd.Series:
-        return pd.Series([np.array([classes.of(w) for w in tokens_of(t)], dtype=np.int16) for t in texts])
+        known = _Numbers(classes, {})
+        return pd.Series([np.fromiter(map(known.__getitem__, tokens_of(t)), dtype=np.int16).tobytes() for t in texts])
+
+    share = F.pmod(F.xxhash64(F.lit(4), "doc_id", "text"), F.lit(parts * trainers))
+    return docs.select((share % parts).alias("part"), F.floor(share / parts).alias("trainer"), F.xxhash64(F.lit(5), "doc_id", "text").alias("place"),
+                       class_ids(F.col("text").cast("binary")).alias("ids")), parts
 
-    sample = docs.where(draw < wanted / max(1, counts.tokens)).select(
-        F.pmod(F.xxhash64(F.lit(4), "doc_id", "text"), F.lit(trainers)).alias("trainer"),
-        F.xxhash64(F.lit(5), "doc_id", "text").alias("place"), class_ids(F.col("text").cast("binary")).alias("ids"))
-    sample = materialize(sample, "language_sample")
+
+def train_network(docs: DataFrame, counts: WordCounts, rounds: int = ROUNDS) -> RecurrentNetwork:
+    """Fit the network on all of ``docs(doc_id, text)``: a large corpus is read once, a small one several times."""
+    network = RecurrentNetwork.start(counts.class_mass)
+    rows, parts = learning_parts(docs, counts, rounds)
+    rows = materialize(rows, "language_classes")
     for number in range(rounds):
         weights, size = network.weights, network.classes
         rate = LEARNING_RATE * (1 - number / rounds)
 
         def learn(share: pd.DataFrame) -> pd.DataFrame:
             own = RecurrentNetwork(weights.copy(), size)
-            ids = np.concatenate(share.sort_values("place")["ids"].to_list()).astype(np.int64)
+            ids = np.frombuffer(b"".join(share.sort_values("place")["ids"]), dtype=np.int16).astype(np.int64)
             own.learn(np.tile(ids, max(1, TRAINER_WORDS // len(ids))), rate)
             return pd.DataFrame({"weights": [own.weights]})
 
-        learnt = materialize(sample.groupBy("trainer").applyInPandas(learn, "weights array<float>"), "language_weights")
+        part = rows.where(F.col("part") == number % parts)
+        learnt = materialize(part.groupBy("trainer").applyInPandas(learn, "weights array<float>"), "language_weights")
         mean = learnt.select(F.posexplode("weights")).groupBy("pos").agg(F.avg("col").alias("w")).orderBy("pos").toArrow()
         if len(mean):
             network = RecurrentNetwork(mean["w"].to_numpy().astype(np.float32), size)

@@ -70,6 +70,16 @@ def test_scores_counts_and_odd_rows(spark, monkeypatch):
     assert np.mean(gains) > 0.6 * math.log10(2)
 
 
+def test_every_document_is_learnt_from(spark, monkeypatch):
+    monkeypatch.setattr(lm, "TRAINER_WORDS", 500)
+    docs = spark.createDataFrame(list(enumerate(made_up_texts())), "doc_id long, text string")
+    counts = lm.WordCounts.of(docs)
+    rows, parts = lm.learning_parts(docs, counts, 3)
+    found = rows.collect()
+    assert parts == 3 and {r.part for r in found} == {0, 1, 2} and len({r.trainer for r in found}) > 1
+    assert len(found) == docs.count() and sum(len(r.ids) // 2 for r in found) == counts.tokens
+
+
 def test_scores_do_not_depend_on_neighbours():
     network = lm.RecurrentNetwork.start(np.arange(1.0, 10.0))
     network.weights = np.random.default_rng(3).normal(0, 0.5, len(network.weights)).astype(np.float32)
