@@ -51,6 +51,11 @@ def test_merged_daily_totals_are_the_rollup(spark, sf0001):
     assert not got.isEmpty() and same_rows(got.select(*keys, *rounded), usage.usage_daily_rollup(spark, sf0001).select(*keys, *rounded))
 
 
+def test_watermark_counts_of_a_feed_stored_as_a_folder(spark, sf0001, tmp_path):
+    got = jobs.usage_watermark_counts(spark, _as_folder(f"{sf0001}/usage_feed.parquet", tmp_path)).select("window_start", "kind", "events")
+    assert not got.isEmpty() and same_rows(got, jobs.usage_watermark_counts(spark, sf0001).select(*got.columns))
+
+
 def test_watermark_emits_full_windows_and_drops_late_events(spark, sf0001, tmp_path):
     """Events made up for the test, one file a micro-batch: (event_id, time, kind, units)."""
     batches = [
