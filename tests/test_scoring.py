@@ -55,3 +55,10 @@ def test_stream_scores_dont_depend_on_the_batches(spark, sf001, trained, tmp_pat
     assert [r[:3] for r in whole] == sorted(map(tuple, expected.collect()))
     direct = _scores(scoring.score_keys(model, spark.createDataFrame([r[:2] for r in whole], "customer_id long, as_of_ts timestamp")))
     assert all(direct[r[:2]] == r[3:] for r in whole)
+
+
+def test_stream_scores_of_a_feed_stored_as_a_folder(spark, sf001, trained, tmp_path):
+    read_table(spark, sf001, "usage_feed").limit(500).repartition(2).write.parquet(f"{tmp_path}/usage_feed.parquet")
+    got = stream.score_usage_stream(spark, str(tmp_path), trained.model_path)
+    expected = clean_events(spark, str(tmp_path)).groupBy("customer_id").agg(F.max("event_ts"), F.count("*"))
+    assert sorted(tuple(r)[:3] for r in got.collect()) == sorted(map(tuple, expected.collect())) != []
