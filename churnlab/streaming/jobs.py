@@ -25,6 +25,7 @@ FEED_FILES = "usage_feed.{parquet}"
 # Batches that the compaction job cuts the feed into, and how many of them lie between two merges.
 COMPACTION_BATCHES = 20
 COMPACT_EVERY = 8
+TOPIC_FILE_ROWS = 100_000
 CLEAN_COLUMNS = ("event_id", "customer_id", "event_ts", "kind", "units", "charge", "cell",
                  "roaming", "schema", "broker_ts")
 
@@ -61,12 +62,13 @@ def compact_usage_events(spark: SparkSession, data_dir: str, batches: int = COMP
     feed = read_table(spark, data_dir, "usage_feed")
     ranked = with_ranks(feed, [], ["timestamp", "topic", "partition", "offset"])
     slices = f"{topic}/slices"
-    ranked.withColumn("slice", F.expr(f"(rank - 1) * {batches} div group_rows")).drop("rank", "group_rows").write.partitionBy("slice").parquet(slices)
+    ranked.withColumn("slice", F.expr(f"(rank - 1) * {batches} div group_rows")).drop("rank", "group_rows").write.option(
+        "maxRecordsPerFile", TOPIC_FILE_ROWS).partitionBy("slice").parquet(slices)
     present = sorted(r[0] for r in spark.read.parquet(slices).select("slice").distinct().collect()) if not feed.isEmpty() else []
     for number, part in enumerate(present, 1):
         # The topic grows by one file folder at a time, as it would between two runs.
         arrived = spark.read.schema(SCHEMAS["usage_feed"]).parquet(f"{slices}/slice={part}")
-        arrived.coalesce(1).write.mode("append").parquet(f"{topic}/records")
+        arrived.write.mode("append").parquet(f"{topic}/records")
         start_ingest(read_topic_files(spark, f"{topic}/records"), root).awaitTermination()
         if number % COMPACT_EVERY == 0 and number < len(present):
             compact_events(spark, root)

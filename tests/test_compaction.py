@@ -14,6 +14,13 @@ def test_job_matches_the_batch_result(spark, sf0001):
     assert {r.event_day: (r.rows_after, round(r.units_after, 3)) for r in rows} == expected
 
 
+def test_a_large_batch_arrives_in_several_files(spark, sf0001, tmp_path, monkeypatch):
+    monkeypatch.setattr(jobs, "TOPIC_FILE_ROWS", 20)
+    monkeypatch.setattr(jobs, "run_folder", lambda _, purpose: f"{tmp_path}/{purpose}")
+    jobs.compact_usage_events(spark, sf0001, batches=2)
+    assert len(glob.glob(f"{tmp_path}/usage_topic/records/*.parquet")) > 4
+
+
 def test_merges_keep_events_also_when_cut_off(spark, sf0001, tmp_path):
     root = str(tmp_path)
     feed = read_table(spark, sf0001, "usage_feed")
