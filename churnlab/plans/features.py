@@ -75,13 +75,16 @@ def training_set(spark: SparkSession, data_dir: str) -> DataFrame:
     return training_rows(spark, data_dir)
 
 
-def split_training_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+def split_training_rows(spark: SparkSession, data_dir: str, tables: dict[str, FeatureTable] | None = None) -> DataFrame:
     """The training set with its exact stratified split (test share 0.25, seed 42).
 
+    ``tables`` are the feature tables, where the caller has them already.
+
     The assembled set is checkpointed once, so the split's class counts, the
     fit statistics and the final rows all read it instead of re-running every
     lookup."""
-    rows = materialize(training_rows(spark, data_dir), "training_set")
+    labels = read_table(spark, data_dir, "churn_labels")
+    rows = materialize(build_training_set(labels, tables or feature_tables(spark, data_dir)), "training_set")
     return materialize(stratified_split(rows, KEY_COLS, LABEL_COL, TEST_SIZE, SEED), "split")
 
 

@@ -59,9 +59,9 @@ def train_churn_model_with_lookups(spark: SparkSession, data_dir: str) -> DataFr
     return train_lookup_model(spark, data_dir).metrics
 
 
-def _fit(spark: SparkSession, data_dir: str, forest=DEFAULT_FOREST):
+def _fit(spark: SparkSession, data_dir: str, forest=DEFAULT_FOREST, tables=None):
     """The split training set and the model fitted on its training rows."""
-    rows = FT.split_training_rows(spark, data_dir)
+    rows = FT.split_training_rows(spark, data_dir, tables)
     train = rows.where(F.col("split") == "train")
     model = fit_churn_model(train, FT.KEY_COLS, FT.LABEL_COL, FT.NUMERIC_FEATURES,
                             FT.CATEGORICAL_FEATURES, forest)
@@ -106,8 +106,8 @@ def predict_label(spark: SparkSession, data_dir: str) -> DataFrame:
 def model_save_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score test rows, save the model with lookup specs and example rows,
     reload it from its folder alone and score again."""
-    rows, model = _fit(spark, data_dir)
     tables = FT.feature_tables(spark, data_dir)
+    rows, model = _fit(spark, data_dir, tables=tables)
     model.meta["lookups"] = [tables[n].spec(features) for n, features in FT.LOOKUP_FEATURES.items()]
     path = run_folder(spark, "models")
     model.save(path, rows.drop("split"))

@@ -109,3 +109,10 @@ def test_predictions_for_unseen_rows(spark, split_rows):
     scored = modeling.predict_proba(spark, "").collect()
     assert len(scored) == len(TEST)
     assert all(sum(r.probability) == pytest.approx(1) and r.p_churn == r.probability[1] and (r.p_churn > 0.5) == (r.churned == 1) for r in scored)
+
+
+def test_saved_model_shares_its_feature_tables_with_the_training_set(spark, sf001, monkeypatch):
+    build, built = features.feature_tables, []
+    monkeypatch.setattr(features, "feature_tables", lambda *args: built.append(args) or build(*args))
+    rows = modeling.model_save_load(spark, sf001).collect()
+    assert len(built) == 1 and rows and all(r.p_saved == r.p_loaded for r in rows)
