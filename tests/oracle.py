@@ -46,12 +46,17 @@ def _plain(v):
     return str(v)
 
 
+def _sortable(col: pd.Series) -> pd.Series:
+    """Lists as text, since they can't be sorted by themselves."""
+    return col.map(lambda v: _plain(v) if isinstance(v, (list, tuple, np.ndarray)) else v) if col.dtype == object else col
+
+
 def assert_frames_match(actual: pd.DataFrame, expected: pd.DataFrame, keys: list[str],
                         rel: float = 1e-9, abs_: float = 1e-9) -> None:
     assert list(actual.columns) == list(expected.columns), (list(actual.columns), list(expected.columns))
     assert len(actual) == len(expected), (len(actual), len(expected))
-    a = actual.apply(_norm).sort_values(keys).reset_index(drop=True)
-    e = expected.apply(_norm).sort_values(keys).reset_index(drop=True)
+    a = actual.apply(_norm).sort_values(keys, key=_sortable).reset_index(drop=True)
+    e = expected.apply(_norm).sort_values(keys, key=_sortable).reset_index(drop=True)
     for c in a.columns:
         x, y = a[c], e[c]
         if pd.api.types.is_float_dtype(x) or pd.api.types.is_float_dtype(y):
