@@ -50,7 +50,7 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
 
-def _stored(spark: SparkSession, path: str, schema: str) -> DataFrame:
+def stored_rows(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """All batches below ``path``; no rows before the first one."""
     return spark.read.schema(schema).parquet(path) if _exists(spark, path) else spark.createDataFrame([], schema)
 
@@ -134,7 +134,7 @@ def _merged_upto(spark: SparkSession, paths: IngestPaths, before: int | None = N
 def _stored_events(spark: SparkSession, paths: IngestPaths, before: int | None = None) -> DataFrame:
     """Every stored delivery (of batches below ``before``): the newest merge and the batches after it."""
     upto = _merged_upto(spark, paths, before)
-    later = _stored(spark, paths.events, EVENT_SCHEMA).where(F.col("batch_id") > upto)
+    later = stored_rows(spark, paths.events, EVENT_SCHEMA).where(F.col("batch_id") > upto)
     if before is not None:
         later = later.where(F.col("batch_id") < before)
     later = later.drop("batch_id")
@@ -146,7 +146,7 @@ def compact_events(spark: SparkSession, root: str, rows_per_file: int = ROWS_PER
 
     Run it between two runs of the stream.  Running it again changes nothing."""
     paths = IngestPaths(root)
-    last = _stored(spark, paths.events, EVENT_SCHEMA).agg(F.max("batch_id")).first()[0]
+    last = stored_rows(spark, paths.events, EVENT_SCHEMA).agg(F.max("batch_id")).first()[0]
     upto = _merged_upto(spark, paths)
     if last is None or last <= upto:
         return upto
@@ -176,9 +176,9 @@ def read_clean_events(spark: SparkSession, root: str) -> DataFrame:
 
 
 def read_quarantine(spark: SparkSession, root: str) -> DataFrame:
-    return distinct_records(_stored(spark, IngestPaths(root).quarantine, QUARANTINE_SCHEMA).drop("batch_id"))
+    return distinct_records(stored_rows(spark, IngestPaths(root).quarantine, QUARANTINE_SCHEMA).drop("batch_id"))
 
 
 def read_rollup(spark: SparkSession, root: str) -> DataFrame:
     """Current daily totals; days whose events all moved elsewhere are gone."""
-    return _add_up(_stored(spark, IngestPaths(root).rollup, ROLLUP_SCHEMA)).where(F.col("events") > 0)
+    return _add_up(stored_rows(spark, IngestPaths(root).rollup, ROLLUP_SCHEMA)).where(F.col("events") > 0)

@@ -16,8 +16,8 @@ from churnlab.functions.time import utc_day
 from churnlab.operators.ranks import with_ranks
 from churnlab.sources.broker import read_topic_files
 from churnlab.sources.tables import SCHEMAS, read_table
-from churnlab.streaming.ingest import compact_events, read_clean_events, read_rollup, start_ingest
-from churnlab.streaming.windows import start_watermark_counts
+from churnlab.streaming.ingest import compact_events, read_clean_events, read_rollup, start_ingest, stored_rows
+from churnlab.streaming.windows import COUNT_SCHEMA, start_watermark_counts
 from churnlab.workspace import materialize, run_folder
 
 # A pattern, since a stream's plain path must be a folder; it matches a single file and a folder of files alike.
@@ -31,7 +31,7 @@ CLEAN_COLUMNS = ("event_id", "customer_id", "event_ts", "kind", "units", "charge
 
 
 def feed_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_topic_files(spark, f"{data_dir.rstrip('/')}/{FEED_FILES}")
+    return read_topic_files(spark, f"{data_dir.rstrip('/')}/{FEED_FILES}", file_glob="*")
 
 
 def usage_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,4 +92,4 @@ def usage_watermark_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     root = run_folder(spark, "usage_watermark")
     start_watermark_counts(feed_stream(spark, data_dir), f"{root}/counts",
                            f"{root}/_checkpoint").awaitTermination()
-    return spark.read.parquet(f"{root}/counts")
+    return stored_rows(spark, f"{root}/counts", COUNT_SCHEMA)

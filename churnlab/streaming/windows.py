@@ -10,6 +10,7 @@ from churnlab.functions.usage import parse_records
 
 WATERMARK_DELAY = "2 hours"
 WINDOW = "1 hour"
+COUNT_SCHEMA = "window_start TIMESTAMP, kind STRING, events BIGINT, units DOUBLE"
 
 
 def valid_events_stream(records: DataFrame, delay: str = WATERMARK_DELAY) -> DataFrame:

@@ -56,6 +56,19 @@ def test_watermark_counts_of_a_feed_stored_as_a_folder(spark, sf0001, tmp_path):
     assert not got.isEmpty() and same_rows(got, jobs.usage_watermark_counts(spark, sf0001).select(*got.columns))
 
 
+def test_a_topic_without_files_gives_no_rows(spark, tmp_path):
+    (tmp_path / "usage_feed.parquet").mkdir()
+    assert jobs.usage_watermark_counts(spark, str(tmp_path)).isEmpty()
+    assert jobs.usage_stream_ingest(spark, str(tmp_path)).isEmpty()
+
+
+def test_feed_files_may_have_any_name(spark, sf0001, tmp_path):
+    data_dir = _as_folder(f"{sf0001}/usage_feed.parquet", tmp_path)
+    (tmp_path / "usage_feed.parquet" / "part-1.parquet").rename(tmp_path / "usage_feed.parquet" / "part-1")
+    counts = jobs.usage_watermark_counts(spark, data_dir).select("window_start", "kind", "events")
+    assert not counts.isEmpty() and same_rows(counts, jobs.usage_watermark_counts(spark, sf0001).select(*counts.columns))
+
+
 def test_watermark_emits_full_windows_and_drops_late_events(spark, sf0001, tmp_path):
     """Events made up for the test, one file a micro-batch: (event_id, time, kind, units)."""
     batches = [
