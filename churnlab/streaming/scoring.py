@@ -15,7 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 from churnlab.operators.model import ChurnModel
 from churnlab.plans.modeling import train_lookup_model
 from churnlab.plans.scoring import score_keys
-from churnlab.streaming.ingest import IngestPaths, UsageIngest, read_clean_events
+from churnlab.streaming.ingest import IngestPaths, UsageIngest, read_clean_events, stored_rows
 from churnlab.streaming.jobs import feed_stream
 from churnlab.workspace import run_folder
 
@@ -46,7 +46,7 @@ def start_scoring(records: DataFrame, root: str, model: ChurnModel) -> Streaming
 def read_latest_scores(spark: SparkSession, root: str) -> DataFrame:
     """One row per customer with a clean event: its latest score and its number of events."""
     events = read_clean_events(spark, root).groupBy("customer_id").agg(F.count("*").alias("events"))
-    scores = spark.read.schema(SCORE_SCHEMA).parquet(f"{root}/scores")
+    scores = stored_rows(spark, f"{root}/scores", SCORE_SCHEMA)
     latest = scores.groupBy("customer_id").agg(F.max(F.struct("as_of_ts", "p_churn", "prediction")).alias("s"))
     return events.join(latest, "customer_id").select("customer_id", "s.as_of_ts", "events", "s.p_churn", "s.prediction")
 

@@ -62,3 +62,8 @@ def test_stream_scores_of_a_feed_stored_as_a_folder(spark, sf001, trained, tmp_p
     got = stream.score_usage_stream(spark, str(tmp_path), trained.model_path)
     expected = clean_events(spark, str(tmp_path)).groupBy("customer_id").agg(F.max("event_ts"), F.count("*"))
     assert sorted(tuple(r)[:3] for r in got.collect()) == sorted(map(tuple, expected.collect())) != []
+
+
+def test_no_scores_from_a_topic_without_files(spark, trained, tmp_path):
+    (tmp_path / "usage_feed.parquet").mkdir()
+    assert stream.score_usage_stream(spark, str(tmp_path), trained.model_path).isEmpty()
