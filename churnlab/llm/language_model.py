@@ -38,6 +38,7 @@ END = b""
 LONGEST_WORD = 64  # bytes; longer words go by their digest
 FREQUENT_WORDS = 1 << 17  # words whose counts every task knows
 COUNTED_AT_ONCE = 1 << 19
+REMEMBERED_WORDS = 1 << 16  # rarer words whose class a task remembers
 # Classes: the end, the most frequent words alone, frequent endings, all others.
 WORD_CLASSES = 62
 ENDING_CLASSES = 64
@@ -54,7 +55,8 @@ LARGEST_GRADIENT = 1.0
 # Scoring: documents side by side, and words that are gathered before it starts.
 LANES = 256
 STEPS = 16
-GATHERED_WORDS = 1 << 22
+GATHERED_WORDS = 1 << 20
+TEXTS_AT_ONCE = 200  # split into words together
 
 
 def tokens_of(text: bytes | None) -> list[bytes]:
@@ -156,7 +158,7 @@ class _Numbers(dict):
         self.classes, self.frequent = classes, frequent
 
     def __missing__(self, token: bytes) -> int:
-        if len(self) > len(self.frequent) + COUNTED_AT_ONCE:
+        if len(self) > len(self.frequent) + REMEMBERED_WORDS:
             self.clear()
             self.update(zip(self.frequent, range(len(self.frequent))))
         value = self[token] = len(self.frequent) + self.classes.of(token)
@@ -362,7 +364,6 @@ def score_documents(docs: DataFrame, counts: WordCounts, network: RecurrentNetwo
     log_mass = np.log10(counts.class_mass)
     schema = T.StructType([*others, *T._parse_datatype_string(
         "_tokens long, _frequent long, _counted double, _class_part double, _rare array<struct<token: binary, n: long>>").fields])
-    rare_type = pa.list_(pa.struct([("token", pa.binary()), ("n", pa.int64())]))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # Number of a token: below len(logs) for frequent ones, from there on by class.
@@ -382,8 +383,8 @@ def score_documents(docs: DataFrame, counts: WordCounts, network: RecurrentNetwo
                 yield pa.RecordBatch.from_arrays([*columns[:-1], own, columns[-1]], schema.names)
                 start += len(batch)
 
-        for batch in batches:
-            sizes, common, counted, rare = [], [], [], []
+        for batch in (whole.slice(start, TEXTS_AT_ONCE) for whole in batches for start in range(0, len(whole), TEXTS_AT_ONCE)):
+            sizes, common, counted, rare, rare_counts, stops = [], [], [], [], [], [0]
             for text in batch.column(len(others)):
                 tokens = tokens_of(text.as_py())
                 own = np.fromiter(map(numbers.__getitem__, tokens), dtype=np.int64, count=len(tokens))
@@ -392,11 +393,16 @@ def score_documents(docs: DataFrame, counts: WordCounts, network: RecurrentNetwo
                 sizes.append(len(tokens))
                 common.append(len(tokens) - unknown.total())
                 counted.append(logs[own].sum())
-                rare.append([{"token": t, "n": n} for t, n in unknown.items()])
+                rare.extend(unknown)
+                rare_counts.extend(unknown.values())
+                stops.append(len(rare))
                 words += len(tokens)
+            rare_words = pa.StructArray.from_arrays([pa.array(rare, pa.binary()), pa.array(rare_counts, pa.int64())], ["token", "n"])
+            # Taken, not sliced: a slice would keep the texts in memory.
+            own_columns = [column.take(pa.array(range(len(batch)))) for column in batch.columns[:len(others)]]
             waiting.append(pa.RecordBatch.from_arrays(
-                [*batch.columns[:len(others)], pa.array(sizes, pa.int64()), pa.array(common, pa.int64()),
-                 pa.array(counted, pa.float64()), pa.array(rare, rare_type)],
+                [*own_columns, pa.array(sizes, pa.int64()), pa.array(common, pa.int64()),
+                 pa.array(counted, pa.float64()), pa.ListArray.from_arrays(pa.array(stops, pa.int32()), rare_words)],
                 [*schema.names[:-2], schema.names[-1]]))
             if words > GATHERED_WORDS:
                 yield from scored()

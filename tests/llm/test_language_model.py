@@ -80,6 +80,17 @@ def test_every_document_is_learnt_from(spark, monkeypatch):
     assert len(found) == docs.count() and sum(len(r.ids) // 2 for r in found) == counts.tokens
 
 
+def test_remembered_words_are_bounded(monkeypatch):
+    monkeypatch.setattr(lm, "REMEMBERED_WORDS", 10)
+    frequent = {b"mor": 1.0, b"tal": 0.5}
+    classes = lm.WordClasses.choose([(b"mor", 9), (b"tal", 3)])
+    numbers = lm._Numbers(classes, frequent)
+    for i in range(100):
+        word = b"made-up-%d" % i
+        assert numbers[word] == len(frequent) + classes.of(word) and len(numbers) <= 13
+    assert (numbers[b"mor"], numbers[b"tal"]) == (0, 1)
+
+
 def test_scores_do_not_depend_on_neighbours():
     network = lm.RecurrentNetwork.start(np.arange(1.0, 10.0))
     network.weights = np.random.default_rng(3).normal(0, 0.5, len(network.weights)).astype(np.float32)
