@@ -21,6 +21,7 @@ from churnlab.llm.tables import packed, read_table
 from churnlab.workspace import materialize
 
 BUCKETS = 1 << 16
+REMEMBERED_TOKENS = 1 << 17  # by each task, so that most are hashed once
 TARGET_SAMPLE = 20000  # good documents that the target model counts at most
 SEED = 11
 # Log weights are per document up to this many n-grams and scaled down to it
@@ -38,7 +39,7 @@ class _Tokens(dict):
     """Run without white space -> hash of its words (low half) and of its punctuation (high half)."""
 
     def __missing__(self, token: str) -> int:
-        if len(self) > 1 << 19:
+        if len(self) > REMEMBERED_TOKENS:
             self.clear()
         parts = _PARTS.findall(token)
         words, marks = "".join(p[0] for p in parts), "".join(p[1] for p in parts)

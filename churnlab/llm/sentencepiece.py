@@ -28,10 +28,10 @@ from churnlab.llm.tables import read_table
 SPACE = "▁"
 _STRETCH = re.compile(f"{SPACE}+[^{SPACE}]*")
 # Stretches remembered between batches, so that each is indexed once.
-MOST_REMEMBERED = 1 << 19
+MOST_REMEMBERED = 1 << 17
 # Characters indexed at a time.
-INDEXED_CHARS = 1 << 18
-BATCH_ROWS = 400
+INDEXED_CHARS = 1 << 16
+BATCH_ROWS = 100
 
 
 class _Stretches(dict):

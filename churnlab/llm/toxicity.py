@@ -32,6 +32,7 @@ UNLABELLED_SAMPLE = 9000
 BEGINNINGS = (4, 5)
 ID_MARKS = 1 << 20
 COUNTED_AT_ONCE = 1 << 19  # features that a task counts before it passes the counts on
+REMEMBERED_TOKENS = 1 << 17  # by each task, so that most are hashed once
 LEAST_EVIDENCE = 4.0  # standard errors by which a feature is over-represented in toxic text
 STEPS = 400
 PENALTY = 6e-4
@@ -69,7 +70,7 @@ class ToxicityModel:
         known: dict[str, tuple[int, ...]] = {}
         result = []
         for text in texts:
-            if len(known) > 1 << 19:
+            if len(known) > REMEMBERED_TOKENS:
                 known.clear()
             found: set[int] = set()
             for token in set(text.lower().split()) if text else ():
@@ -184,10 +185,11 @@ def count_features(texts: DataFrame, among: DataFrame | None = None) -> DataFram
                         own = known[token] = features_of_token(token)
                     found.update(own)
                 counts.update(found)
-                if len(counts) > COUNTED_AT_ONCE or len(known) > COUNTED_AT_ONCE:
+                if len(known) > REMEMBERED_TOKENS:
+                    known.clear()
+                if len(counts) > COUNTED_AT_ONCE:
                     yield counted()
                     counts.clear()
-                    known.clear()
         yield counted()
 
     counts = texts.select("text").mapInPandas(count, "feature long, n long")

@@ -98,3 +98,16 @@ def test_kth_largest_with_ties(spark, k):
     values = [rng.choice((rng.gauss(0, 1), 0.25, -1e300, 7.0)) for _ in range(500)]
     frame = spark.createDataFrame([(v,) for v in values], "x double")
     assert quality.kth_largest(frame, "x", k) == sorted(values, reverse=True)[k - 1]
+
+
+def test_remembered_tokens_are_bounded_and_change_nothing(monkeypatch):
+    """Texts made up for the test, with more words than a task may remember."""
+    texts = [" ".join(f"made{i * j % 97}up, vile{j}" for j in range(30)) for i in range(20)] + [None, ""]
+    model = toxicity.ToxicityModel({f: 0.1 for j in range(0, 30, 3) for f in toxicity.features_of_token(f"vile{j}")}, -1.0)
+    scores, tokens = model.scores(texts), quality._Tokens()
+    grams = [quality.ngrams(t, tokens).tolist() for t in texts]
+    monkeypatch.setattr(toxicity, "REMEMBERED_TOKENS", 10)
+    monkeypatch.setattr(quality, "REMEMBERED_TOKENS", 10)
+    few = quality._Tokens()
+    assert model.scores(texts).tolist() == scores.tolist()
+    assert [quality.ngrams(t, few).tolist() for t in texts] == grams and len(few) <= 11 < len(tokens)
