@@ -54,10 +54,14 @@ LEARNING_RATE = 4e-3
 LARGEST_GRADIENT = 1.0
 # Scoring: documents side by side, and words that are gathered before it starts.
 LANES = 256
-STEPS = 16
+STEPS = 64
 GATHERED_WORDS = 1 << 20
 TEXTS_AT_ONCE = 200  # split into words together
 
+SPACE = b" \t\n\v\f\r"
+_IS_SPACE = np.isin(np.arange(256), list(SPACE))
+_FIRST_BYTES = np.array([(1 << 8 * n) - 1 for n in range(9)], dtype=np.uint64)
+
 
 def tokens_of(text: bytes | None) -> list[bytes]:
     """The words of a UTF-8 text, A-Z lower-cased, and the end."""
@@ -118,6 +122,40 @@ class WordClasses:
         return self.endings.get(word[-2:], self.number - 1) if own is None else own
 
 
+class TextClasses:
+    """The classes of all words of a text, found in its bytes without making each word an object."""
+
+    def __init__(self, classes: WordClasses):
+        self.classes = classes
+        # By the last two bytes; a word of one byte has white space before it.
+        self.by_ending = np.full((256, 256), classes.number - 1, dtype=np.int16)
+        for ending, own in classes.endings.items():
+            self.by_ending[list(ending[:-1] or SPACE), ending[-1]] = own
+        short = sorted((int.from_bytes(w, "little"), len(w), own) for w, own in classes.words.items() if 0 < len(w) <= 8 and b"\0" not in w)
+        self.short = np.array([s[0] for s in short], dtype=np.uint64)
+        self.short_length, self.short_class = np.array([s[1:] for s in short], dtype=np.int16).reshape(-1, 2).T
+        self.other_lengths = sorted({len(w) for w in classes.words if w and (len(w) > 8 or b"\0" in w)})
+
+    def of(self, text: bytes | None) -> np.ndarray:
+        """The class of each of :func:`tokens_of`."""
+        padded = b" " + (text or b"").lower() + b" " * 8
+        marks = np.frombuffer(padded, dtype=np.uint8)
+        edges = np.flatnonzero(np.diff(_IS_SPACE[marks])) + 1
+        starts, ends = edges[::2], edges[1::2]
+        lengths = ends - starts
+        found = np.zeros(len(starts) + 1, dtype=np.int16)  # the end has class 0
+        found[:-1] = self.by_ending[marks[ends - 2], marks[ends - 1]]
+        if len(self.short):
+            first = np.ndarray(len(padded) - 7, dtype="<u8", buffer=padded, strides=(1,))[starts]
+            first &= _FIRST_BYTES[np.minimum(lengths, 8)]
+            place = np.minimum(np.searchsorted(self.short, first), len(self.short) - 1)
+            same = np.flatnonzero((self.short[place] == first) & (self.short_length[place] == lengths))
+            found[same] = self.short_class[place[same]]
+        for i in np.flatnonzero((lengths > LONGEST_WORD) | np.isin(lengths, self.other_lengths)):
+            found[i] = self.classes.of(tokens_of(padded[starts[i]:ends[i]])[0])
+        return found
+
+
 @dataclass
 class WordCounts:
     """What scoring knows about the training corpus."""
@@ -171,8 +209,24 @@ class _Numbers(dict):
         return logs, np.array(own, dtype=np.int16)
 
 
-def _sigmoid(x: np.ndarray) -> np.ndarray:
-    return 1 / (1 + np.exp(-x))
+def _next_state(own: np.ndarray, u: np.ndarray, state: np.ndarray, recalled: np.ndarray | None = None) -> np.ndarray:
+    """The state after one step, a column a lane, from the words' inputs ``own`` and the weighted state ``u``.
+
+    ``own`` then holds the two gates and the new state; ``recalled`` takes what the second gate let through or not."""
+    gates, new = own[:2 * HIDDEN], own[2 * HIDDEN:]
+    gates += u[:2 * HIDDEN]
+    np.exp(gates, out=gates)
+    gates += 1
+    np.reciprocal(gates, out=gates)
+    if recalled is not None:
+        recalled[:] = u[2 * HIDDEN:]
+    u = np.multiply(u[2 * HIDDEN:], gates[HIDDEN:], out=u[2 * HIDDEN:])
+    new += u
+    np.tanh(new, out=new)
+    state = state - new
+    state *= gates[:HIDDEN]
+    state += new
+    return state
 
 
 @dataclass
@@ -195,47 +249,76 @@ class RecurrentNetwork:
         own[-c:] = np.log(class_mass / class_mass.sum())
         return cls(own.astype(np.float32), c)
 
-    def parts(self, flat: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    def parts(self, flat: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Inputs by class, recurrent weights, and the output layer with its bias as last row."""
         flat, c, h = self.weights if flat is None else flat, self.classes, HIDDEN
-        a, b, d = c * 3 * h, (c + h) * 3 * h, (c + h) * 3 * h + h * c
-        return flat[:a].reshape(c, 3 * h), flat[a:b].reshape(h, 3 * h), flat[b:d].reshape(h, c), flat[d:]
-
-    def gradient(self, ids: np.ndarray, state: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        a, b = c * 3 * h, (c + h) * 3 * h
+        return flat[:a].reshape(c, 3 * h), flat[a:b].reshape(h, 3 * h), flat[b:].reshape(h + 1, c)
+
+    def running_parts(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The parts for running many lanes abreast, a column each: inputs, recurrent weights and output layer.
+
+        Gates have their sign turned, as their exponential needs it.  The output bias
+        is lowered where logits could exceed 80, which changes no chance and keeps every
+        exponential finite: states lie in [-1, 1]."""
+        inputs, recurrent, output = self.parts()
+        sign = np.repeat(np.array([-1, 1], dtype=self.weights.dtype), [2 * HIDDEN, HIDDEN])
+        outward = np.ascontiguousarray(output.T)
+        outward[:, -1] -= max(0.0, float((np.abs(output[:-1]).sum(axis=0) + output[-1]).max()) - 80)
+        return inputs * sign, np.ascontiguousarray((recurrent * sign).T), outward
+
+    def room(self, steps: int, lanes: int) -> np.ndarray:
+        """Memory for :meth:`gradient`; windows that share it needn't ask the system for new pages each time."""
+        return np.empty((steps, 6 * HIDDEN + 1, lanes), dtype=self.weights.dtype)
+
+    def gradient(self, ids: np.ndarray, state: np.ndarray, room: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
         """Gradient of the mean loss over a window ``ids[time, lane]``, and the state after it."""
-        inputs, recurrent, output, bias = self.parts()
+        inputs, onward, outward = self.running_parts()
+        _, recurrent, output = self.parts()
         flat = np.zeros_like(self.weights)
-        d_inputs, d_recurrent, d_output, d_bias = self.parts(flat)
-        h, steps = HIDDEN, []
-        for now in ids:
-            x, u = inputs[now], state @ recurrent
-            gates = _sigmoid(x[:, :2 * h] + u[:, :2 * h])
-            keep, reset = gates[:, :h], gates[:, h:]
-            new = np.tanh(x[:, 2 * h:] + reset * u[:, 2 * h:])
-            steps.append((state, keep, reset, new, u[:, 2 * h:]))
-            state = (new + keep * (state - new)) * (now != 0)[:, None]
-        before = np.stack([s[0] for s in steps]).reshape(-1, h)
-        logits = before @ output + bias
-        chance = np.exp(logits - logits.max(axis=1, keepdims=True))
-        chance /= chance.sum(axis=1, keepdims=True)
-        chance[np.arange(ids.size), ids.ravel()] -= 1
-        chance /= ids.size
-        d_output += before.T @ chance
-        d_bias += chance.sum(axis=0)
-        d_before = (chance @ output.T).reshape(*ids.shape, h)
-        d_state, d_own = np.zeros_like(state), np.empty((*ids.shape, 3 * h), dtype=np.float32)
-        for t in range(len(ids) - 1, -1, -1):
-            old, keep, reset, new, u = steps[t]
-            d_state = d_state * (ids[t] != 0)[:, None]
-            d_new = d_state * (1 - keep) * (1 - new * new)
-            d_gates = np.hstack([d_state * (old - new) * keep * (1 - keep), d_new * u * reset * (1 - reset)])
-            d_own[t, :, :2 * h], d_own[t, :, 2 * h:] = d_gates, d_new
-            d_u = np.hstack([d_gates, d_new * reset])
-            d_recurrent += old.T @ d_u
-            d_state = d_state * keep + d_u @ recurrent.T + d_before[t]
-        order = np.argsort(ids, axis=None)
-        seen, starts = np.unique(ids.ravel()[order], return_index=True)
-        d_inputs[seen] = np.add.reduceat(d_own.reshape(-1, 3 * h)[order], starts)
-        return flat, state
+        d_inputs, d_recurrent, d_output = self.parts(flat)
+        h, (steps, lanes), kind = HIDDEN, ids.shape, flat.dtype
+        alive, lane = (ids != 0).astype(kind), np.arange(lanes)
+        room = self.room(steps, lanes) if room is None else room[:steps]
+        own, d_before, recalled, before = np.split(room, [3 * h, 4 * h, 5 * h], axis=1)
+        before[:, h] = 1  # meets the output bias
+        chance = np.empty((self.classes, lanes), dtype=kind)
+        state = state.T
+        for t, now in enumerate(ids):
+            before[t, :h] = state
+            np.matmul(outward, before[t], out=chance)
+            np.exp(chance, out=chance)
+            chance *= 1 / (chance.sum(axis=0) * kind.type(ids.size))
+            chance[now, lane] -= kind.type(1 / ids.size)
+            d_output += before[t] @ chance.T
+            np.matmul(output[:h], chance, out=d_before[t])
+            own[t] = inputs.take(now, axis=0).T
+            state = _next_state(own[t], onward @ before[t, :h], before[t, :h], recalled[t])
+            state *= alive[t]
+        d_state = np.zeros((h, lanes), dtype=kind)
+        d_own, d_u = np.empty((2, 3 * h, lanes), dtype=kind)
+        word = np.zeros((lanes, self.classes), dtype=kind)  # 1 at each lane's class
+        by_class = np.zeros((3 * h, self.classes), dtype=kind)
+        for t in range(steps - 1, -1, -1):
+            keep, reset, new, old = own[t, :h], own[t, h:2 * h], own[t, 2 * h:], before[t, :h]
+            d_state *= alive[t]
+            kept = d_state * keep
+            d_new = np.subtract(d_state, kept, out=d_own[2 * h:])
+            old_kept = (old - new) * kept
+            np.multiply(old_kept, 1 - keep, out=d_own[:h])
+            d_new *= 1 - new * new
+            d_recalled = np.multiply(d_new, reset, out=d_u[2 * h:])
+            np.multiply(d_recalled, recalled[t] * (1 - reset), out=d_own[h:2 * h])
+            d_u[:2 * h] = d_own[:2 * h]
+            word[lane, ids[t]] = 1
+            by_class += d_own @ word
+            word[lane, ids[t]] = 0
+            d_recurrent += old @ d_u.T
+            d_state = recurrent @ d_u
+            d_state += kept
+            d_state += d_before[t]
+        d_inputs[:] = by_class.T
+        return flat, state.T
 
     def learn(self, ids: np.ndarray, rate: float) -> None:
         """One pass over a stream of class ids in which every document ends with class 0."""
@@ -243,10 +326,10 @@ class RecurrentNetwork:
         steps = -(-len(ids) // lanes)
         # The last lane is filled up with the first words.
         streams = np.ascontiguousarray(np.resize(ids, (lanes, steps)).T)
-        state = np.zeros((lanes, HIDDEN), dtype=np.float32)
+        state, room = np.zeros((lanes, HIDDEN), dtype=np.float32), self.room(WINDOW, lanes)
         first, second = np.zeros_like(self.weights), np.zeros_like(self.weights)
         for n, start in enumerate(range(0, steps, WINDOW), 1):
-            gradient, state = self.gradient(streams[start:start + WINDOW], state)
+            gradient, state = self.gradient(streams[start:start + WINDOW], state, room)
             gradient *= min(1.0, LARGEST_GRADIENT / (float(np.linalg.norm(gradient)) + 1e-9))
             first += 0.1 * (gradient - first)
             second += 0.01 * (gradient * gradient - second)
@@ -267,41 +350,29 @@ class RecurrentNetwork:
         order = sorted(range(len(lanes)), key=lambda i: -len(streams[i]))
         lanes, streams = [lanes[i] for i in order], [streams[i] for i in order]
         found = [np.empty(len(s), dtype=np.float32) for s in streams]
-        inputs, recurrent, output, bias = self.parts()
-        # Keeps every exponential finite: no logit exceeds this, since states lie in [-1, 1].
-        bias = bias - max(0.0, float((np.abs(output).sum(axis=0) + bias).max()) - 80)
+        inputs, onward, outward = self.running_parts()
         h, active = HIDDEN, len(lanes)
-        state = np.zeros((active, h), dtype=np.float32)
+        state = np.ones((h + 1, active), dtype=inputs.dtype)  # the last row meets the output bias
+        state[:h] = 0
         for start in range(0, len(streams[0]) if streams else 0, STEPS):
             while len(streams[active - 1]) <= start:
                 active -= 1
-            state = state[:active]
+            state = np.ascontiguousarray(state[:, :active])
             ids = np.zeros((active, STEPS), dtype=np.int64)
             for own, stream in zip(ids, streams):
                 part = stream[start:start + STEPS]
                 own[:len(part)] = part
             ids = np.ascontiguousarray(ids.T)
-            before = np.empty((*ids.shape, h), dtype=np.float32)
+            alive, lane = (ids != 0).astype(inputs.dtype), np.arange(active)
+            chances, totals = np.empty((2, *ids.shape), dtype=inputs.dtype)
+            logits, words = np.empty((self.classes, active), dtype=inputs.dtype), np.empty((3 * h, active), dtype=inputs.dtype)
             for t, now in enumerate(ids):
-                before[t] = state
-                x, u = inputs.take(now, axis=0), state @ recurrent
-                gates = x[:, :2 * h] + u[:, :2 * h]
-                np.negative(gates, out=gates)
-                np.exp(gates, out=gates)
-                gates += 1
-                np.reciprocal(gates, out=gates)
-                new = gates[:, h:] * u[:, 2 * h:]
-                new += x[:, 2 * h:]
-                np.tanh(new, out=new)
-                state = state - new
-                state *= gates[:, :h]
-                state += new
-                state[now == 0] = 0
-            logits = before.reshape(-1, h) @ output
-            logits += bias
-            own = logits[np.arange(ids.size), ids.ravel()]
-            chances = (own - np.log(np.exp(logits, out=logits).sum(axis=1))).reshape(ids.shape).T
-            for row, values in zip(chances, found):
+                np.matmul(outward, state, out=logits)
+                chances[t] = logits[now, lane]
+                np.exp(logits, out=logits).sum(axis=0, out=totals[t])
+                words[:] = inputs.take(now, axis=0).T
+                np.multiply(_next_state(words, onward @ state[:h], state[:h]), alive[t], out=state[:h])
+            for row, values in zip((chances - np.log(totals)).T, found):
                 part = values[start:start + STEPS]
                 part[:] = row[:len(part)]
         result = [0.0] * len(documents)
@@ -322,8 +393,8 @@ def learning_parts(docs: DataFrame, counts: WordCounts, rounds: int) -> tuple[Da
 
     @F.pandas_udf("binary")
     def class_ids(texts: pd.Series) -> pd.Series:
-        known = _Numbers(classes, {})
-        return pd.Series([np.fromiter(map(known.__getitem__, tokens_of(t)), dtype=np.int16).tobytes() for t in texts])
+        own = TextClasses(classes)
+        return pd.Series([own.of(t).tobytes() for t in texts])
 
     share = F.pmod(F.xxhash64(F.lit(4), "doc_id", "text"), F.lit(parts * trainers))
     return docs.select((share % parts).alias("part"), F.floor(share / parts).alias("trainer"), F.xxhash64(F.lit(5), "doc_id", "text").alias("place"),

@@ -91,6 +91,21 @@ def test_remembered_words_are_bounded(monkeypatch):
     assert (numbers[b"mor"], numbers[b"tal"]) == (0, 1)
 
 
+def test_classes_of_a_text_are_those_of_its_words():
+    """Texts made up for the test, with white space, long words and zero bytes in odd places."""
+    rng = random.Random(6)
+    words = [b"a", b"a\0", b"b", b"the", b"eight888", b"nine99999", b"x" * 64, b"y" * 65, b"z" * 300, "\u00e4\u00f6".encode(), b"\xff", b"Mor", b"morka"]
+    words += [bytes(rng.choices(b"abcXYZ", k=rng.randrange(1, 12))) for _ in range(200)]
+    texts = [None, b"", b" ", b"a", b"\n\na\r", *words]
+    texts += [b"".join(rng.choice(words) + bytes(rng.choices(b" \t\n\v\f\r", k=rng.randrange(1, 4))) for _ in range(100)) for _ in range(50)]
+    counts = Counter(w for t in texts for w in lm.tokens_of(t))
+    for common in ([], [(w, 9) for w in words[:8]], counts.most_common()):
+        classes = lm.WordClasses.choose(common + counts.most_common() if common else [])
+        reader = lm.TextClasses(classes)
+        for text in texts:
+            assert reader.of(text).tolist() == [classes.of(w) for w in lm.tokens_of(text)]
+
+
 def test_scores_do_not_depend_on_neighbours():
     network = lm.RecurrentNetwork.start(np.arange(1.0, 10.0))
     network.weights = np.random.default_rng(3).normal(0, 0.5, len(network.weights)).astype(np.float32)
