@@ -32,6 +32,7 @@ UNLABELLED_SAMPLE = 9000
 BEGINNINGS = (4, 5)
 ID_MARKS = 1 << 20
 COUNTED_AT_ONCE = 1 << 19  # features that a task counts before it passes the counts on
+COUNTING_TASKS = 2  # for each core
 REMEMBERED_TOKENS = 1 << 17  # by each task, so that most are hashed once
 LEAST_EVIDENCE = 4.0  # standard errors by which a feature is over-represented in toxic text
 STEPS = 400
@@ -192,7 +193,9 @@ def count_features(texts: DataFrame, among: DataFrame | None = None) -> DataFram
                     counts.clear()
         yield counted()
 
-    counts = texts.select("text").mapInPandas(count, "feature long, n long")
+    # Every task passes on most features once, so few tasks, each over more texts, shuffle less.
+    tasks = COUNTING_TASKS * texts.sparkSession.sparkContext.defaultParallelism
+    counts = texts.select("text").coalesce(tasks).mapInPandas(count, "feature long, n long")
     if among is not None:  # before the counts are shuffled
         counts = counts.join(among, "feature", "left_semi")
     return counts.groupBy("feature").agg(F.sum("n").alias("n"))

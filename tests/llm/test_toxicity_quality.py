@@ -62,6 +62,17 @@ def test_copies_of_a_long_toxic_text_do_not_hide_other_toxic_words(spark):
     assert dropped == {i for i, toxic in labels if toxic}
 
 
+def test_features_are_counted_in_few_tasks(spark):
+    """However many partitions the texts have, so that the counts to shuffle don't grow with them."""
+    docs = spark.createDataFrame([(f"made up {i % 7}",) for i in range(400)], "text string").repartition(200)
+    counts = toxicity.count_features(docs)
+    tasks = toxicity.COUNTING_TASKS * spark.sparkContext.defaultParallelism
+    plan = counts._jdf.queryExecution().executedPlan().toString()
+    assert tasks < 200 and f"Coalesce {tasks}" in plan
+    found = {r.feature: r.n for r in counts.collect()}
+    assert all(found[f] == 400 for f in toxicity.features_of_token("made"))
+
+
 def test_toxicity_without_labels_or_rows(corpus):
     docs, labels, _ = corpus
     model = toxicity.train(docs.limit(0), labels.limit(0))
