@@ -196,10 +196,9 @@ class _Numbers(dict):
         self.classes, self.frequent = classes, frequent
 
     def __missing__(self, token: bytes) -> int:
-        if len(self) > len(self.frequent) + REMEMBERED_WORDS:
-            self.clear()
-            self.update(zip(self.frequent, range(len(self.frequent))))
-        value = self[token] = len(self.frequent) + self.classes.of(token)
+        value = len(self.frequent) + self.classes.of(token)
+        if len(self) < len(self.frequent) + REMEMBERED_WORDS:  # the first ones met tend to come again
+            self[token] = value
         return value
 
     def tables(self) -> tuple[np.ndarray, np.ndarray]:
@@ -459,7 +458,7 @@ def score_documents(docs: DataFrame, counts: WordCounts, network: RecurrentNetwo
             for text in batch.column(len(others)):
                 tokens = tokens_of(text.as_py())
                 own = np.fromiter(map(numbers.__getitem__, tokens), dtype=np.int64, count=len(tokens))
-                unknown = Counter(tokens[i] for i in np.flatnonzero(own >= len(frequent)))
+                unknown = Counter([tokens[i] for i in np.flatnonzero(own >= len(frequent)).tolist()])
                 documents.append(class_by_number[own])
                 sizes.append(len(tokens))
                 common.append(len(tokens) - unknown.total())
