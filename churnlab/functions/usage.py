@@ -7,6 +7,8 @@ name the first rule a record breaks.  Everything stays a built-in expression.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -124,15 +126,17 @@ DELIVERY = ("timestamp", "partition", "offset", "topic")
 EVENT_FIELDS = ("customer_id", "event_ts", "kind", "units", "charge", "cell", "roaming", "schema")
 
 
-def first_delivery(valid: DataFrame) -> DataFrame:
+def first_delivery(valid: DataFrame, fields: Sequence[str] = EVENT_FIELDS) -> DataFrame:
     """The row of each event_id with the earliest (timestamp, partition, offset).
 
     ``min`` over a struct is a partial aggregate, so a hot event or customer is
     combined map-side before the shuffle instead of landing in one task."""
-    best = valid.groupBy("event_id").agg(F.min(F.struct(*DELIVERY, *EVENT_FIELDS)).alias("r"))
+    best = valid.groupBy("event_id").agg(F.min(F.struct(*DELIVERY, *fields)).alias("r"))
     return best.select("event_id", "r.*")
 
 
-def earliest_per_event(valid: DataFrame) -> DataFrame:
-    """One clean event per event_id, taken from its first delivery."""
-    return first_delivery(valid).select("event_id", *EVENT_FIELDS, F.col("timestamp").alias("broker_ts"))
+def earliest_per_event(valid: DataFrame, fields: Sequence[str] = EVENT_FIELDS) -> DataFrame:
+    """One clean event per event_id, taken from its first delivery.
+
+    Only ``fields`` are read and shuffled."""
+    return first_delivery(valid, fields).select("event_id", *fields, F.col("timestamp").alias("broker_ts"))

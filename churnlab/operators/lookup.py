@@ -19,12 +19,13 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import replace
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampType
 
-from churnlab.operators.cumulative import TIME_RANGE_MICROS, running_extremes
+from churnlab.operators.cumulative import TIME_RANGE_MICROS
 from churnlab.operators.feature_store import FeatureTable, read_feature_table
+from churnlab.workspace import materialize
 
 
 def check_key_types(left: DataFrame, table: FeatureTable, keys: Sequence[str]) -> None:
@@ -61,23 +62,32 @@ def _latest_rows(probes: DataFrame, time_col: str, tables: Sequence[tuple[Featur
     """Per distinct (keys, time) probe, the latest row of each table at or before time, as struct ``_m0``, ``_m1``, ...
 
     All tables share the primary keys of the first one.  Their rows and the probes lie
-    on one time axis, so a single pass carries the latest row of every table along it."""
+    on one time axis, so a single pass carries the latest row of every table along it.
+    Of each day only its last state and its probes are kept, and only the days that hold
+    probes meet the state that the days before left behind."""
     keys = list(tables[0][0].primary_keys)
 
     def at(df: DataFrame, column: str) -> Column:
         return (F.unix_micros(column) if isinstance(df.schema[column].dataType, TimestampType) else F.col(column)).cast("double").alias("_t")
 
-    points = probes.select(*keys, at(probes, time_col))
+    points = probes.select(*keys, at(probes, time_col), F.col(time_col).alias("_probe"))
     names = [f"_m{i}" for i in range(len(tables))]
     for name, (table, features) in zip(names, tables):
         ts = table.timestamp_key
         row = F.struct(*[F.col(c) for c in features]) if features else F.struct(F.lit(True).alias("_hit"))
         known = table.df.select(*keys, at(table.df, ts), F.struct(F.col(ts).alias("_fts"), row.alias("_row")).alias(name))
         points = points.unionByName(known, allowMissingColumns=True)
-    points = points.groupBy(*keys, "_t").agg(*[F.max(name).alias(name) for name in names])
-    latest = running_extremes(points, keys, "_t", max_cols=names, width=TIME_RANGE_MICROS)
-    latest = latest.select(*keys, "_t", *[F.col(f"{name}_upto").alias(name) for name in names])
-    return probes.withColumn("_t", at(probes, time_col)).join(latest, [*keys, "_t"]).drop("_t")
+    points = points.dropna(subset=[*keys, "_t"]).withColumn("_day", F.floor(F.col("_t") / TIME_RANGE_MICROS))
+    so_far = Window.partitionBy(*keys, "_day").orderBy("_t")  # rows of the same instant included
+    states = points.select(*keys, "_day", "_probe", *[F.max(name).over(so_far).alias(name) for name in names],
+                           F.max("_probe").over(so_far).isNotNull().alias("_probed"),
+                           F.lead("_t").over(so_far).isNull().alias("_ends_day"))
+    states = materialize(states.where("_ends_day or _probe is not null"), "daily_states")
+    before = Window.partitionBy(*keys).orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = states.where("_ends_day").select(
+        *keys, "_day", "_probed", *[F.max(name).over(before).alias(f"{name}_before") for name in names]).where("_probed").drop("_probed")
+    return states.where("_probe is not null").join(earlier, [*keys, "_day"]).select(
+        *keys, F.col("_probe").alias(time_col), *[F.coalesce(name, f"{name}_before").alias(name) for name in names])
 
 
 def asof_matches(probes: DataFrame, table: FeatureTable, time_col: str,

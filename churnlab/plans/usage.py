@@ -9,12 +9,14 @@ is a partial aggregate first, and windows run over per-day rows only.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from churnlab.functions.time import (MICROS_PER_SECOND, micros, utc_day, utc_day_start,
                                      utc_hour_start)
-from churnlab.functions.usage import distinct_records, earliest_per_event, parse_records
+from churnlab.functions.usage import EVENT_FIELDS, distinct_records, earliest_per_event, parse_records
 from churnlab.operators.feature_store import FeatureTable
 from churnlab.sources.tables import read_table
 
@@ -27,10 +29,10 @@ def parsed_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return parse_records(distinct_records(read_table(spark, data_dir, "usage_feed")))
 
 
-def clean_events(spark: SparkSession, data_dir: str) -> DataFrame:
+def clean_events(spark: SparkSession, data_dir: str, fields: Sequence[str] = EVENT_FIELDS) -> DataFrame:
     """One row per valid event_id, from its earliest (timestamp, partition, offset) record."""
     parsed = parse_records(read_table(spark, data_dir, "usage_feed"))
-    return earliest_per_event(parsed.where(F.col("reason").isNull()))
+    return earliest_per_event(parsed.where(F.col("reason").isNull()), fields)
 
 
 def usage_feed_parse(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -155,7 +157,8 @@ def usage_features(events: DataFrame, name: str = "churn_features.usage_features
 
 
 def usage_feature_table(spark: SparkSession, data_dir: str) -> FeatureTable:
-    return usage_features(clean_events(spark, data_dir))
+    # The schema is in the record headers, which are larger than the event itself.
+    return usage_features(clean_events(spark, data_dir, [c for c in EVENT_FIELDS if c != "schema"]))
 
 
 def publish_usage_features(spark: SparkSession, data_dir: str) -> DataFrame:

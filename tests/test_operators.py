@@ -7,12 +7,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from churnlab.operators import encode, impute
+from churnlab.operators import lookup as lookup_module
 from churnlab.operators import metrics as M
 from churnlab.operators.cumulative import running_totals
 from churnlab.operators.feature_store import FeatureTable
 from churnlab.operators.forest import forest_params
 from churnlab.operators.lookup import lookup, lookup_asof
 from churnlab.operators.split import class_quotas, stratified_split
+from churnlab.workspace import materialize
 
 
 def test_asof_lookup_is_inclusive_and_keeps_nulls_inside_the_row(spark):
@@ -28,6 +30,18 @@ def test_asof_lookup_is_inclusive_and_keeps_nulls_inside_the_row(spark):
                    (2, 15, None), (None, 15, None)]
 
 
+def test_asof_lookup_carries_one_state_a_day(spark, monkeypatch):
+    kept = []
+    monkeypatch.setattr(lookup_module, "materialize", lambda df, purpose: kept.append(materialize(df, purpose)) or kept[-1])
+    rows = [(1, 86400 * (i % 4) + 3600 * (i % 20) + i, i) for i in range(60)]
+    feats = spark.createDataFrame(rows, "k INT, t INT, v INT").select("k", F.timestamp_seconds("t").alias("ft"), "v")
+    times = [2 * 86400, 86400 + 5 * 3600 + 30]
+    left = spark.createDataFrame([(1, t) for t in times], "k INT, s INT").select("k", "s", F.timestamp_seconds("s").alias("t"))
+    found = {r.s: r.v for r in lookup_asof(left, FeatureTable("t.f", feats, ("k",), "ft"), "t").collect()}
+    assert found == {s: max((t, v) for _, t, v in rows if t <= s)[1] for s in times}
+    assert kept[0].count() == 4 + 2
+
+
 def test_asof_matches_brute_force_on_random_rows(spark):
     rng = np.random.default_rng(7)
     f_rows = {(int(k), int(t)): float(rng.normal()) for k, t in zip(rng.integers(0, 5, 200),

@@ -30,6 +30,8 @@ def test_usage_records_are_parsed_once(spark, sf001):
 def test_scans_read_only_needed_columns(spark, sf001):
     plan = care.care_feature_table(spark, sf001).df._jdf.queryExecution().executedPlan().toString()
     assert "body" not in plan and "subject" not in plan
+    plan = usage.usage_feature_table(spark, sf001).df._jdf.queryExecution().executedPlan().toString()
+    assert "value" in plan and "headers" not in plan
 
 
 def test_training_set_keeps_every_label_row_and_never_reads_the_future(spark, sf001):
