@@ -10,14 +10,16 @@ from __future__ import annotations
 
 import re
 import zlib
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from churnlab.llm.tables import packed, read_table
+from churnlab.llm.tables import few_at_a_time, packed, read_table
 from churnlab.workspace import materialize
 
 BUCKETS = 1 << 16
@@ -61,19 +63,20 @@ def ngrams(text: str | None, tokens: _Tokens) -> np.ndarray:
 def count_ngrams(docs: DataFrame) -> DataFrame:
     """``docs(text, is_target)`` -> ``(bucket, in_all, in_target)`` over every document."""
 
-    def count(frames):
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokens = _Tokens()
         totals = np.zeros((2, BUCKETS), dtype=np.int64)
-        for frame in frames:
-            for text, is_target in zip(frame["text"], frame["is_target"]):
+        for batch in batches:
+            for text, is_target in zip(chain.from_iterable(few_at_a_time(batch.column(0))), batch.column(1).to_pylist()):
                 counts = np.bincount(ngrams(text, tokens), minlength=BUCKETS)
                 totals[0] += counts
                 if is_target:
                     totals[1] += counts
         used = np.flatnonzero(totals[0])
-        yield pd.DataFrame({"bucket": used, "in_all": totals[0, used], "in_target": totals[1, used]})
+        yield pa.RecordBatch.from_arrays([pa.array(used.astype(np.int32)), *map(pa.array, totals[:, used])],
+                                         names=["bucket", "in_all", "in_target"])
 
-    counted = docs.select("text", "is_target").mapInPandas(count, "bucket int, in_all long, in_target long")
+    counted = docs.select("text", "is_target").mapInArrow(count, "bucket int, in_all long, in_target long")
     return counted.groupBy("bucket").agg(F.sum("in_all").alias("in_all"), F.sum("in_target").alias("in_target"))
 
 
@@ -91,7 +94,7 @@ class ImportanceModel:
         expected = in_all * (in_target.sum() / max(1.0, in_all.sum()))
         return cls(np.log((in_target + 1.0) / (expected + 1.0)))
 
-    def log_weights(self, texts: pd.Series) -> np.ndarray:
+    def log_weights(self, texts: Iterable[str | None]) -> np.ndarray:
         tokens, result = _Tokens(), []
         for text in texts:
             found = ngrams(text, tokens)
@@ -135,9 +138,9 @@ def weigh(docs: DataFrame, target_ids: DataFrame) -> DataFrame:
         "_is_target", F.col("_target_id").isNotNull()).drop("_target_id")
     model = ImportanceModel.fit(count_ngrams(marked.select("text", F.col("_is_target").alias("is_target"))))
 
-    @F.pandas_udf("double")
-    def log_weight(texts: pd.Series) -> pd.Series:
-        return pd.Series(model.log_weights(texts))
+    @F.arrow_udf("double")
+    def log_weight(texts: pa.Array) -> pa.Array:
+        return pa.array(model.log_weights(chain.from_iterable(few_at_a_time(texts))))
 
     return marked.drop("_is_target").withColumn("_log_weight", log_weight("text"))
 

@@ -2,18 +2,28 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnlab.workspace import materialize
 
 DOCUMENT_COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
+TEXTS_AT_ONCE = 100
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def few_at_a_time(column: pa.Array) -> Iterator[list]:
+    """The values in short lists, so that a task never holds all texts of a batch a second time."""
+    for start in range(0, len(column), TEXTS_AT_ONCE):
+        yield column.slice(start, TEXTS_AT_ONCE).to_pylist()
+
+
 def numbered(df: DataFrame, purpose: str, column: str = "_row") -> DataFrame:
     """``df`` written once with a unique number per row in ``column``.
 

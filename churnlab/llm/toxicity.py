@@ -14,16 +14,18 @@ from __future__ import annotations
 
 import re
 import zlib
-from collections import Counter
-from collections.abc import Iterable
+from array import array
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from churnlab.llm.tables import numbered, read_table
+from churnlab.llm.tables import few_at_a_time, numbered, read_table
 from churnlab.workspace import materialize
 
 # Texts that a model is fitted on at most; scores cover every text.
@@ -56,6 +58,30 @@ def features_of(text: str | None) -> np.ndarray:
     return np.array(sorted({f for token in tokens for f in features_of_token(token)}), dtype=np.int64)
 
 
+class _TokenFeatures(dict):
+    """Run without white space -> its number; the features of all numbered runs lie in two plain arrays."""
+
+    def __init__(self):
+        super().__init__()
+        self.flat, self.stops = array("I", [0]), array("q", [1])
+
+    def __missing__(self, token: str) -> int:
+        number = self[token] = len(self)
+        self.flat.extend(features_of_token(token))
+        self.stops.append(len(self.flat))
+        return number
+
+    def of_texts(self, texts: Sequence[str | None]) -> np.ndarray:
+        """The distinct features of each text, one text after the other."""
+        tokens = [set(text.lower().split()) if text else () for text in texts]
+        used = np.fromiter(map(self.__getitem__, chain.from_iterable(tokens)), dtype=np.int64)
+        flat, stops = np.frombuffer(self.flat, dtype=np.uint32), np.frombuffer(self.stops, dtype=np.int64)
+        sizes = stops[used + 1] - stops[used]
+        places = np.arange(sizes.sum()) + np.repeat(stops[used] - np.cumsum(sizes) + sizes, sizes)
+        text = np.repeat(np.repeat(np.arange(len(tokens)), list(map(len, tokens))), sizes)
+        return np.unique(text << 32 | flat[places]) & 0xFFFFFFFF
+
+
 def _logistic(x: np.ndarray) -> np.ndarray:
     return 1.0 / (1.0 + np.exp(-np.clip(x, -40, 40)))
 
@@ -167,35 +193,39 @@ def rows_of(docs: DataFrame, ids: DataFrame) -> DataFrame:
     return docs.join(F.broadcast(marks), mark == F.col("_mark"), "left_semi").join(ids, "doc_id", "left_semi")
 
 
-def count_features(texts: DataFrame, among: DataFrame | None = None) -> DataFrame:
-    """``texts(text, ...)`` -> ``(feature, n)``: the number of texts that hold each feature, or each one ``among(feature)``."""
+def add_up(features: np.ndarray, counts: np.ndarray, found: Sequence[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """Counts by feature, with one more for each time that a feature is in ``found``."""
+    fresh, times = np.unique(np.concatenate([np.zeros(0, dtype=np.uint32), *found]), return_counts=True)
+    every, place = np.unique(np.concatenate([features, fresh.astype(np.int64)]), return_inverse=True)
+    total = np.zeros(len(every), dtype=np.int64)
+    np.add.at(total, place, np.concatenate([counts, times]))
+    return every, total
 
-    def count(frames):
-        known: dict[str, list[int]] = {}
-        counts: Counter = Counter()
 
-        def counted() -> pd.DataFrame:
-            return pd.DataFrame({"feature": list(counts), "n": list(counts.values())}, dtype="int64")
+def count_features(texts: DataFrame, among: DataFrame | None = None) -> DataFrame:
+    """``texts(text, ...)`` -> ``(feature, n)``: the number of texts that hold each feature, or each one ``among(feature)``."""
 
-        for frame in frames:
-            for text in frame["text"]:
-                found: set[int] = set()
-                for token in set(text.lower().split()) if text else ():
-                    own = known.get(token)
-                    if own is None:
-                        own = known[token] = features_of_token(token)
-                    found.update(own)
-                counts.update(found)
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known, fresh, held = _TokenFeatures(), [], 0
+        features, counts = np.zeros((2, 0), dtype=np.int64)
+        for batch in batches:
+            for few in few_at_a_time(batch.column(0)):
+                fresh.append(known.of_texts(few).astype(np.uint32))
+                held += len(fresh[-1])
                 if len(known) > REMEMBERED_TOKENS:
-                    known.clear()
-                if len(counts) > COUNTED_AT_ONCE:
-                    yield counted()
-                    counts.clear()
-        yield counted()
+                    known = _TokenFeatures()
+                if held > COUNTED_AT_ONCE:
+                    features, counts = add_up(features, counts, fresh)
+                    fresh, held = [], 0
+                if len(features) > COUNTED_AT_ONCE:
+                    yield pa.RecordBatch.from_arrays([pa.array(features), pa.array(counts)], names=["feature", "n"])
+                    features, counts = np.zeros((2, 0), dtype=np.int64)
+        features, counts = add_up(features, counts, fresh)
+        yield pa.RecordBatch.from_arrays([pa.array(features), pa.array(counts)], names=["feature", "n"])
 
     # Every task passes on most features once, so few tasks, each over more texts, shuffle less.
     tasks = COUNTING_TASKS * texts.sparkSession.sparkContext.defaultParallelism
-    counts = texts.select("text").coalesce(tasks).mapInPandas(count, "feature long, n long")
+    counts = texts.select("text").coalesce(tasks).mapInArrow(count, "feature long, n long")
     if among is not None:  # before the counts are shuffled
         counts = counts.join(among, "feature", "left_semi")
     return counts.groupBy("feature").agg(F.sum("n").alias("n"))
@@ -213,9 +243,9 @@ def telling_features(toxic: DataFrame, every: DataFrame, n_toxic: int, n_rest: i
 def toxicity(text: Column, model: ToxicityModel) -> Column:
     """Chance from 0 to 1 that a text is toxic; null and empty texts get the model's base rate."""
 
-    @F.pandas_udf("double")
-    def score(texts: pd.Series) -> pd.Series:
-        return pd.Series(model.scores(texts))
+    @F.arrow_udf("double")
+    def score(texts: pa.Array) -> pa.Array:
+        return pa.array(model.scores(chain.from_iterable(few_at_a_time(texts))))
 
     return score(text)
 

@@ -3,6 +3,8 @@
 The sentences and the words "vexgrub" and "sludgeon" are made up for the tests."""
 
 import random
+import tracemalloc
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -73,6 +75,27 @@ def test_features_are_counted_in_few_tasks(spark):
     assert all(found[f] == 400 for f in toxicity.features_of_token("made"))
 
 
+def test_remembered_features_take_little_memory():
+    """Made-up words: the features of 20,000 of them take less than the words themselves."""
+    known = toxicity._TokenFeatures()
+    texts = [" ".join(f"word{i}made{j}," for j in range(200)) for i in range(100)] + [None, ""]
+    tracemalloc.start()
+    found = known.of_texts(texts)
+    held = tracemalloc.get_traced_memory()[0] - found.nbytes
+    tracemalloc.stop()
+    assert sorted(found.tolist()) == sorted(f for t in texts for f in toxicity.features_of(t).tolist())
+    assert len(known) == 20_000 and held < 200 * len(known)
+
+
+def test_counts_passed_on_in_parts_add_up(spark, monkeypatch):
+    monkeypatch.setattr(toxicity, "COUNTED_AT_ONCE", 50)
+    monkeypatch.setattr(toxicity, "REMEMBERED_TOKENS", 10)
+    texts = [f"made{i % 13}up text{i % 7} again again" for i in range(300)] + [None, ""]
+    counts = toxicity.count_features(spark.createDataFrame([(t,) for t in texts], "text string"))
+    expected = Counter(f for t in texts for f in toxicity.features_of(t).tolist())
+    assert {r.feature: r.n for r in counts.collect()} == expected
+
+
 def test_toxicity_without_labels_or_rows(corpus):
     docs, labels, _ = corpus
     model = toxicity.train(docs.limit(0), labels.limit(0))
